@@ -69,21 +69,26 @@ def upsert_latest(
 
 def upsert_columns(
     existing: DataFrame | None, incoming: DataFrame, key: str, order: Sequence[str],
-    frozen: Sequence[str], updated: Sequence[str],
+    frozen: Sequence[str], updated: Sequence[str], frozen_order: Sequence[str],
 ) -> DataFrame:
-    """``frozen`` columns keep their first value (a stored row first, else the earliest
-    version); ``updated`` columns follow the latest version. One aggregate over the key."""
-    parts = incoming.select(key, *frozen, *updated, *order, F.lit(1).alias("_src"))
+    """``frozen`` columns keep the values of the earliest version and ``updated`` columns
+    follow the latest one, in one aggregate over the key.
+
+    Rows carry ``frozen_order`` (the version their frozen values came from) next to ``order``
+    (the version of their updated values), so stored rows merge exactly with a late-landed
+    older version; a stored row without a frozen version (null) counts as the earliest.
+    """
+    cols = [key, *frozen, *frozen_order, *updated, *order]
+    parts = incoming.select(*cols)
     if existing is not None:
-        parts = existing.select(key, *frozen, *updated, *order, F.lit(0).alias("_src")).unionByName(parts)
-    first_order = F.struct(F.col("_src"), *[F.col(c) for c in order])
+        parts = existing.select(*cols).unionByName(parts)
     agg = parts.groupBy(key).agg(
-        F.min_by(F.struct(*frozen), first_order).alias("_f"),
+        F.min_by(F.struct(*frozen, *frozen_order), _order(frozen_order)).alias("_f"),
         F.max_by(F.struct(*updated, *order), _order(order)).alias("_u"),
     )
     return agg.select(
-        key, *[f"_f.{c}" for c in frozen], *[f"_u.{c}" for c in updated],
-        *[f"_u.{c}" for c in order],
+        key, *[f"_f.{c}" for c in frozen], *[f"_f.{c}" for c in frozen_order],
+        *[f"_u.{c}" for c in updated], *[f"_u.{c}" for c in order],
     )
 
 

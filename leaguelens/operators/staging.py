@@ -103,11 +103,14 @@ def scorer_staging(
 ) -> DataFrame:
     """One row per player: name and team frozen at first sight, counts and ``league_id`` from
     the latest accepted version, stamped ``fetched_at``."""
-    accepted = feeds.flatten_scorers(versions)
+    accepted = feeds.flatten_scorers(versions).withColumns(
+        {"first_file": F.col("source_file"), "first_pos": F.col("pos")}
+    )
     staged = merge.upsert_columns(
         existing, accepted, "player_id", SCORER_ORDER,
         frozen=["player_name", "team"],
         updated=["goals", "assists", "appearances", "league_id"],
+        frozen_order=["first_file", "first_pos"],
     )
     return staged.withColumn("fetched_at", load_time(loaded_at))
 

@@ -108,3 +108,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return d.rstrip("/")
+
+
+def latest_version_at_most(spark: SparkSession, root: str, n: int) -> int | None:
+    """The newest committed version number not above ``n``."""
+    eligible = [v for v in committed_versions(spark, root) if v <= n]
+    return eligible[-1] if eligible else None
+
+
+def read_version(
+    spark: SparkSession, root: str, schema: StructType, at_most: int | None = None
+) -> DataFrame:
+    """The newest committed version (optionally not above ``at_most``); empty if none."""
+    if at_most is None:
+        return read_current(spark, root, schema)
+    v = latest_version_at_most(spark, root, at_most)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{_VERSION_PREFIX}{v}")
+
+
+def write_version(df: DataFrame, root: str, n: int) -> str:
+    """Write ``df`` as version ``n`` (replacing an uncommitted or repeated attempt at ``n``).
+
+    Keyed by a micro-batch id, this makes a replayed batch rewrite the same version instead of
+    applying its changes twice.
+    """
+    path = f"{root.rstrip('/')}/{_VERSION_PREFIX}{n}"
+    df.write.mode("overwrite").parquet(path)
+    return path
