@@ -93,7 +93,9 @@ def standings_reconciliation(staging: DataFrame, matches: DataFrame) -> DataFram
     return agg.withColumn("agree", F.coalesce(agree, F.lit(False)))
 
 
-SCORER_ORDER = [F.col("goals").desc(), F.col("assists").desc(), F.col("player_id").asc()]
+def scorer_order() -> list:
+    """Goals, then assists (both descending), then player id: a total order."""
+    return [F.col("goals").desc(), F.col("assists").desc(), F.col("player_id").asc()]
 
 
 def _scorer_columns(by: Sequence[str]) -> list:
@@ -105,7 +107,7 @@ def _scorer_columns(by: Sequence[str]) -> list:
 
 def rank_scorers(staging: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number players by goals, then assists (both descending), then player id."""
-    return row_number(staging, SCORER_ORDER, by=by, name="rank").select(*_scorer_columns(by))
+    return row_number(staging, scorer_order(), by=by, name="rank").select(*_scorer_columns(by))
 
 
 def top_scorers(staging: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame:
@@ -115,10 +117,10 @@ def top_scorers(staging: DataFrame, n: int = 10, by: Sequence[str] = ()) -> Data
     filter, which Spark plans with a partial top-k before the shuffle.
     """
     if by:
-        ranked = row_number(staging, SCORER_ORDER, by=by, name="rank").filter(
+        ranked = row_number(staging, scorer_order(), by=by, name="rank").filter(
             F.col("rank") <= n
         )
     else:
-        top = staging.orderBy(*SCORER_ORDER).limit(n).coalesce(1)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*SCORER_ORDER)))
+        top = staging.orderBy(*scorer_order()).limit(n).coalesce(1)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*scorer_order())))
     return ranked.select(*_scorer_columns(by))
