@@ -29,29 +29,33 @@ VERSION = ["source_file", "pos"]
 
 
 def distinct_elements(snapshots: DataFrame) -> DataFrame:
-    """One row per ``(source_file, pos)``.
+    """One row per ``(source_file, pos)``, keeping every other column.
 
     Exact repeats (a file landed twice) collapse; among differing copies the last landed wins,
     then the larger text. A partial aggregate, so repeats are folded before the shuffle.
+
+    Classifiers run on the raw rows before this step and their columns ride along: the
+    aggregate then stands between the JSON parsing and any filter on the outcome, so each
+    record is parsed once instead of once per reference to a parsed field.
     """
-    best = F.max(F.struct("landed_at", "record", "snapshot_date")).alias("m")
+    rest = [c for c in snapshots.columns if c not in ("source_file", "pos", "landed_at", "record")]
+    best = F.max_by(
+        F.struct("landed_at", "record", *rest), F.struct("landed_at", "record")
+    ).alias("m")
     return snapshots.groupBy("source_file", "pos").agg(best).select(
-        "source_file", "pos", "m.snapshot_date", "m.landed_at", "m.record"
+        "source_file", "pos", "m.*"
     )
 
 
 def first_elements(snapshots: DataFrame) -> DataFrame:
     """The first element (smallest ``pos``) of each file, copies resolved as above, in one
-    aggregate over the file name."""
-    best = F.max(
-        F.struct((-F.col("pos")).alias("neg_pos"), "landed_at", "record", "snapshot_date")
-    ).alias("m")
+    aggregate over the file name; other columns ride along."""
+    rest = [c for c in snapshots.columns if c not in ("source_file", "pos", "landed_at", "record")]
+    order = F.struct((-F.col("pos")).alias("neg_pos"), "landed_at", "record")
+    best = F.max_by(F.struct("pos", "landed_at", "record", *rest), order).alias("m")
     return snapshots.groupBy("source_file").agg(best).select(
-        "source_file",
-        (-F.col("m.neg_pos")).alias("pos"),
-        "m.snapshot_date",
-        "m.landed_at",
-        "m.record",
+        "source_file", "m.pos", "m.landed_at", "m.record",
+        *[f"m.{c}" for c in rest],
     )
 
 

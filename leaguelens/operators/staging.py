@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.operators import feeds, merge
 from leaguelens.schemas import MATCH_COLUMNS
+from leaguelens.sources.tables import spread
 
 DEFAULT_LOADED_AT = "2025-04-01 00:00:00"
 
@@ -38,7 +39,7 @@ def load_time(loaded_at: str | dt.datetime | None) -> Column:
 
 def fixture_versions(snapshots: DataFrame) -> DataFrame:
     """Every distinct fixture element, classified (``reason`` null when accepted)."""
-    return feeds.classify_fixtures(feeds.distinct_elements(snapshots))
+    return feeds.distinct_elements(feeds.classify_fixtures(spread(snapshots)))
 
 
 def stage_fixtures(staged: DataFrame, versions: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def upsert_fixtures_latest(staged: DataFrame, versions: DataFrame) -> DataFrame:
 
 def standing_files(snapshots: DataFrame) -> DataFrame:
     """Each standings file's first element, checked (``file_reason``)."""
-    return feeds.classify_standing_files(feeds.first_elements(snapshots))
+    return feeds.first_elements(feeds.classify_standing_files(spread(snapshots)))
 
 
 def standing_entries(files: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ STANDINGS_OUTPUT = ["team_name", *STANDING_STAGE_COLUMNS, "fetched_at"]
 
 def scorer_versions(snapshots: DataFrame) -> DataFrame:
     """Every distinct top-scorer element, classified."""
-    return feeds.classify_scorers(feeds.distinct_elements(snapshots))
+    return feeds.distinct_elements(feeds.classify_scorers(spread(snapshots)))
 
 
 def scorer_staging(

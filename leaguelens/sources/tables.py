@@ -137,3 +137,16 @@ def write_version(df: DataFrame, root: str, n: int) -> str:
     path = f"{root.rstrip('/')}/{_VERSION_PREFIX}{n}"
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when a scan yields fewer splits than cores.
+
+    A small table in one unsplittable file would otherwise leave CPU-heavy work such as JSON
+    parsing to one task. Large inputs already have more splits than cores and pass through
+    without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -148,7 +148,7 @@ class FixtureState:
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one micro-batch of fixture snapshot rows; return the rows of match staging
         that this batch inserted or replaced."""
-        classified = feeds.classify_fixtures(feeds.distinct_elements(batch))
+        classified = staging.fixture_versions(batch)
         feeds.fixture_rejects(classified).write.mode("overwrite").parquet(
             f"{self.root}/quarantine/fixtures/batch={batch_id}"
         )
