@@ -58,11 +58,7 @@ def counts_before(matches: DataFrame) -> DataFrame:
 def profiles_before(matches: DataFrame) -> DataFrame:
     """Per team and kick-off time: the form profile from strictly earlier rows, and whether
     the team had one (``profiled``)."""
-    counts = counts_before(matches)
-    prof = form.profiles_from_counts(counts, by=("match_date",))
-    return counts.select("team", "match_date").join(
-        prof.withColumn("profiled", F.lit(True)), ["team", "match_date"], "left"
-    ).fillna({"profiled": False})
+    return form.profiles_from_counts(counts_before(matches), by=("match_date",), keep_all=True)
 
 
 def backtest_matches(matches: DataFrame) -> DataFrame:

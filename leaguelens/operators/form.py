@@ -74,11 +74,12 @@ def _default(x: F.Column, default: float) -> F.Column:
 
 def profiles_from_counts(
     counts: DataFrame, by: Sequence[str] = (), min_played: int = MIN_PLAYED,
-    zero_is_missing: bool = True,
+    zero_is_missing: bool = True, keep_all: bool = False,
 ) -> DataFrame:
     """Form profiles ``hw, hg, aw, ag`` from per-venue counts, for teams with at least one
     venue of ``min_played`` rows. A venue under the threshold is missing; a missing (and, with
-    ``zero_is_missing``, a zero) value takes its default."""
+    ``zero_is_missing``, a zero) value takes its default. With ``keep_all`` every row is kept
+    and ``profiled`` tells whether it has a profile."""
     home_ok = F.col("home_played") >= min_played
     away_ok = F.col("away_played") >= min_played
     raw = {
@@ -92,6 +93,8 @@ def profiles_from_counts(
         d = PROFILE_DEFAULTS[name]
         v = _default(value, d) if zero_is_missing else F.coalesce(value, F.lit(d))
         cols.append(v.alias(name))
+    if keep_all:
+        return counts.select(*by, "team", *cols, (home_ok | away_ok).alias("profiled"))
     return counts.filter(home_ok | away_ok).select(*by, "team", *cols)
 
 

@@ -123,12 +123,6 @@ SCORERS_OUTPUT = [
 
 # ---------------------------------------------------------------- load report
 
-def _per_file(df: DataFrame, feed: str) -> DataFrame:
-    return df.groupBy("source_file").agg(F.max("snapshot_date").alias("snapshot_date")).select(
-        F.lit(feed).alias("feed"), "source_file", "snapshot_date"
-    )
-
-
 def stage_report(
     fixture_snaps: DataFrame,
     standing_snaps: DataFrame,
@@ -139,10 +133,13 @@ def stage_report(
 
     Fixtures load the new match ids whose earliest accepted version lies in the file; the two
     upserts load every accepted record. Standings count the entries of each file's first
-    element, plus one rejection for a rejected file. Files with zero counts still appear.
+    element, plus one rejection for a rejected file. Every file appears, with zero counts where
+    nothing applies. Each feed is parsed once; its per-file counts are one aggregate over the
+    classified elements.
     """
     fx = fixture_versions(fixture_snaps)
     fx_counts = fx.groupBy("source_file").agg(
+        F.max("snapshot_date").alias("snapshot_date"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
@@ -150,10 +147,8 @@ def stage_report(
         feeds.flatten_fixtures(fx), "match_id", FIXTURE_ORDER, ["match_id"]
     ).join(staged.select("match_id"), "match_id", "left_anti")
     fx_loaded = new_ids.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded"))
-    fixtures = (
-        _per_file(fixture_snaps, "fixtures")
-        .join(fx_counts, "source_file", "left")
-        .join(fx_loaded, "source_file", "left")
+    fixtures = fx_counts.join(fx_loaded, "source_file", "left").withColumn(
+        "feed", F.lit("fixtures")
     )
 
     files = standing_files(standing_snaps)
@@ -162,30 +157,28 @@ def stage_report(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("entry_rejected"),
     )
-    st_files = files.select(
-        "source_file", F.col("file_reason").isNotNull().cast("long").alias("file_rejected")
-    )
     standings = (
-        _per_file(standing_snaps, "standings")
-        .join(st_files, "source_file", "left")
+        files.select(
+            "source_file", "snapshot_date",
+            F.col("file_reason").isNotNull().cast("long").alias("file_rejected"),
+        )
         .join(st_counts, "source_file", "left")
         .select(
-            "feed", "source_file", "snapshot_date", "accepted",
-            (F.coalesce(F.col("entry_rejected"), F.lit(0))
-             + F.coalesce(F.col("file_rejected"), F.lit(0))).alias("rejected"),
+            F.lit("standings").alias("feed"), "source_file", "snapshot_date", "accepted",
+            (F.coalesce(F.col("entry_rejected"), F.lit(0)) + F.col("file_rejected"))
+            .alias("rejected"),
             F.col("accepted").alias("loaded"),
         )
     )
 
     sc = scorer_versions(scorer_snaps)
-    sc_counts = sc.groupBy("source_file").agg(
+    scorers = sc.groupBy("source_file").agg(
+        F.max("snapshot_date").alias("snapshot_date"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
-    scorers = (
-        _per_file(scorer_snaps, "topscorers")
-        .join(sc_counts, "source_file", "left")
-        .withColumn("loaded", F.col("accepted"))
+    ).select(
+        F.lit("topscorers").alias("feed"), "source_file", "snapshot_date", "accepted",
+        "rejected", F.col("accepted").alias("loaded"),
     )
     cols = ["feed", "source_file", "snapshot_date", "accepted", "rejected", "loaded"]
     out = fixtures.select(*cols).unionByName(standings.select(*cols)).unionByName(

@@ -4,6 +4,7 @@ table, reconciliation against results, and scorer rankings. Each takes ``(spark,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaguelens.operators import standings
 from leaguelens.plans import feeds as feed_plans
@@ -14,7 +15,7 @@ def official_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's own league table in rank order."""
     staging = feed_plans.standings_staging(spark, data_dir)
     return standings.official_standings(staging).orderBy(
-        "pos", "team"
+        F.col("pos").asc_nulls_last(), F.col("team").asc_nulls_last()
     )
 
 

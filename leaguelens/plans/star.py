@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelens.operators import star
+from leaguelens.operators import feeds, staging, star
 from leaguelens.operators.quality import quality_gates
 from leaguelens.plans import feeds as feed_plans
 from leaguelens.schemas import FACT_COLUMNS
@@ -74,10 +74,18 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the staging, dimension and fact tables, and whether facts exist."""
     c = clean(spark, data_dir)
+    # staging holds one row per accepted key, so counting distinct keys counts its rows
+    # without building the merged rows
+    standings_keys = feeds.flatten_standings(
+        staging.standing_entries(feed_plans.standing_files(spark, data_dir))
+    ).select("team_name").distinct()
+    scorer_keys = feeds.flatten_scorers(feed_plans.scorer_versions(spark, data_dir)).select(
+        "player_id"
+    ).distinct()
     return star.warehouse_summary({
         "raw_matches": read_table(spark, data_dir, "staged_matches"),
-        "raw_standings": feed_plans.stage_standings(spark, data_dir),
-        "raw_topscorers": feed_plans.stage_scorers(spark, data_dir),
+        "raw_standings": standings_keys,
+        "raw_topscorers": scorer_keys,
         "dim_teams": star.dim_teams(c),
         "dim_leagues": star.dim_leagues(c),
         "dim_dates": star.dim_dates(c),
