@@ -160,3 +160,52 @@ def derive_team_ratings(matches: DataFrame) -> DataFrame:
         F.avg(F.when(home, win)).alias("home_win_rate"),
         F.avg(F.when(away, win)).alias("away_win_rate"),
     )
+
+
+def head_to_head(clean: DataFrame) -> DataFrame:
+    """Per unordered pair of teams: matches between them, wins of each, draws and goals.
+
+    ``team_a`` is the pair's first name by code point. One aggregate over the pair, partial
+    before its shuffle.
+    """
+    home_first = F.col("home_team") <= F.col("away_team")
+    a = F.when(home_first, F.col("home_team")).otherwise(F.col("away_team"))
+    b = F.when(home_first, F.col("away_team")).otherwise(F.col("home_team"))
+    ga = F.when(home_first, F.col("home_goals")).otherwise(F.col("away_goals"))
+    gb = F.when(home_first, F.col("away_goals")).otherwise(F.col("home_goals"))
+    pairs = clean.filter(
+        F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
+        & (F.col("home_team") != F.col("away_team"))
+    ).select(a.alias("team_a"), b.alias("team_b"), ga.alias("ga"), gb.alias("gb"))
+    return pairs.groupBy("team_a", "team_b").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("ga") > F.col("gb")).alias("a_wins"),
+        F.count_if(F.col("ga") < F.col("gb")).alias("b_wins"),
+        F.count_if(F.col("ga") == F.col("gb")).alias("draws"),
+        F.sum("ga").cast("long").alias("a_goals"),
+        F.sum("gb").cast("long").alias("b_goals"),
+    )
+
+
+def team_form(clean: DataFrame, n: int = 5) -> DataFrame:
+    """Each team's last ``n`` results by kick-off as a ``W``/``D``/``L`` string, oldest first,
+    with the points they earned.
+
+    The per-team window keeps only the top ``n`` rows (Spark plans a partial top-``n`` before
+    the shuffle), so the collected list per team holds at most ``n`` entries.
+    """
+    tr = team_results(clean, keep=("match_id", "match_date")).filter(F.col("team").isNotNull())
+    order = [F.col("match_date").desc(), F.col("match_id").desc()]
+    last = row_number(tr, order, by=("team",), name="k").filter(F.col("k") <= n)
+    letter = F.when(F.col("pts") == 3, "W").when(F.col("pts") == 1, "D").otherwise("L")
+    agg = last.groupBy("team").agg(
+        F.sort_array(F.collect_list(F.struct(
+            F.col("match_date"), F.col("match_id"), letter.alias("r")
+        ))).alias("_l"),
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("pts").cast("long").alias("points"),
+    )
+    return agg.select(
+        "team", F.array_join(F.transform("_l", lambda x: x["r"]), "").alias("form"),
+        "matches", "points",
+    )

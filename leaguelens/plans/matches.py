@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leaguelens.operators import league
+from leaguelens.operators.quality import quality_gates
 from leaguelens.sources.tables import read_table
 
 
@@ -128,3 +129,13 @@ SELECT team,
        avg(CASE WHEN gf > ga THEN 1.0 ELSE 0.0 END) FILTER (WHERE NOT is_home) AS away_win_rate
 FROM pr WHERE gf IS NOT NULL AND ga IS NOT NULL AND team IS NOT NULL
 GROUP BY team"""
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head records of every pair of teams over clean matches."""
+    return league.head_to_head(quality_gates(staged(spark, data_dir)))
+
+
+def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's last five results over clean matches, as a W/D/L string."""
+    return league.team_form(quality_gates(staged(spark, data_dir)))
