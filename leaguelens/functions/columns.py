@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 INT_MIN = -2147483648
 
 
-def surrogate_key(name: Column) -> Column:
+def surrogate_key(name: Column, method: str = "murmur3") -> Column:
     """Team surrogate id: the absolute value of Spark's 32-bit Murmur3 hash (seed 42) of the
     name's UTF-8 bytes.
 
     The minimum integer has no positive counterpart, so that one value passes through unchanged
     instead of failing under ANSI arithmetic. Distinct names can share an id; see
-    ``operators.star.team_id_collisions``.
+    ``operators.star.team_id_collisions``. ``method="xxhash64"`` gives a 64-bit id instead,
+    where collisions are far rarer (the ids then differ from the 32-bit ones).
     """
+    if method == "xxhash64":
+        h = F.xxhash64(name)
+        return F.when(h == F.lit(-(2**63)), h).otherwise(F.abs(h))
     h = F.hash(name)
     return F.when(h == F.lit(INT_MIN), h).otherwise(F.abs(h))
 
@@ -83,3 +87,18 @@ def percent_text(x: Column) -> Column:
 def season_of(ts: Column) -> Column:
     """Season start year: the year for July or later, otherwise the year before."""
     return F.when(F.month(ts) >= 7, F.year(ts)).otherwise(F.year(ts) - 1)
+
+
+def result_class(home_goals: Column, away_goals: Column) -> Column:
+    """Display class of a played match: ``home_win``, ``draw`` or ``away_win``; null when a
+    score is missing."""
+    return (
+        F.when(home_goals > away_goals, F.lit("home_win"))
+        .when(home_goals == away_goals, F.lit("draw"))
+        .when(home_goals < away_goals, F.lit("away_win"))
+    )
+
+
+def top_flag(pos: Column, n: int = 3) -> Column:
+    """True for the first ``n`` places of a table (the highlighted rows of a standings view)."""
+    return F.coalesce(pos <= F.lit(n), F.lit(False))

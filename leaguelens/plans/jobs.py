@@ -28,6 +28,15 @@ from leaguelens.sources import responses as R
 from leaguelens.sources import tables as T
 
 
+_STANDINGS_STAGE = "team_name string, rank int, played int, wins int, draws int, losses int, " \
+    "goals_for int, goals_against int, goal_diff int, points int, league_id bigint, " \
+    "snapshot_date date, source_file string, group_index int, entry_index int, " \
+    "fetched_at timestamp_ntz"
+_SCORERS_STAGE = "player_id bigint, player_name string, team string, first_file string, " \
+    "first_pos bigint, goals int, assists int, appearances int, league_id bigint, " \
+    "source_file string, pos bigint, fetched_at timestamp_ntz"
+
+
 def _paths(warehouse: str) -> dict[str, str]:
     w = warehouse.rstrip("/")
     return {
@@ -52,10 +61,22 @@ def _current_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/v={v[-1]}") if v else None
 
 
+def ensure_staging(spark: SparkSession, warehouse: str) -> None:
+    """Create the three staging tables, empty, where they do not exist yet."""
+    p = _paths(warehouse)
+    for name, schema in (
+        ("matches", schemas.MATCHES),
+        ("standings", _STANDINGS_STAGE),
+        ("scorers", _SCORERS_STAGE),
+    ):
+        if not T.committed_versions(spark, p[name]):
+            T.write_version(spark.createDataFrame([], schema), p[name], 0)
+
+
 def seed_matches(spark: SparkSession, warehouse: str, matches: DataFrame) -> None:
     """Start match staging from an existing table, once."""
     path = _paths(warehouse)["matches"]
-    if not T.committed_versions(spark, path):
+    if not [v for v in T.committed_versions(spark, path) if v > 0]:
         T.write_version(matches.select(*schemas.MATCH_COLUMNS), path, 1)
 
 

@@ -148,3 +148,38 @@ def read_landed_snapshots(spark: SparkSession, root: str, feed: str) -> DataFram
         "record",
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
+
+
+def read_array_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Read snapshot files that each hold one JSON array (``<feed>_*.json`` under ``root``),
+    in the snapshot-table shape: one row per array element, ``pos`` its index.
+
+    ``snapshot_date`` comes from the ``YYYY-MM-DD`` in the file name and ``landed_at`` from the
+    file's modification time. Each file is read whole, so one file is one task and must fit in
+    memory; landed JSON Lines folders (``write_snapshots``) split instead. A file that is not a
+    JSON array yields one row with null ``pos`` and ``record``, so it can be reported rather
+    than silently dropped.
+    """
+    raw = (
+        spark.read.option("pathGlobFilter", f"{feed}_*.json")
+        .option("recursiveFileLookup", "true")
+        .text(root, wholetext=True)
+        .select(
+            "value",
+            F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
+    )
+    arr = F.try_variant_get(J.parse(F.col("value")), "$", "array<variant>")
+    exploded = raw.select(
+        "source_file", "landed_at",
+        F.posexplode_outer(arr).alias("pos", "_e"),
+    )
+    return exploded.select(
+        F.to_date(F.regexp_extract("source_file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
+        .alias("snapshot_date"),
+        "source_file",
+        F.col("pos").cast("long").alias("pos"),
+        F.to_json(F.col("_e")).alias("record"),
+        "landed_at",
+    )
