@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.operators import feeds
+from leaguelens.sources.responses import utc_date
 
 
 def _changes(versions: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
@@ -70,9 +71,13 @@ def late_files(files: DataFrame) -> DataFrame:
     number of such files (``newer_before``).
 
     A file is late exactly when its landing time exceeds the earliest landing among all later
-    snapshot dates; that suffix minimum runs over one row per (feed, date), which the calendar
-    bounds. Only the late files are then matched against the feed's files to count.
+    snapshot dates; that suffix minimum runs over one row per (feed, date). The count for a
+    late file ``f`` splits by landing day (UTC): files landing on an earlier day are counted
+    on a grid of (snapshot date, landing day) cells, whose size the calendar bounds; files
+    landing on the same day are matched to ``f`` by an equi-join on (feed, landing day). No
+    join pairs a file with its whole feed.
     """
+    files = files.withColumn("_lday", utc_date(F.col("landed_at")))
     per_date = files.groupBy("feed", "snapshot_date").agg(F.min("landed_at").alias("_m"))
     later = Window.partitionBy("feed").orderBy(F.col("snapshot_date").desc()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -82,14 +87,33 @@ def late_files(files: DataFrame) -> DataFrame:
     )
     late = files.join(suffix, ["feed", "snapshot_date"]).filter(
         F.col("landed_at") > F.col("_later_min")
-    )
+    ).drop("_later_min")
+
+    cells = files.groupBy("feed", "snapshot_date", "_lday").agg(F.count(F.lit(1)).alias("_n"))
+    points = late.select("feed", "snapshot_date", "_lday").distinct()
+    p, c = points.alias("p"), cells.alias("c")
+    earlier_days = p.join(
+        c,
+        (F.col("p.feed") == F.col("c.feed"))
+        & (F.col("c.snapshot_date") > F.col("p.snapshot_date"))
+        & (F.col("c._lday") < F.col("p._lday")),
+    ).groupBy("p.feed", "p.snapshot_date", "p._lday").agg(F.sum("c._n").alias("_a"))
+
     f, g = late.alias("f"), files.alias("g")
-    pairs = f.join(
+    same_day = f.join(
         g,
         (F.col("f.feed") == F.col("g.feed"))
+        & (F.col("f._lday") == F.col("g._lday"))
         & (F.col("g.snapshot_date") > F.col("f.snapshot_date"))
         & (F.col("g.landed_at") < F.col("f.landed_at")),
+    ).groupBy("f.feed", "f.source_file").agg(F.count(F.lit(1)).alias("_b"))
+
+    out = (
+        late.join(earlier_days, ["feed", "snapshot_date", "_lday"], "left")
+        .join(same_day, ["feed", "source_file"], "left")
+    )
+    return out.select(
+        "feed", "source_file", "snapshot_date", "landed_at",
+        (F.coalesce(F.col("_a"), F.lit(0)) + F.coalesce(F.col("_b"), F.lit(0)))
+        .cast("long").alias("newer_before"),
     )
-    return pairs.groupBy("f.feed", "f.source_file", "f.snapshot_date", "f.landed_at").agg(
-        F.count(F.lit(1)).alias("newer_before")
-    ).select("feed", "source_file", "snapshot_date", "landed_at", "newer_before")

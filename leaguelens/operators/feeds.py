@@ -39,8 +39,9 @@ def distinct_elements(snapshots: DataFrame) -> DataFrame:
     record is parsed once instead of once per reference to a parsed field.
     """
     rest = [c for c in snapshots.columns if c not in ("source_file", "pos", "landed_at", "record")]
+    tie = ["snapshot_date"] if "snapshot_date" in rest else []
     best = F.max_by(
-        F.struct("landed_at", "record", *rest), F.struct("landed_at", "record")
+        F.struct("landed_at", "record", *rest), F.struct("landed_at", "record", *tie)
     ).alias("m")
     return snapshots.groupBy("source_file", "pos").agg(best).select(
         "source_file", "pos", "m.*"
@@ -51,7 +52,8 @@ def first_elements(snapshots: DataFrame) -> DataFrame:
     """The first element (smallest ``pos``) of each file, copies resolved as above, in one
     aggregate over the file name; other columns ride along."""
     rest = [c for c in snapshots.columns if c not in ("source_file", "pos", "landed_at", "record")]
-    order = F.struct((-F.col("pos")).alias("neg_pos"), "landed_at", "record")
+    tie = ["snapshot_date"] if "snapshot_date" in rest else []
+    order = F.struct((-F.col("pos")).alias("neg_pos"), "landed_at", "record", *tie)
     best = F.max_by(F.struct("pos", "landed_at", "record", *rest), order).alias("m")
     return snapshots.groupBy("source_file").agg(best).select(
         "source_file", "m.pos", "m.landed_at", "m.record",

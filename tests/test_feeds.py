@@ -248,3 +248,25 @@ def test_missing_key_rejects_only_that_record(spark):
     got = {r.pos: r.reason for r in staging.fixture_versions(_snap_rows(spark, rows)).collect()}
     assert got == {0: "missing_field", 1: "bad_value", 2: "null_key", 3: "bad_value",
                    4: "unparseable", 5: None}
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_late_files_match_pairwise_count(spark, sf):
+    from leaguelens.plans import feeds as feed_plans
+
+    files = []
+    for feed, table in feed_plans.FEED_TABLES.items():
+        per = {}
+        for r in read_table(spark, data_dir(sf), table).collect():
+            # a file's date is the latest date among its rows (copies can disagree)
+            d, landed = per.get(r.source_file, (r.snapshot_date, r.landed_at))
+            per[r.source_file] = (max(d, r.snapshot_date), min(landed, r.landed_at))
+        files += [(feed, f, d, t) for f, (d, t) in per.items()]
+    want = {}
+    for feed, f, d, t in files:
+        n = sum(1 for feed2, f2, d2, t2 in files if feed2 == feed and d2 > d and t2 < t)
+        if n:
+            want[(feed, f)] = n
+    got = {(r.feed, r.source_file): r.newer_before
+           for r in feed_plans.late_snapshot_audit(spark, data_dir(sf)).collect()}
+    assert got == want
