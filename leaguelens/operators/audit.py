@@ -12,14 +12,14 @@ from leaguelens.sources.responses import utc_date
 def _changes(versions: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     """Per key: number of distinct values, the earliest and the latest value by version.
 
-    The rows are hash-partitioned by the key once; both aggregates then run without another
-    shuffle, because partitioning by the key also clusters every (key, value) group.
+    Two partial aggregates: versions fold per (key, value) before the first shuffle, and the
+    second shuffle carries one small row per (key, value), so a key with very many versions
+    never gathers them in one task.
     """
     value = F.struct(*value_cols)
     order = F.struct("source_file", "pos")
     per_value = (
-        versions.repartition(key)
-        .groupBy(key, *value_cols)
+        versions.groupBy(key, *value_cols)
         .agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
     )
     return per_value.groupBy(key).agg(

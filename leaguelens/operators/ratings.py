@@ -29,10 +29,6 @@ HOME_ADVANTAGE = 60.0
 SCALE = 400.0
 
 
-def _period(ts: F.Column) -> F.Column:
-    return F.date_trunc("month", ts)
-
-
 def elo_ratings(
     clean: DataFrame,
     k: float = K_FACTOR,
@@ -44,15 +40,17 @@ def elo_ratings(
     ``clean`` should be gated match staging (one row per match, scores present).
     """
     spark = clean.sparkSession
-    matches = clean.select(
+    run = f"{checkpoint_root(spark)}/elo_ratings/{uuid.uuid4().hex}"
+    # written once, partitioned by month, so each period reads only its own month
+    clean.select(
         "home_team", "away_team", "home_goals", "away_goals",
-        _period(F.col("match_date")).alias("period"),
-    ).persist()
+        F.date_format(F.col("match_date"), "yyyy-MM").alias("period"),
+    ).write.partitionBy("period").parquet(f"{run}/matches")
+    matches = spark.read.parquet(f"{run}/matches")
     # one value per calendar month in the data: bounded by the calendar, not by the rows
     periods = [r.period for r in matches.select("period").distinct().orderBy("period").collect()]
     schema = "team string, rating double, matches long"
     ratings = spark.createDataFrame([], schema)
-    run = f"{checkpoint_root(spark)}/elo_ratings/{uuid.uuid4().hex}"
     for i, p in enumerate(periods):
         month = matches.filter(F.col("period") == F.lit(p))
         h = ratings.select(F.col("team").alias("home_team"), F.col("rating").alias("rh"))
@@ -84,7 +82,6 @@ def elo_ratings(
         )
         ratings.write.mode("overwrite").parquet(f"{run}/period={i}")
         ratings = spark.read.schema(schema).parquet(f"{run}/period={i}")
-    matches.unpersist()
     ranked = global_row_number(
         ratings, [F.col("rating").desc(), F.col("team").asc()], name="rank"
     )

@@ -60,3 +60,14 @@ def test_wide_surrogate_key(spark):
     df = spark.createDataFrame([("team_34444",), ("team_94135",)], "n string")
     ids = [r[0] for r in df.select(surrogate_key(F.col("n"), "xxhash64")).collect()]
     assert ids[0] != ids[1] and all(i >= 0 for i in ids)
+
+
+def test_cluster_conf_sizes_shuffles_by_input():
+    from leaguelens.session import cluster_conf
+
+    small = cluster_conf(10 * 1024**2, total_cores=8, checkpoint_dir="/shared/ckpt")
+    big = cluster_conf(100 * 1024**4, total_cores=8000, checkpoint_dir="/shared/ckpt")
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert big["spark.checkpoint.dir"] == "/shared/ckpt"
