@@ -25,9 +25,6 @@ NULL_KEY = "null_key"
 BAD_VALUE = "bad_value"
 EMPTY_STATISTICS = "empty_statistics"
 
-VERSION = ["source_file", "pos"]
-
-
 def distinct_elements(snapshots: DataFrame) -> DataFrame:
     """One row per ``(source_file, pos)``, keeping every other column.
 

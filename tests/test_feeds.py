@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from leaguelens.operators import audit, feeds, staging
+from leaguelens.operators import audit, staging
 from leaguelens.sources.tables import read_table
 from tests.conftest import data_dir
 
