@@ -62,13 +62,14 @@ def profiles_before(matches: DataFrame) -> DataFrame:
 
 
 def backtest_matches(matches: DataFrame) -> DataFrame:
-    """Distinct matches with ids, teams, kick-off and two non-negative scores."""
+    """Distinct staged rows (all columns) with ids, teams, kick-off and two non-negative
+    scores."""
     return matches.filter(
         F.col("match_id").isNotNull() & F.col("home_team").isNotNull()
         & F.col("away_team").isNotNull() & F.col("match_date").isNotNull()
         & (F.col("home_goals") >= 0) & (F.col("away_goals") >= 0)
-    ).select("match_id", "home_team", "away_team", "match_date", "home_goals",
-             "away_goals").distinct()
+    ).distinct().select("match_id", "home_team", "away_team", "match_date", "home_goals",
+                        "away_goals")
 
 
 def actual_outcome(hg: F.Column, ag: F.Column) -> F.Column:

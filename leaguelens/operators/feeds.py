@@ -177,8 +177,9 @@ def classify_standing_files(firsts: DataFrame) -> DataFrame:
     groups = F.try_variant_get(F.col("_v"), "$.league.standings", "array<array<variant>>")
     league = J.node(F.col("_v"), "$.league.id")
     league_id = F.when(J.integer_ok(league, "bigint"), J.integer_value(league, "bigint"))
+    # valid JSON that is not an object has no league.standings: a missing field
     reason = _first_reason(
-        (F.col("_v").isNull() | ~J.is_object_text(F.col("record")), UNPARSEABLE),
+        (F.col("_v").isNull(), UNPARSEABLE),
         (groups.isNull(), MISSING),
     )
     return parsed.select(

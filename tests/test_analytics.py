@@ -49,13 +49,14 @@ def test_backtest_matches_brute_force(spark):
     rows = staged.collect()
     got = {(r.match_id, r.home_team, r.away_team, r.match_date): r
            for r in backtest.predictor_backtest(staged).collect()}
-    matches = {(r.match_id, r.home_team, r.away_team, r.match_date, r.home_goals, r.away_goals)
+    matches = {(r.match_id, r.home_team, r.away_team, r.match_date, r.home_goals, r.away_goals,
+                r.league_id)
                for r in rows
                if r.match_id is not None and r.home_team and r.away_team and r.match_date
                and r.home_goals is not None and r.away_goals is not None
                and r.home_goals >= 0 and r.away_goals >= 0}
-    assert len(got) == len(matches)
-    for mid, home, away, date, hg, ag in matches:
+    assert len(got) == len({m[:4] for m in matches})
+    for mid, home, away, date, hg, ag, _ in matches:
         before = [r for r in rows if r.match_date is not None and r.match_date < date]
 
         def team_rows(t):
