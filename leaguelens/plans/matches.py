@@ -47,7 +47,7 @@ def derive_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return league.derive_team_ratings(staged(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what the queries above return, over views named after
+# Expected-result SQL (DuckDB dialect) stating what the queries above return, over views named after
 # the tables. The test suite compares each query with its statement.
 
 _TEAM_ROWS_SQL = """

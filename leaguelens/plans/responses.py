@@ -27,7 +27,7 @@ def land_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.landed_records(_responses(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect). Records are re-serialised JSON, compared as values.
+# Expected-result SQL (DuckDB dialect). Records are re-serialised JSON, compared as values.
 
 FEED_HEALTH_REPORT_SQL = """
 WITH r AS (

@@ -93,7 +93,7 @@ def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
-# Reference SQL (DuckDB dialect) for the parts that are fixed whatever copy of a repeated match
+# Expected-result SQL (DuckDB dialect) for the parts that are fixed whatever copy of a repeated match
 # the gates keep: orphan facts and the candidate facts of matches whose copies are identical.
 
 ORPHAN_FACTS_SQL = """

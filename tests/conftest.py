@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session and comparison against DuckDB reference SQL."""
+"""Shared fixtures: a local Spark session and comparison against DuckDB statements of expected results."""
 
 from __future__ import annotations
 

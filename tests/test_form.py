@@ -1,4 +1,4 @@
-"""Form and prediction queries compared with their reference SQL, plus profile edge cases."""
+"""Form and prediction queries compared with DuckDB statements of their expected results, plus profile edge cases."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Match-staging queries compared with their reference SQL on the sf0.01 and odd tables."""
+"""Match-staging queries compared with DuckDB statements of their expected results on the sf0.01 and odd tables."""
 
 import pytest
 
