@@ -43,7 +43,9 @@ def outcome_model(
     Output: ``match_id, home_team, away_team, match_date, split`` (``train`` or ``test``),
     ``p_home, p_draw, p_away``, ``predicted`` and ``actual``.
     """
-    data = labelled_matches(matches).persist()
+    # used three times (cut-off, fit, predictions): checkpointed once to the cluster's
+    # checkpoint folder rather than cached, so nothing is left in executor memory
+    data = labelled_matches(matches).checkpoint(eager=True)
     cutoff = data.select(F.unix_micros(F.col("match_date").cast("timestamp")).alias("t")) \
         .approxQuantile("t", [train_share], 0.001)[0]
     t = F.unix_micros(F.col("match_date").cast("timestamp"))

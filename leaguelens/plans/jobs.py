@@ -4,6 +4,7 @@ A warehouse folder holds::
 
     staging/matches/v=N, staging/standings/v=N, staging/scorers/v=N   versioned staging
     quarantine/<feed>/run=<id>                                         rejected records
+    reports/run=<id>                                                   per-file load report
     star/dim_teams, star/dim_leagues, star/dim_dates                  overwritten dimensions
     star/fact_matches                                                  append-only facts
     snapshots/feed=<feed>/snapshot_date=<day>                          landed JSON Lines
@@ -98,9 +99,10 @@ def stage_snapshots_job(
     p = _paths(warehouse)
     run_id = run_id or uuid.uuid4().hex
     matches = current_matches(spark, warehouse)
-    report = staging.stage_report(fixture_snaps, standing_snaps, scorer_snaps, matches)
-    report = report.persist()
-    report.count()
+    report_path = f"{warehouse.rstrip('/')}/reports/run={run_id}"
+    staging.stage_report(fixture_snaps, standing_snaps, scorer_snaps, matches).write.mode(
+        "overwrite"
+    ).parquet(report_path)
 
     fx = staging.fixture_versions(fixture_snaps)
     feeds.fixture_rejects(fx).write.mode("overwrite").parquet(
@@ -126,21 +128,25 @@ def stage_snapshots_job(
         sc, existing=_current_or_none(spark, p["scorers"]), loaded_at=loaded_at
     )
     T.write_next_version(scorers, p["scorers"])
-    return report
+    return spark.read.parquet(report_path)
 
 
-def build_star_schema_job(spark: SparkSession, warehouse: str) -> dict:
+def build_star_schema_job(spark: SparkSession, warehouse: str, run_id: str | None = None) -> dict:
     """Rebuild the dimensions from all clean staging, append unseen facts, check team ids.
 
-    The clean frame is computed once and reused by the four writes. A missing fact table is
-    created; any other failure to read it stops the job. Returns the number of facts appended
-    and the team-id collisions found.
+    The clean frame is computed once and reused by the writes. A missing fact table is
+    created; any other failure to read it stops the job. Team-id collisions are written to
+    ``reports/team_id_collisions/run=<id>``; returns the number of facts appended and of
+    colliding ids.
     """
     p = _paths(warehouse)
+    run_id = run_id or uuid.uuid4().hex
     matches = current_matches(spark, warehouse)
     clean = quality_gates(matches).persist()
     try:
-        collisions = [r.asDict() for r in star.team_id_collisions(clean).collect()]
+        collision_path = f"{warehouse.rstrip('/')}/reports/team_id_collisions/run={run_id}"
+        star.team_id_collisions(clean).write.mode("overwrite").parquet(collision_path)
+        collisions = spark.read.parquet(collision_path).count()
         T.overwrite_table(star.dim_teams(clean), p["dim_teams"])
         T.overwrite_table(star.dim_leagues(clean), p["dim_leagues"])
         T.overwrite_table(star.dim_dates(clean), p["dim_dates"])
@@ -170,7 +176,10 @@ def daily_refresh_job(
     loaded_at: str | dt.datetime | None = None,
 ) -> dict:
     """The scheduled run: land the day's stored responses (all days when ``day`` is None) as
-    snapshots, stage all landed snapshots, then rebuild dimensions and append new facts."""
+    snapshots, stage all landed snapshots, then rebuild dimensions and append new facts.
+
+    Returns the per-file load report (a DataFrame over the written report table) with the
+    star-schema job's counts."""
     p = _paths(warehouse)
     todays = responses
     if day is not None:
@@ -184,10 +193,8 @@ def daily_refresh_job(
         spark, snaps["fixtures"], snaps["standings"], snaps["topscorers"], warehouse,
         loaded_at=loaded_at,
     )
-    staged_report = [r.asDict() for r in report.collect()]
-    report.unpersist()
     star_report = build_star_schema_job(spark, warehouse)
-    return {"staged": staged_report, **star_report}
+    return {"staged": report, **star_report}
 
 
 def warehouse_counts(spark: SparkSession, warehouse: str) -> DataFrame:
