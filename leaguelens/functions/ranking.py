@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaguelens.sources.tables import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -35,6 +37,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rn")
     even if an executor is lost and work is recomputed. The offsets table has one row per
     partition, so broadcasting it is bounded by the partition count, not by the data.
     """
+    checkpoint_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.operators import backtest, predict
+from leaguelens.sources.tables import checkpoint_root
 
 FEATURES = ["hw", "hg", "aw", "ag"]
 LABELS = ["home_win", "draw", "away_win"]
@@ -45,6 +46,7 @@ def outcome_model(
     """
     # used three times (cut-off, fit, predictions): checkpointed once to the cluster's
     # checkpoint folder rather than cached, so nothing is left in executor memory
+    checkpoint_root(matches.sparkSession)
     data = labelled_matches(matches).checkpoint(eager=True)
     cutoff = data.select(F.unix_micros(F.col("match_date").cast("timestamp")).alias("t")) \
         .approxQuantile("t", [train_share], 0.001)[0]

@@ -7,6 +7,8 @@ and readers take the newest committed one. A failed write therefore never replac
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -103,10 +105,20 @@ def write_next_version(df: DataFrame, root: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``), also
+    registered as the context's checkpoint directory so ``DataFrame.checkpoint`` uses it.
+
+    On a cluster the setting is required. A ``local`` master runs on one machine, whose own
+    disk is then the shared folder, so a fresh folder is taken there when nothing is set.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        d = tempfile.mkdtemp(prefix="leaguelens-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
