@@ -13,6 +13,7 @@ what it wrote before, and a stop at any point loses and repeats nothing.
 Layout under ``warehouse``::
 
     base_matches/            match staging before the first batch (never rewritten)
+    new_versions/v=N         every accepted version of each new match id seen so far
     new_matches/v=N          one row per new match id: its earliest accepted version so far
     league_totals/v=N        per league and team running totals (with goal sums and counts)
     standings/v=N            standings staging with version columns
@@ -145,39 +146,60 @@ class FixtureState:
     def league_table(self) -> DataFrame:
         return league_table_from_totals(self.totals())
 
+    def versions(self, at_most: int | None = None) -> DataFrame:
+        return T.read_version(
+            self.spark, f"{self.root}/new_versions", _new_matches_schema(), at_most
+        )
+
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one micro-batch of fixture snapshot rows; return the rows of match staging
-        that this batch inserted or replaced."""
+        that this batch inserted or replaced.
+
+        State keeps every accepted version of each new match. Each element of the batch, kept
+        or rejected, competes with the stored copy of the same element, so a later copy that
+        is rejected or names another match removes the earlier one, and the match falls back
+        to its next-earliest version.
+        """
         classified = staging.fixture_versions(batch)
         feeds.fixture_rejects(classified).write.mode("overwrite").parquet(
             f"{self.root}/quarantine/fixtures/batch={batch_id}"
         )
-        accepted = classified.filter(F.col("reason").isNull()).select(*NEW_MATCH_COLUMNS)
-        candidates = accepted.join(self.base().select("match_id"), "match_id", "left_anti")
-        prev = self.new_matches(at_most=batch_id)
-        both = prev.unionByName(candidates)
+        incoming = classified.select(
+            *NEW_MATCH_COLUMNS, F.col("reason").isNull().alias("_ok")
+        )
+        prev_versions = self.versions(at_most=batch_id).withColumn("_ok", F.lit(True))
+        both = prev_versions.unionByName(incoming)
         # copies of one element: the last landed, then the larger text
-        elements = both.groupBy("source_file", "pos").agg(
-            F.max(F.struct("landed_at", "record", *schemas.MATCH_COLUMNS)).alias("_e")
+        winners = both.groupBy("source_file", "pos").agg(
+            F.max_by(
+                F.struct(*[c for c in NEW_MATCH_COLUMNS if c not in ("source_file", "pos")],
+                         "_ok"),
+                F.struct("landed_at", "record"),
+            ).alias("_e")
         ).select("source_file", "pos", "_e.*")
+        kept = winners.filter(F.col("_ok")).join(
+            self.base().select("match_id"), "match_id", "left_anti"
+        ).select(*NEW_MATCH_COLUMNS)
+        T.write_version(kept, f"{self.root}/new_versions", batch_id + 1)
         merged = merge.earliest_versions(
-            elements, "match_id", staging.FIXTURE_ORDER,
+            self.versions(at_most=batch_id + 1), "match_id", staging.FIXTURE_ORDER,
             [*schemas.MATCH_COLUMNS, "landed_at", "record"],
         ).select(*NEW_MATCH_COLUMNS)
+        prev = self.new_matches(at_most=batch_id)
         T.write_version(merged, f"{self.root}/new_matches", batch_id + 1)
         current = self.new_matches(at_most=batch_id + 1)
-        key = ["match_id", "source_file", "pos", "landed_at"]
-        changed = current.join(prev.select(*key), key, "left_anti").select(*schemas.MATCH_COLUMNS)
+        key = ["match_id", "source_file", "pos", "landed_at", "record"]
+        added = current.join(prev.select(*key), key, "left_anti").select(*schemas.MATCH_COLUMNS)
         if self.track_totals:
-            replaced = prev.join(
-                changed.select("match_id"), "match_id", "left_semi"
-            ).select(*schemas.MATCH_COLUMNS)
+            removed = prev.join(current.select(*key), key, "left_anti").select(
+                *schemas.MATCH_COLUMNS
+            )
             before = self.totals(at_most=batch_id)
             if T.latest_version_at_most(self.spark, f"{self.root}/league_totals", batch_id) is None:
                 before = _totals_of(self.base(), 1)
-            totals = _add_totals([before, _totals_of(changed, 1), _totals_of(replaced, -1)])
+            totals = _add_totals([before, _totals_of(added, 1), _totals_of(removed, -1)])
             T.write_version(totals, f"{self.root}/league_totals", batch_id + 1)
-        return changed
+        return added
 
 
 class FeedState:

@@ -101,3 +101,34 @@ def test_replayed_batch_is_idempotent(spark, scratch):
     state.apply(batch, 0)  # the same micro-batch again, as after a failure
     assert _sorted(state.league_table().collect()) == first
     assert [r.p for r in state.league_table().collect()] == [1, 1]
+
+
+def test_later_rejected_copy_removes_earlier_version(spark, scratch):
+    wh = os.path.join(scratch, "wh")
+    base = spark.createDataFrame(
+        [], "match_id bigint, league_id bigint, home_team string, away_team string, "
+            "home_goals int, away_goals int, match_date timestamp_ntz",
+    )
+    state = incremental.FixtureState(spark, wh)
+    state.seed(base)
+    schema = ("snapshot_date date, source_file string, pos bigint, record string, "
+              "landed_at timestamp")
+    d, t = dt.date(2024, 9, 21), dt.datetime
+    first = spark.createDataFrame([
+        (d, "f_a.json", 0, _fx(5, 1, 0, "A", "B", 20), t(2024, 9, 21, 6)),
+        (d, "f_b.json", 0, _fx(5, 2, 0, "A", "B", 20), t(2024, 9, 21, 6)),
+    ], schema)
+    state.apply(first, 0)
+    assert [r.home_goals for r in state.staging().collect()] == [1]
+    # the same element lands again, truncated this time (made up for the test): it wins as
+    # the later copy and is rejected, so the match falls back to its next version
+    again = spark.createDataFrame(
+        [(d, "f_a.json", 0, '{"fixture": {"id": 5', t(2024, 9, 22, 6))], schema
+    )
+    state.apply(again, 1)
+    assert [r.home_goals for r in state.staging().collect()] == [2]
+    table = {r.team: r for r in state.league_table().collect()}
+    assert (table["A"].p, table["A"].w, table["B"].l) == (1, 1, 1)
+    snaps = first.unionByName(again)
+    want = staging.stage_fixtures(base, staging.fixture_versions(snaps))
+    assert _sorted(state.staging().collect()) == _sorted(want.collect())
