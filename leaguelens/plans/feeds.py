@@ -15,6 +15,7 @@ def _snaps(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def fixture_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct fixture element with its rejection reason (null when accepted)."""
     return staging.fixture_versions(_snaps(spark, data_dir, "fixture_snapshots"))
 
 
@@ -48,6 +49,7 @@ def fixture_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each standings file's first element, with its file-level rejection reason."""
     return staging.standing_files(_snaps(spark, data_dir, "standing_snapshots"))
 
 
@@ -77,6 +79,7 @@ def stage_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct top-scorer element with its rejection reason (null when accepted)."""
     return staging.scorer_versions(_snaps(spark, data_dir, "scorer_snapshots"))
 
 

@@ -71,3 +71,17 @@ def test_cluster_conf_sizes_shuffles_by_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert big["spark.checkpoint.dir"] == "/shared/ckpt"
+
+
+def test_command_line_lists_and_runs(spark, scratch, capsys):
+    from leaguelens.cli import main, registry
+
+    assert {"league_table", "stage_fixtures", "predict_requests_form"} <= set(registry())
+    assert main(["list"]) == 0
+    assert "league_table" in capsys.readouterr().out
+    out = os.path.join(scratch, "table")
+    from tests.conftest import data_dir
+
+    assert main(["run", "league_table", "--data", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert main(["run", "no_such_query", "--data", data_dir("sf0.001")]) == 2
