@@ -58,39 +58,45 @@ def standings_reconciliation(staging: DataFrame, matches: DataFrame) -> DataFram
     """Each team's official line against totals from scored matches of its league before the
     snapshot date (midnight). ``agree`` when played, points and goal difference all match.
 
-    Match rows are joined to the standings rows on (league, team) — the standings side has one
-    row per team, so Spark can broadcast it when its measured size allows, else sort-merge.
+    The match rows meet the standings rows (one per team) in an inner join, where the small
+    standings side can be broadcast so the match rows are not shuffled; the per-team totals
+    are then attached to every standings row, zero where a team has no earlier match.
     """
     tr = league.team_results(matches, keep=("league_id", "match_date")).filter(
         F.col("gf").isNotNull() & F.col("ga").isNotNull()
     )
     s = staging.select(
-        "team_name", "league_id", "snapshot_date",
-        "played", "points", "goal_diff",
+        "team_name", "league_id", "snapshot_date", "played", "points", "goal_diff",
+    )
+    keys = s.select(
+        F.col("team_name").alias("_team"), F.col("league_id").alias("_league"),
+        F.col("snapshot_date").cast("timestamp_ntz").alias("_cutoff"),
     )
-    joined = s.join(
-        tr,
-        (s["league_id"] == tr["league_id"])
-        & (s["team_name"] == tr["team"])
-        & (tr["match_date"] < F.col("snapshot_date").cast("timestamp_ntz")),
-        "left",
+    joined = tr.join(
+        keys,
+        (tr["league_id"] == keys["_league"]) & (tr["team"] == keys["_team"])
+        & (tr["match_date"] < keys["_cutoff"]),
     )
-    agg = joined.groupBy(s["team_name"]).agg(
-        F.first(s["league_id"]).alias("league_id"),
-        F.first("snapshot_date").alias("snapshot_date"),
-        F.first("played").alias("official_played"),
-        F.count(tr["team"]).alias("computed_played"),
-        F.first("points").alias("official_points"),
-        F.coalesce(F.sum(tr["pts"]), F.lit(0)).cast("long").alias("computed_points"),
-        F.first("goal_diff").alias("official_goal_diff"),
-        F.coalesce(F.sum(tr["gf"] - tr["ga"]), F.lit(0)).cast("long").alias("computed_goal_diff"),
+    computed = joined.groupBy(F.col("_team").alias("team_name")).agg(
+        F.count(F.lit(1)).alias("computed_played"),
+        F.sum("pts").cast("long").alias("computed_points"),
+        F.sum(F.col("gf") - F.col("ga")).cast("long").alias("computed_goal_diff"),
+    )
+    out = s.join(computed, "team_name", "left").select(
+        "team_name", "league_id", "snapshot_date",
+        F.col("played").alias("official_played"),
+        F.coalesce("computed_played", F.lit(0)).cast("long").alias("computed_played"),
+        F.col("points").alias("official_points"),
+        F.coalesce("computed_points", F.lit(0)).cast("long").alias("computed_points"),
+        F.col("goal_diff").alias("official_goal_diff"),
+        F.coalesce("computed_goal_diff", F.lit(0)).cast("long").alias("computed_goal_diff"),
     )
     agree = (
         (F.col("official_played") == F.col("computed_played"))
         & (F.col("official_points") == F.col("computed_points"))
         & (F.col("official_goal_diff") == F.col("computed_goal_diff"))
     )
-    return agg.withColumn("agree", F.coalesce(agree, F.lit(False)))
+    return out.withColumn("agree", F.coalesce(agree, F.lit(False)))
 
 
 def scorer_order() -> list:
