@@ -28,8 +28,8 @@ def test_reconciliation_matches_brute_force(spark):
                     gd += gf - ga
         g = got[name]
         assert (g.computed_played, g.computed_points, g.computed_goal_diff) == (p, pts, gd)
-        assert g.agree == (g.official_played, g.official_points, g.official_goal_diff) == (
-            p, pts, gd) or not g.agree
+        official = (g.official_played, g.official_points, g.official_goal_diff)
+        assert g.agree == (None not in official and official == (p, pts, gd))
 
 
 def test_fallback_never_mixes_sources(spark):
