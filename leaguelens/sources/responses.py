@@ -124,6 +124,19 @@ def write_snapshots(responses: DataFrame, root: str) -> None:
         spark.createDataFrame([], SNAPSHOT_RECORD).write.mode("overwrite").json(path)
 
 
+def write_snapshot(records: DataFrame, root: str, feed: str, day) -> None:
+    """Land one feed's records for one day as a JSON Lines snapshot
+    (``<root>/feed=<feed>/snapshot_date=<day>/``), keeping each record's ``pos``.
+
+    ``records`` has ``pos`` and ``record`` columns. A rerun for the same day replaces that
+    snapshot; an empty frame lands an empty snapshot.
+    """
+    path = f"{root.rstrip('/')}/feed={feed}/snapshot_date={day.isoformat()}"
+    records.select(F.col("pos").cast("long"), F.col("record").cast("string")).write.mode(
+        "overwrite"
+    ).json(path)
+
+
 def read_landed_snapshots(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Read landed snapshots of one feed in the snapshot-table shape.
 

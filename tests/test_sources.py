@@ -85,3 +85,21 @@ def test_command_line_lists_and_runs(spark, scratch, capsys):
     assert main(["run", "league_table", "--data", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["run", "no_such_query", "--data", data_dir("sf0.001")]) == 2
+
+
+def test_single_snapshot_round_trip_and_rerun(spark, scratch):
+    import datetime as dt
+
+    from leaguelens.sources.responses import read_landed_snapshots, write_snapshot
+
+    root = os.path.join(scratch, "snaps")
+    day = dt.date(2024, 9, 20)
+    recs = spark.createDataFrame([(0, '{"a": 1}'), (1, '{"a": 2}')], "pos long, record string")
+    write_snapshot(recs, root, "fixtures", day)
+    write_snapshot(recs.limit(1), root, "fixtures", day)  # a rerun replaces the day
+    write_snapshot(recs.limit(0), root, "fixtures", dt.date(2024, 9, 21))  # empty snapshot
+    got = read_landed_snapshots(spark, root, "fixtures").collect()
+    assert [(r.source_file, r.pos, r.record) for r in got] == [
+        ("fixtures_2024-09-20.json", 0, '{"a": 1}')
+    ]
+    assert os.path.isdir(os.path.join(root, "feed=fixtures", "snapshot_date=2024-09-21"))
