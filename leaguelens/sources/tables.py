@@ -111,7 +111,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster the setting is required. A ``local`` master runs on one machine, whose own
     disk is then the shared folder, so a fresh folder is taken there when nothing is set.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # a remote (Spark Connect) session exposes no context: the setting must be there
+        d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        return d.rstrip("/")
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         if not sc.master.startswith("local"):
@@ -158,8 +165,13 @@ def spread(df: DataFrame) -> DataFrame:
     parsing to one task. Large inputs already have more splits than cores and pass through
     without a shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # a remote (Spark Connect) session exposes no RDDs; leave the plan as it is
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
