@@ -55,7 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.query not in queries:
         print(f"unknown query {args.query!r}; see 'list'", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName(f"leaguelens {args.query}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"leaguelens {args.query}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     df = queries[args.query](spark, args.data)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

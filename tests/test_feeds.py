@@ -242,6 +242,7 @@ def test_missing_key_rejects_only_that_record(spark):
         (dt.date(2024, 9, 21), "f_1.json", 1, _fx(4, "?", 1), t),
         (dt.date(2024, 9, 21), "f_1.json", 2, _fx(None, 1, 1), t),
         (dt.date(2024, 9, 21), "f_1.json", 3, _fx(5, 1, 1, home="X" * 256), t),
+        # a truncated record, made up for the test
         (dt.date(2024, 9, 21), "f_1.json", 4, '{"fixture": {"id": 6', t),
         (dt.date(2024, 9, 21), "f_1.json", 5, _fx(7, 1, 1), t),
     ]

@@ -47,6 +47,7 @@ def test_stream_ends_at_batch_result(spark, scratch):
           t(2024, 9, 21, 6)),
          (d(2024, 9, 21), "fixtures_2024-09-21_x.json", 1, _fx(1, 5, 5, "A", "B", 1),
           t(2024, 9, 21, 6)),
+         # a truncated record, made up for the test
          (d(2024, 9, 21), "fixtures_2024-09-21_x.json", 2, '{"fixture": ', t(2024, 9, 21, 6))],
         # an older snapshot of match 2 lands later: its version is the earliest
         [(d(2024, 9, 20), "fixtures_2024-09-20_y.json", 0, _fx(2, None, None, "A", "C", 20),
