@@ -179,3 +179,29 @@ def test_outcome_model_beats_uniform_on_held_out(spark):
     col = {"home_win": "p_home", "draw": "p_draw", "away_win": "p_away"}
     loss = -sum(math.log(r[col[r.actual]]) for r in test) / len(test)
     assert loss < math.log(3)
+
+
+def test_distinct_players_exact_when_small(spark):
+    import json as _json
+
+    d = data_dir("sf0.01")
+    got = {r.league_id: r.players for r in sketches.distinct_teams_and_players(
+        read_table(spark, d, "staged_matches"), read_table(spark, d, "scorer_snapshots"))
+        .collect()}
+    players = defaultdict(set)
+    for r in read_table(spark, d, "scorer_snapshots").collect():
+        try:
+            obj = _json.loads(r.record)
+        except ValueError:
+            continue
+        stats = obj.get("statistics") if isinstance(obj, dict) else None
+        pid = (obj.get("player") or {}).get("id") if isinstance(obj, dict) else None
+        if not stats or not isinstance(stats, list) or pid is None:
+            continue
+        league = stats[0].get("league", {})
+        if "id" in league:
+            lid = league["id"] if isinstance(league["id"], int) else None
+            players[lid].add(pid)
+    for lg, ids in players.items():
+        if len(ids) < 100:
+            assert got[lg] == len(ids)
