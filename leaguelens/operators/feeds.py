@@ -131,11 +131,6 @@ def classify_fixtures(elements: DataFrame) -> DataFrame:
     return out
 
 
-FIXTURE_COLUMNS = [
-    "match_id", "league_id", "home_team", "away_team", "home_goals", "away_goals", "match_date",
-]
-
-
 def flatten_fixtures(classified: DataFrame) -> DataFrame:
     """Accepted fixture versions as staging-shaped rows, keeping their version columns."""
     return classified.filter(F.col("reason").isNull()).drop("reason", "record")

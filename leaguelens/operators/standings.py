@@ -30,9 +30,6 @@ def official_standings(staging: DataFrame, keep: Sequence[str] = ()) -> DataFram
     )
 
 
-TABLE_COLUMNS = ["pos", "team", "p", "w", "d", "l", "gd", "pts"]
-
-
 def standings_with_fallback(
     staging: DataFrame, matches: DataFrame, by: Sequence[str] = ("league_id",)
 ) -> DataFrame:

@@ -54,10 +54,6 @@ STANDINGS = _schema(
     "team_name STRING, rank INT, played INT, wins INT, draws INT, losses INT, goals_for INT, "
     "goals_against INT, goal_diff INT, points INT, fetched_at TIMESTAMP_NTZ"
 )
-STANDING_VALUE_COLUMNS = [
-    "rank", "played", "wins", "draws", "losses", "goals_for", "goals_against", "goal_diff",
-    "points",
-]
 
 SCORERS = _schema(
     "player_id BIGINT, player_name STRING, team STRING, goals INT, assists INT, "

@@ -271,3 +271,13 @@ def test_late_files_match_pairwise_count(spark, sf):
     got = {(r.feed, r.source_file): r.newer_before
            for r in feed_plans.late_snapshot_audit(spark, data_dir(sf)).collect()}
     assert got == want
+
+
+def test_staging_outputs_have_declared_schemas(spark):
+    from leaguelens import schemas
+    from leaguelens.plans import feeds as feed_plans
+
+    d = data_dir("sf0.001")
+    assert feed_plans.stage_standings(spark, d).schema == schemas.STANDINGS
+    assert feed_plans.stage_scorers(spark, d).schema == schemas.SCORERS
+    assert feed_plans.stage_fixtures(spark, d).schema == schemas.MATCHES
