@@ -139,3 +139,41 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's last five results over clean matches, as a W/D/L string."""
     return league.team_form(quality_gates(staged(spark, data_dir)))
+
+_CLEAN_LONG_SQL = """
+WITH one AS (
+  SELECT * FROM staged_matches
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY league_id NULLS FIRST,
+    home_team NULLS FIRST, away_team NULLS FIRST, home_goals NULLS FIRST,
+    away_goals NULLS FIRST, match_date NULLS FIRST) = 1
+), clean AS (
+  SELECT * FROM one
+  WHERE match_id IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
+    AND match_date IS NOT NULL AND home_goals >= 0 AND away_goals >= 0
+)"""
+
+HEAD_TO_HEAD_SQL = _CLEAN_LONG_SQL + """, p AS (
+  SELECT least(home_team, away_team) AS team_a, greatest(home_team, away_team) AS team_b,
+    CASE WHEN home_team <= away_team THEN home_goals ELSE away_goals END AS ga,
+    CASE WHEN home_team <= away_team THEN away_goals ELSE home_goals END AS gb
+  FROM clean WHERE home_team <> away_team
+)
+SELECT team_a, team_b, count(*) AS matches,
+  count(*) FILTER (WHERE ga > gb) AS a_wins, count(*) FILTER (WHERE ga < gb) AS b_wins,
+  count(*) FILTER (WHERE ga = gb) AS draws,
+  CAST(sum(ga) AS BIGINT) AS a_goals, CAST(sum(gb) AS BIGINT) AS b_goals
+FROM p GROUP BY team_a, team_b"""
+
+TEAM_FORM_SQL = _CLEAN_LONG_SQL + """, tr AS (
+  SELECT match_id, match_date, home_team AS team, home_goals AS gf, away_goals AS ga FROM clean
+  UNION ALL
+  SELECT match_id, match_date, away_team, away_goals, home_goals FROM clean
+), last5 AS (
+  SELECT *, CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' ELSE 'L' END AS r,
+    CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS pts
+  FROM tr
+  QUALIFY row_number() OVER (PARTITION BY team ORDER BY match_date DESC, match_id DESC) <= 5
+)
+SELECT team, string_agg(r, '' ORDER BY match_date, match_id) AS form, count(*) AS matches,
+  CAST(sum(pts) AS BIGINT) AS points
+FROM last5 GROUP BY team"""

@@ -100,13 +100,29 @@ ORPHAN_FACTS_SQL = """
 SELECT * FROM match_facts f
 WHERE NOT EXISTS (SELECT 1 FROM staged_matches s WHERE s.match_id = f.match_id)"""
 
-DIM_LEAGUES_SQL = """
+# The gates keep, of a repeated match id, its smallest row comparing all columns in order with
+# nulls first; the statements below make the same choice.
+CLEAN_ROWS_SQL = """
 WITH one AS (
   SELECT * FROM staged_matches
   QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY league_id NULLS FIRST,
     home_team NULLS FIRST, away_team NULLS FIRST, home_goals NULLS FIRST,
     away_goals NULLS FIRST, match_date NULLS FIRST) = 1
-)
-SELECT DISTINCT league_id FROM one
-WHERE match_id IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
-  AND match_date IS NOT NULL AND home_goals >= 0 AND away_goals >= 0"""
+), clean AS (
+  SELECT * FROM one
+  WHERE match_id IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL
+    AND match_date IS NOT NULL AND home_goals >= 0 AND away_goals >= 0
+)"""
+
+CLEAN_MATCHES_SQL = CLEAN_ROWS_SQL + """
+SELECT * FROM clean"""
+
+DIM_LEAGUES_SQL = CLEAN_ROWS_SQL + """
+SELECT DISTINCT league_id FROM clean"""
+
+DIM_DATES_SQL = CLEAN_ROWS_SQL + """
+SELECT DISTINCT CAST(match_date AS DATE) AS pure_date,
+  CAST(strftime(match_date, '%Y%m%d') AS INTEGER) AS date_id,
+  CAST(year(match_date) AS INTEGER) AS year, CAST(month(match_date) AS INTEGER) AS month,
+  CAST(day(match_date) AS INTEGER) AS day, CAST(dayofweek(match_date) + 1 AS INTEGER) AS weekday
+FROM clean"""

@@ -117,9 +117,17 @@ def test_gates_keep_null_league_and_drop_bad_rows(spark):
     assert got == [1, 6]
 
 
-def test_dim_leagues_matches_sql_with_the_same_copy_choice(spark):
-    d = data_dir("odd")
-    assert_same_rows(star_plans.dim_leagues(spark, d), duck(d), star_plans.DIM_LEAGUES_SQL)
+def test_gated_queries_match_sql_with_the_same_copy_choice(spark):
+    from leaguelens.plans import matches as match_plans
+
+    for sf in ("odd", "sf0.01"):
+        d = data_dir(sf)
+        con = duck(d)
+        assert_same_rows(star_plans.clean_matches(spark, d), con, star_plans.CLEAN_MATCHES_SQL)
+        assert_same_rows(star_plans.dim_leagues(spark, d), con, star_plans.DIM_LEAGUES_SQL)
+        assert_same_rows(star_plans.dim_dates(spark, d), con, star_plans.DIM_DATES_SQL)
+        assert_same_rows(match_plans.head_to_head(spark, d), con, match_plans.HEAD_TO_HEAD_SQL)
+        assert_same_rows(match_plans.team_form(spark, d), con, match_plans.TEAM_FORM_SQL)
 
 
 def test_missing_fact_table_means_full_load(spark, scratch):
