@@ -17,6 +17,10 @@ CASES = [
     (plans.resolve_matchups_form, plans.RESOLVE_MATCHUPS_FORM_SQL),
     (plans.resolve_matchups_ratings, plans.RESOLVE_MATCHUPS_RATINGS_SQL),
     (plans.predict_requests_ratings, plans.PREDICT_REQUESTS_RATINGS_SQL),
+    (plans.predict_requests_form, plans.PREDICT_REQUESTS_FORM_SQL),
+    (plans.predict_unplayed_fixtures, plans.PREDICT_UNPLAYED_FIXTURES_SQL),
+    (plans.prediction_report, plans.PREDICTION_REPORT_SQL),
+    (plans.predict_league_matchups, plans.PREDICT_LEAGUE_MATCHUPS_SQL),
 ]
 
 
