@@ -135,3 +135,79 @@ def late_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         files = f if files is None else files.unionByName(f)
     return audit.late_files(files)
 
+
+
+# Expected-result SQL (DuckDB dialect, over views named after the tables). DuckDB's JSON
+# functions tell a missing path (SQL NULL type) from an explicit null (type 'NULL').
+
+_FIXTURE_ELEMENTS_SQL = """
+WITH el AS (
+  SELECT * FROM fixture_snapshots
+  QUALIFY row_number() OVER (PARTITION BY source_file, pos
+                             ORDER BY landed_at DESC, record DESC, snapshot_date DESC) = 1
+), j AS (
+  SELECT source_file, pos, record,
+    regexp_matches(record, '^\\s*\\{') AND json_valid(record) AS is_obj,
+    CASE WHEN json_valid(record) THEN record::JSON END AS v
+  FROM el
+), t AS (
+  SELECT *,
+    json_type(v, '$.fixture.id') AS t_id, json_extract_string(v, '$.fixture.id') AS s_id,
+    json_type(v, '$.fixture.date') AS t_date, json_extract_string(v, '$.fixture.date') AS s_date,
+    json_type(v, '$.league.id') AS t_league, json_extract_string(v, '$.league.id') AS s_league,
+    json_type(v, '$.teams.home.name') AS t_home,
+    json_extract_string(v, '$.teams.home.name') AS s_home,
+    json_type(v, '$.teams.away.name') AS t_away,
+    json_extract_string(v, '$.teams.away.name') AS s_away,
+    json_type(v, '$.goals.home') AS t_hg, json_extract_string(v, '$.goals.home') AS s_hg,
+    json_type(v, '$.goals.away') AS t_ag, json_extract_string(v, '$.goals.away') AS s_ag
+  FROM j
+), c AS (
+  SELECT *,
+    CASE WHEN regexp_matches(s_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$')
+         THEN TRY_CAST(regexp_replace(s_date, '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP)
+    END AS kickoff
+  FROM t
+), r AS (
+  SELECT *,
+    CASE
+      WHEN NOT is_obj THEN 'unparseable'
+      WHEN t_id IS NULL OR t_date IS NULL OR t_league IS NULL OR t_home IS NULL
+           OR t_away IS NULL OR t_hg IS NULL OR t_ag IS NULL THEN 'missing_field'
+      WHEN t_id = 'NULL' THEN 'null_key'
+      WHEN NOT (t_id IN ('UBIGINT', 'BIGINT', 'VARCHAR') AND regexp_matches(s_id, '^-?[0-9]+$')
+                AND TRY_CAST(s_id AS BIGINT) IS NOT NULL)
+        OR (t_league <> 'NULL' AND NOT (t_league IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+                AND regexp_matches(s_league, '^-?[0-9]+$')
+                AND TRY_CAST(s_league AS BIGINT) IS NOT NULL))
+        OR (t_hg <> 'NULL' AND NOT (t_hg IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+                AND regexp_matches(s_hg, '^-?[0-9]+$') AND TRY_CAST(s_hg AS INTEGER) IS NOT NULL))
+        OR (t_ag <> 'NULL' AND NOT (t_ag IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+                AND regexp_matches(s_ag, '^-?[0-9]+$') AND TRY_CAST(s_ag AS INTEGER) IS NOT NULL))
+        OR (t_date <> 'NULL' AND NOT (t_date = 'VARCHAR' AND kickoff IS NOT NULL))
+        OR (t_home <> 'NULL' AND NOT (t_home = 'VARCHAR' AND length(s_home) <= 255))
+        OR (t_away <> 'NULL' AND NOT (t_away = 'VARCHAR' AND length(s_away) <= 255))
+        THEN 'bad_value'
+    END AS reason
+  FROM c
+), accepted AS (
+  SELECT source_file, pos, CAST(s_id AS BIGINT) AS match_id, CAST(s_league AS BIGINT) AS league_id,
+    s_home AS home_team, s_away AS away_team, CAST(s_hg AS INTEGER) AS home_goals,
+    CAST(s_ag AS INTEGER) AS away_goals, kickoff AS match_date
+  FROM r WHERE reason IS NULL
+)"""
+
+FLATTEN_FIXTURES_SQL = _FIXTURE_ELEMENTS_SQL + """
+SELECT * FROM accepted"""
+
+FIXTURE_REJECTS_SQL = _FIXTURE_ELEMENTS_SQL + """
+SELECT source_file, pos, reason, record FROM r WHERE reason IS NOT NULL"""
+
+STAGE_FIXTURES_SQL = _FIXTURE_ELEMENTS_SQL + """, first AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY source_file, pos) = 1
+)
+SELECT * FROM staged_matches
+UNION ALL
+SELECT match_id, league_id, home_team, away_team, home_goals, away_goals, match_date
+FROM first WHERE match_id NOT IN (SELECT match_id FROM staged_matches)"""

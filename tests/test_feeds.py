@@ -281,3 +281,15 @@ def test_staging_outputs_have_declared_schemas(spark):
     assert feed_plans.stage_standings(spark, d).schema == schemas.STANDINGS
     assert feed_plans.stage_scorers(spark, d).schema == schemas.SCORERS
     assert feed_plans.stage_fixtures(spark, d).schema == schemas.MATCHES
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_fixture_queries_match_duckdb_json_reading(spark, sf):
+    from leaguelens.plans import feeds as feed_plans
+    from tests.conftest import assert_same_rows, duck
+
+    d = data_dir(sf)
+    con = duck(d)
+    assert_same_rows(feed_plans.flatten_fixtures(spark, d), con, feed_plans.FLATTEN_FIXTURES_SQL)
+    assert_same_rows(feed_plans.fixture_rejects(spark, d), con, feed_plans.FIXTURE_REJECTS_SQL)
+    assert_same_rows(feed_plans.stage_fixtures(spark, d), con, feed_plans.STAGE_FIXTURES_SQL)
