@@ -211,3 +211,103 @@ SELECT * FROM staged_matches
 UNION ALL
 SELECT match_id, league_id, home_team, away_team, home_goals, away_goals, match_date
 FROM first WHERE match_id NOT IN (SELECT match_id FROM staged_matches)"""
+
+_INTEGRAL = "('UBIGINT', 'BIGINT')"
+
+_SCORER_ELEMENTS_SQL = """
+WITH el AS (
+  SELECT * FROM scorer_snapshots
+  QUALIFY row_number() OVER (PARTITION BY source_file, pos
+                             ORDER BY landed_at DESC, record DESC, snapshot_date DESC) = 1
+), j AS (
+  SELECT source_file, pos, record,
+    regexp_matches(record, '^\\s*\\{') AND json_valid(record) AS is_obj,
+    CASE WHEN json_valid(record) THEN record::JSON END AS v
+  FROM el
+), t AS (
+  SELECT *,
+    json_type(v, '$.player.id') AS t_id, json_extract_string(v, '$.player.id') AS s_id,
+    json_type(v, '$.player.name') AS t_name, json_extract_string(v, '$.player.name') AS s_name,
+    json_type(v, '$.statistics') AS t_stats,
+    CASE WHEN json_type(v, '$.statistics') = 'ARRAY'
+         THEN json_array_length(v, '$.statistics') END AS n_stats,
+    json_type(v, '$.statistics[0].team.name') AS t_team,
+    json_extract_string(v, '$.statistics[0].team.name') AS s_team,
+    json_type(v, '$.statistics[0].goals.total') AS t_goals,
+    json_extract_string(v, '$.statistics[0].goals.total') AS s_goals,
+    json_type(v, '$.statistics[0].goals.assists') AS t_assists,
+    json_extract_string(v, '$.statistics[0].goals.assists') AS s_assists,
+    json_type(v, '$.statistics[0].games.appearences') AS t_apps,
+    json_extract_string(v, '$.statistics[0].games.appearences') AS s_apps,
+    json_type(v, '$.statistics[0].league.id') AS t_league,
+    json_extract_string(v, '$.statistics[0].league.id') AS s_league
+  FROM j
+), r AS (
+  SELECT *,
+    CASE
+      WHEN NOT is_obj THEN 'unparseable'
+      WHEN t_id IS NULL OR t_name IS NULL OR t_stats IS NULL
+           OR (t_stats <> 'ARRAY')
+           OR (n_stats > 0 AND (t_team IS NULL OR t_goals IS NULL OR t_assists IS NULL
+                                OR t_apps IS NULL)) THEN 'missing_field'
+      WHEN n_stats = 0 THEN 'empty_statistics'
+      WHEN t_id = 'NULL' THEN 'null_key'
+      WHEN NOT (t_id IN """ + _INTEGRAL + """ AND TRY_CAST(s_id AS BIGINT) IS NOT NULL)
+        OR (t_goals <> 'NULL' AND NOT (t_goals IN """ + _INTEGRAL + """
+                                      AND TRY_CAST(s_goals AS INTEGER) IS NOT NULL))
+        OR (t_assists <> 'NULL' AND NOT (t_assists IN """ + _INTEGRAL + """
+                                        AND TRY_CAST(s_assists AS INTEGER) IS NOT NULL))
+        OR (t_apps <> 'NULL' AND NOT (t_apps IN """ + _INTEGRAL + """
+                                     AND TRY_CAST(s_apps AS INTEGER) IS NOT NULL))
+        OR (t_name <> 'NULL' AND NOT (t_name = 'VARCHAR' AND length(s_name) <= 255))
+        OR (t_team <> 'NULL' AND NOT (t_team = 'VARCHAR' AND length(s_team) <= 255))
+        THEN 'bad_value'
+    END AS reason
+  FROM t
+), accepted AS (
+  SELECT source_file, pos, CAST(s_id AS BIGINT) AS player_id, s_name AS player_name,
+    s_team AS team, coalesce(CAST(s_goals AS INTEGER), 0) AS goals,
+    coalesce(CAST(s_assists AS INTEGER), 0) AS assists,
+    coalesce(CAST(s_apps AS INTEGER), 0) AS appearances,
+    CASE WHEN t_league IN """ + _INTEGRAL + """ THEN TRY_CAST(s_league AS BIGINT) END
+      AS league_id
+  FROM r WHERE reason IS NULL
+), staged AS (
+  SELECT player_id,
+    arg_min(player_name, (source_file, pos)) AS player_name,
+    arg_min(team, (source_file, pos)) AS team,
+    arg_max(goals, (source_file, pos)) AS goals,
+    arg_max(assists, (source_file, pos)) AS assists,
+    arg_max(appearances, (source_file, pos)) AS appearances,
+    arg_max(league_id, (source_file, pos)) AS league_id
+  FROM accepted GROUP BY player_id
+), ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY goals DESC, assists DESC, player_id) AS BIGINT)
+      AS rank, *
+  FROM staged
+)"""
+
+FLATTEN_SCORERS_SQL = _SCORER_ELEMENTS_SQL + """
+SELECT * FROM accepted"""
+
+SCORER_REJECTS_SQL = _SCORER_ELEMENTS_SQL + """
+SELECT source_file, pos, reason, record FROM r WHERE reason IS NOT NULL"""
+
+STAGE_SCORERS_SQL = _SCORER_ELEMENTS_SQL + """
+SELECT player_id, player_name, team, goals, assists, appearances,
+  TIMESTAMP '2025-04-01 00:00:00' AS fetched_at
+FROM staged"""
+
+RANK_SCORERS_SQL = _SCORER_ELEMENTS_SQL + """
+SELECT rank, player_id, player_name AS name, team, goals, assists, appearances FROM ranked"""
+
+TOP_SCORERS_SQL = RANK_SCORERS_SQL + """
+WHERE rank <= 10"""
+
+TOP_SCORERS_BY_LEAGUE_SQL = _SCORER_ELEMENTS_SQL + """
+SELECT league_id, rank, player_id, name, team, goals, assists, appearances FROM (
+  SELECT league_id, CAST(row_number() OVER (PARTITION BY league_id
+             ORDER BY goals DESC, assists DESC, player_id) AS BIGINT) AS rank,
+    player_id, player_name AS name, team, goals, assists, appearances
+  FROM staged
+) WHERE rank <= 10"""

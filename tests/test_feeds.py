@@ -293,3 +293,22 @@ def test_fixture_queries_match_duckdb_json_reading(spark, sf):
     assert_same_rows(feed_plans.flatten_fixtures(spark, d), con, feed_plans.FLATTEN_FIXTURES_SQL)
     assert_same_rows(feed_plans.fixture_rejects(spark, d), con, feed_plans.FIXTURE_REJECTS_SQL)
     assert_same_rows(feed_plans.stage_fixtures(spark, d), con, feed_plans.STAGE_FIXTURES_SQL)
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_scorer_queries_match_duckdb_json_reading(spark, sf):
+    from leaguelens.plans import feeds as feed_plans
+    from leaguelens.plans import standings as standing_plans
+    from tests.conftest import assert_same_rows, duck
+
+    d = data_dir(sf)
+    con = duck(d)
+    for query, sql in (
+        (feed_plans.flatten_scorers, feed_plans.FLATTEN_SCORERS_SQL),
+        (feed_plans.scorer_rejects, feed_plans.SCORER_REJECTS_SQL),
+        (feed_plans.stage_scorers, feed_plans.STAGE_SCORERS_SQL),
+        (standing_plans.rank_scorers, feed_plans.RANK_SCORERS_SQL),
+        (standing_plans.top_scorers, feed_plans.TOP_SCORERS_SQL),
+        (standing_plans.top_scorers_by_league, feed_plans.TOP_SCORERS_BY_LEAGUE_SQL),
+    ):
+        assert_same_rows(query(spark, d), con, sql)
