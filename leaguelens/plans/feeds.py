@@ -311,3 +311,112 @@ SELECT league_id, rank, player_id, name, team, goals, assists, appearances FROM
     player_id, player_name AS name, team, goals, assists, appearances
   FROM staged
 ) WHERE rank <= 10"""
+
+_ENTRY_PATHS = {
+    "rank": "$.rank", "points": "$.points", "goal_diff": "$.goalsDiff",
+    "played": "$.all.played", "wins": "$.all.win", "draws": "$.all.draw",
+    "losses": "$.all.lose", "goals_for": "$.all.goals.for",
+    "goals_against": "$.all.goals.against",
+}
+
+
+def _entry_checks() -> tuple[str, str, str]:
+    types = ",\n    ".join(
+        f"json_type(e, '{p}') AS t_{k}, json_extract_string(e, '{p}') AS s_{k}"
+        for k, p in _ENTRY_PATHS.items()
+    )
+    missing = " OR ".join(f"t_{k} IS NULL" for k in _ENTRY_PATHS)
+    bad = "\n        OR ".join(
+        f"(t_{k} <> 'NULL' AND NOT (t_{k} IN {_INTEGRAL} AND TRY_CAST(s_{k} AS INTEGER) IS NOT NULL))"
+        for k in _ENTRY_PATHS
+    )
+    return types, missing, bad
+
+
+_TYPES, _MISSING, _BAD = _entry_checks()
+
+_STANDING_ENTRIES_SQL = """
+WITH el AS (
+  SELECT * FROM standing_snapshots
+  QUALIFY row_number() OVER (PARTITION BY source_file
+                             ORDER BY pos, landed_at DESC, record DESC, snapshot_date DESC) = 1
+), j AS (
+  SELECT source_file, snapshot_date, record,
+    CASE WHEN json_valid(record) THEN record::JSON END AS v
+  FROM el
+), f AS (
+  SELECT *,
+    CASE WHEN json_type(v, '$.league.standings') = 'ARRAY'
+         THEN json_transform(json_extract(v, '$.league.standings'), '["JSON"]') END AS groups,
+    CASE WHEN json_type(v, '$.league.id') IN """ + _INTEGRAL + """
+         THEN TRY_CAST(json_extract_string(v, '$.league.id') AS BIGINT) END AS league_id
+  FROM j
+), files AS (
+  SELECT *,
+    CASE WHEN v IS NULL THEN 'unparseable'
+         WHEN groups IS NULL
+           OR len(list_filter(groups, lambda g: json_type(g) <> 'ARRAY')) > 0 THEN 'missing_field'
+    END AS file_reason
+  FROM f
+), g AS (
+  SELECT source_file, snapshot_date, league_id,
+    unnest(groups) AS grp, unnest(generate_series(0, CAST(len(groups) AS BIGINT) - 1)) AS group_index
+  FROM files WHERE file_reason IS NULL AND len(groups) > 0
+), en AS (
+  SELECT source_file, snapshot_date, league_id, group_index,
+    unnest(json_transform(grp, '["JSON"]')) AS e,
+    unnest(generate_series(0, CAST(json_array_length(grp) AS BIGINT) - 1)) AS entry_index
+  FROM g WHERE json_array_length(grp) > 0
+), t AS (
+  SELECT *, json_type(e, '$.team.name') AS t_team, json_extract_string(e, '$.team.name') AS s_team,
+    """ + _TYPES + """
+  FROM en
+), r AS (
+  SELECT *,
+    CASE WHEN t_team IS NULL OR """ + _MISSING + """ THEN 'missing_field'
+         WHEN t_team = 'NULL' THEN 'null_key'
+         WHEN NOT (t_team = 'VARCHAR' AND length(s_team) <= 255)
+        OR """ + _BAD + """
+        THEN 'bad_value'
+    END AS reason
+  FROM t
+), accepted AS (
+  SELECT source_file, CAST(group_index AS INTEGER) AS group_index,
+    CAST(entry_index AS INTEGER) AS entry_index, league_id, s_team AS team_name,
+    CAST(s_rank AS INTEGER) AS rank, CAST(s_played AS INTEGER) AS played,
+    CAST(s_wins AS INTEGER) AS wins, CAST(s_draws AS INTEGER) AS draws,
+    CAST(s_losses AS INTEGER) AS losses, CAST(s_goals_for AS INTEGER) AS goals_for,
+    CAST(s_goals_against AS INTEGER) AS goals_against,
+    CAST(s_goal_diff AS INTEGER) AS goal_diff, CAST(s_points AS INTEGER) AS points,
+    snapshot_date
+  FROM r WHERE reason IS NULL
+), staged AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY team_name
+                             ORDER BY source_file DESC, group_index DESC, entry_index DESC) = 1
+)"""
+
+FLATTEN_STANDINGS_SQL = _STANDING_ENTRIES_SQL + """
+SELECT source_file, group_index, entry_index, league_id, team_name, rank, played, wins, draws,
+  losses, goals_for, goals_against, goal_diff, points
+FROM accepted"""
+
+STANDING_REJECTS_SQL = _STANDING_ENTRIES_SQL + """
+SELECT source_file, NULL::INTEGER AS group_index, NULL::INTEGER AS entry_index,
+  file_reason AS reason
+FROM files WHERE file_reason IS NOT NULL
+UNION ALL
+SELECT source_file, CAST(group_index AS INTEGER), CAST(entry_index AS INTEGER), reason
+FROM r WHERE reason IS NOT NULL"""
+
+STAGE_STANDINGS_SQL = _STANDING_ENTRIES_SQL + """
+SELECT team_name, rank, played, wins, draws, losses, goals_for, goals_against, goal_diff,
+  points, TIMESTAMP '2025-04-01 00:00:00' AS fetched_at
+FROM staged"""
+
+OFFICIAL_STANDINGS_SQL = _STANDING_ENTRIES_SQL + """
+SELECT rank AS pos, team_name AS team, played AS p, wins AS w, draws AS d, losses AS l,
+  CASE WHEN goal_diff >= 0 THEN '+' || CAST(goal_diff AS VARCHAR)
+       WHEN goal_diff < 0 THEN CAST(goal_diff AS VARCHAR) ELSE '' END AS gd,
+  points AS pts
+FROM staged"""

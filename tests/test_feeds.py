@@ -312,3 +312,20 @@ def test_scorer_queries_match_duckdb_json_reading(spark, sf):
         (standing_plans.top_scorers_by_league, feed_plans.TOP_SCORERS_BY_LEAGUE_SQL),
     ):
         assert_same_rows(query(spark, d), con, sql)
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_standing_queries_match_duckdb_json_reading(spark, sf):
+    from leaguelens.plans import feeds as feed_plans
+    from leaguelens.plans import standings as standing_plans
+    from tests.conftest import assert_same_rows, duck
+
+    d = data_dir(sf)
+    con = duck(d)
+    for query, sql in (
+        (feed_plans.flatten_standings, feed_plans.FLATTEN_STANDINGS_SQL),
+        (feed_plans.standing_rejects, feed_plans.STANDING_REJECTS_SQL),
+        (feed_plans.stage_standings, feed_plans.STAGE_STANDINGS_SQL),
+        (standing_plans.official_standings, feed_plans.OFFICIAL_STANDINGS_SQL),
+    ):
+        assert_same_rows(query(spark, d), con, sql)
