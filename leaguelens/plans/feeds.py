@@ -274,12 +274,12 @@ WITH el AS (
   FROM r WHERE reason IS NULL
 ), staged AS (
   SELECT player_id,
-    arg_min(player_name, (source_file, pos)) AS player_name,
-    arg_min(team, (source_file, pos)) AS team,
-    arg_max(goals, (source_file, pos)) AS goals,
-    arg_max(assists, (source_file, pos)) AS assists,
-    arg_max(appearances, (source_file, pos)) AS appearances,
-    arg_max(league_id, (source_file, pos)) AS league_id
+    arg_min_null(player_name, (source_file, pos)) AS player_name,
+    arg_min_null(team, (source_file, pos)) AS team,
+    arg_max_null(goals, (source_file, pos)) AS goals,
+    arg_max_null(assists, (source_file, pos)) AS assists,
+    arg_max_null(appearances, (source_file, pos)) AS appearances,
+    arg_max_null(league_id, (source_file, pos)) AS league_id
   FROM accepted GROUP BY player_id
 ), ranked AS (
   SELECT CAST(row_number() OVER (ORDER BY goals DESC, assists DESC, player_id) AS BIGINT)
@@ -420,3 +420,43 @@ SELECT rank AS pos, team_name AS team, played AS p, wins AS w, draws AS d, losse
        WHEN goal_diff < 0 THEN CAST(goal_diff AS VARCHAR) ELSE '' END AS gd,
   points AS pts
 FROM staged"""
+
+UPSERT_FIXTURES_LATEST_SQL = _FIXTURE_ELEMENTS_SQL + """, latest AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY source_file DESC, pos DESC) = 1
+)
+SELECT match_id, league_id, home_team, away_team, home_goals, away_goals, match_date
+FROM latest
+UNION ALL
+SELECT * FROM staged_matches WHERE match_id NOT IN (SELECT match_id FROM latest)"""
+
+FIXTURE_CORRECTIONS_SQL = _FIXTURE_ELEMENTS_SQL + """, scored AS (
+  SELECT * FROM accepted WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL
+)
+SELECT match_id,
+  arg_min(home_goals, (source_file, pos)) AS first_home_goals,
+  arg_min(away_goals, (source_file, pos)) AS first_away_goals,
+  arg_max(home_goals, (source_file, pos)) AS last_home_goals,
+  arg_max(away_goals, (source_file, pos)) AS last_away_goals,
+  count(DISTINCT (home_goals, away_goals)) AS distinct_scores
+FROM scored GROUP BY match_id HAVING count(DISTINCT (home_goals, away_goals)) >= 2"""
+
+SCORER_TRANSFERS_SQL = _SCORER_ELEMENTS_SQL + """
+SELECT player_id, arg_min_null(team, (source_file, pos)) AS first_team,
+  arg_max_null(team, (source_file, pos)) AS last_team, count(DISTINCT team) AS n_teams
+FROM accepted GROUP BY player_id HAVING count(DISTINCT team) >= 2"""
+
+LATE_SNAPSHOT_AUDIT_SQL = """
+WITH rows AS (
+  SELECT 'fixtures' AS feed, * FROM fixture_snapshots
+  UNION ALL SELECT 'standings', * FROM standing_snapshots
+  UNION ALL SELECT 'topscorers', * FROM scorer_snapshots
+), files AS (
+  SELECT feed, source_file, max(snapshot_date) AS snapshot_date,
+    timezone('UTC', min(landed_at)) AS landed_at
+  FROM rows GROUP BY feed, source_file
+)
+SELECT f.feed, f.source_file, f.snapshot_date, f.landed_at, count(*) AS newer_before
+FROM files f JOIN files g
+  ON f.feed = g.feed AND g.snapshot_date > f.snapshot_date AND g.landed_at < f.landed_at
+GROUP BY f.feed, f.source_file, f.snapshot_date, f.landed_at"""

@@ -137,3 +137,23 @@ def test_prediction_report_fields(spark):
         for text, value in ((r.confidence_pct, p.confidence), (r.home_pct, p.p_home),
                             (r.draw_pct, p.p_draw), (r.away_pct, p.p_away)):
             assert text == f"{value * 100:.1f}%"
+
+
+def test_feed_audits_and_standings_match_sql(spark):
+    from leaguelens.plans import feeds as feed_plans
+    from leaguelens.plans import standings as standing_plans
+    from tests.conftest import assert_same_rows, duck
+
+    for sf in ("odd", "sf0.01"):
+        d = data_dir(sf)
+        con = duck(d)
+        for query, sql in (
+            (feed_plans.upsert_fixtures_latest, feed_plans.UPSERT_FIXTURES_LATEST_SQL),
+            (feed_plans.fixture_corrections, feed_plans.FIXTURE_CORRECTIONS_SQL),
+            (feed_plans.scorer_transfers, feed_plans.SCORER_TRANSFERS_SQL),
+            (feed_plans.late_snapshot_audit, feed_plans.LATE_SNAPSHOT_AUDIT_SQL),
+            (standing_plans.standings_with_fallback, standing_plans.STANDINGS_WITH_FALLBACK_SQL),
+            (standing_plans.standings_reconciliation,
+             standing_plans.STANDINGS_RECONCILIATION_SQL),
+        ):
+            assert_same_rows(query(spark, d), con, sql)
