@@ -460,3 +460,23 @@ SELECT f.feed, f.source_file, f.snapshot_date, f.landed_at, count(*) AS newer_be
 FROM files f JOIN files g
   ON f.feed = g.feed AND g.snapshot_date > f.snapshot_date AND g.landed_at < f.landed_at
 GROUP BY f.feed, f.source_file, f.snapshot_date, f.landed_at"""
+
+
+def _league_table_over(source: str) -> str:
+    from leaguelens.plans.matches import LEAGUE_TABLE_SQL
+
+    return LEAGUE_TABLE_SQL.replace("FROM staged_matches", f"FROM {source}")
+
+
+# A streamed staging ends where batch staging over all snapshots ends.
+STREAMED_LEAGUE_TABLE_SQL = _FIXTURE_ELEMENTS_SQL + """, first AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY source_file, pos) = 1
+), final_staging AS (
+  SELECT * FROM staged_matches
+  UNION ALL
+  SELECT match_id, league_id, home_team, away_team, home_goals, away_goals, match_date
+  FROM first WHERE match_id NOT IN (SELECT match_id FROM staged_matches)
+), table_rows AS (""" + _league_table_over("final_staging") + """
+)
+SELECT * FROM table_rows"""
