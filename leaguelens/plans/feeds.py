@@ -480,3 +480,42 @@ STREAMED_LEAGUE_TABLE_SQL = _FIXTURE_ELEMENTS_SQL + """, first AS (
 ), table_rows AS (""" + _league_table_over("final_staging") + """
 )
 SELECT * FROM table_rows"""
+
+STAGE_SNAPSHOTS_SQL = """
+SELECT * FROM (""" + _FIXTURE_ELEMENTS_SQL + """, first AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY source_file, pos) = 1
+), loaded AS (
+  SELECT source_file, count(*) AS n FROM first
+  WHERE match_id NOT IN (SELECT match_id FROM staged_matches) GROUP BY source_file
+), per_file AS (
+  SELECT source_file, max(snapshot_date) AS snapshot_date FROM el GROUP BY source_file
+)
+SELECT 'fixtures' AS feed, p.source_file, p.snapshot_date,
+  count(r.pos) FILTER (WHERE r.reason IS NULL) AS accepted,
+  count(r.pos) FILTER (WHERE r.reason IS NOT NULL) AS rejected,
+  CAST(coalesce(any_value(l.n), 0) AS BIGINT) AS loaded
+FROM per_file p JOIN r USING (source_file) LEFT JOIN loaded l USING (source_file)
+GROUP BY p.source_file, p.snapshot_date)
+UNION ALL
+SELECT * FROM (""" + _STANDING_ENTRIES_SQL + """, counts AS (
+  SELECT source_file, count(*) FILTER (WHERE reason IS NULL) AS ok,
+    count(*) FILTER (WHERE reason IS NOT NULL) AS bad
+  FROM r GROUP BY source_file
+)
+SELECT 'standings' AS feed, f.source_file, f.snapshot_date,
+  CAST(coalesce(c.ok, 0) AS BIGINT) AS accepted,
+  CAST(coalesce(c.bad, 0) + CASE WHEN f.file_reason IS NOT NULL THEN 1 ELSE 0 END AS BIGINT)
+    AS rejected,
+  CAST(coalesce(c.ok, 0) AS BIGINT) AS loaded
+FROM files f LEFT JOIN counts c USING (source_file))
+UNION ALL
+SELECT * FROM (""" + _SCORER_ELEMENTS_SQL + """, per_file AS (
+  SELECT source_file, max(snapshot_date) AS snapshot_date FROM el GROUP BY source_file
+)
+SELECT 'topscorers' AS feed, p.source_file, p.snapshot_date,
+  count(*) FILTER (WHERE r.reason IS NULL) AS accepted,
+  count(*) FILTER (WHERE r.reason IS NOT NULL) AS rejected,
+  count(*) FILTER (WHERE r.reason IS NULL) AS loaded
+FROM per_file p JOIN r USING (source_file)
+GROUP BY p.source_file, p.snapshot_date)"""

@@ -157,3 +157,13 @@ def test_feed_audits_and_standings_match_sql(spark):
              standing_plans.STANDINGS_RECONCILIATION_SQL),
         ):
             assert_same_rows(query(spark, d), con, sql)
+
+
+def test_load_report_matches_sql(spark):
+    from leaguelens.plans import feeds as feed_plans
+    from tests.conftest import assert_same_rows, duck
+
+    for sf in ("odd", "sf0.01"):
+        d = data_dir(sf)
+        assert_same_rows(feed_plans.stage_snapshots(spark, d), duck(d),
+                         feed_plans.STAGE_SNAPSHOTS_SQL)
