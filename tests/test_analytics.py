@@ -205,3 +205,13 @@ def test_distinct_players_exact_when_small(spark):
     for lg, ids in players.items():
         if len(ids) < 100:
             assert got[lg] == len(ids)
+
+
+def test_backtest_matches_sql(spark):
+    from leaguelens.plans import analytics
+    from tests.conftest import assert_same_rows, duck
+
+    for sf in ("sf0.01", "odd"):
+        d = data_dir(sf)
+        assert_same_rows(analytics.predictor_backtest(spark, d), duck(d),
+                         analytics.PREDICTOR_BACKTEST_SQL)
