@@ -103,3 +103,12 @@ def test_single_snapshot_round_trip_and_rerun(spark, scratch):
         ("fixtures_2024-09-20.json", 0, '{"a": 1}')
     ]
     assert os.path.isdir(os.path.join(root, "feed=fixtures", "snapshot_date=2024-09-21"))
+
+
+def test_spread_only_shuffles_small_scans(spark):
+    from leaguelens.sources.tables import spread
+
+    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread(many) is many  # enough splits already: the plan is left as it is
+    one = spark.range(0, 1000, numPartitions=1)
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
