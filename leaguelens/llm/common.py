@@ -11,6 +11,7 @@ from leaguelens.sources.tables import checkpoint_root
 
 #: The six ASCII white-space characters, as the inside of a regular-expression class.
 SPACES = r"\x20\x09-\x0D"
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +32,15 @@ def stash(df: DataFrame) -> DataFrame:
     """Write an intermediate table to the cluster's shared checkpoint folder and read it back.
 
     Later steps then start from finished files: nothing upstream runs twice, and a lost
-    executor costs only the step at hand. Every call takes a new folder.
+    executor costs only the step at hand. Every call takes a new folder. The step's shuffle files
+    are of no more use then, so Spark is asked to remove them at once.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
