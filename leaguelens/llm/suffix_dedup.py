@@ -69,7 +69,7 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...
 
 
 def suffix_array(rows: DataFrame) -> DataFrame:
-    """The sparse suffix array of one batch (``_id, _text``), sorted by anchor."""
+    """The entries of one batch (``_id, _text``) for the sparse suffix array."""
     kind = rows.schema["_id"].dataType.simpleString()
     names = ["_id", "start", "windows", "anchor", "content"]
 
@@ -81,6 +81,11 @@ def suffix_array(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(index, f"_id {kind}, start long, windows long, anchor long, content long")
 
 
+def _sorted(entries: DataFrame) -> DataFrame:
+    """Write entries sorted by anchor; those of a very frequent anchor are spread over tasks."""
+    return stash(entries.hint("rebalance", "anchor").sortWithinPartitions("anchor"))
+
+
 class SuffixIndex:
     """Levels of suffix arrays, and the anchors found in more than one place so far."""
 
@@ -90,13 +95,12 @@ class SuffixIndex:
 
     def add(self, rows: DataFrame) -> None:
         """Index a batch: match it with itself and with every level, then merge equal levels."""
-        new, size = stash(suffix_array(rows).repartition("anchor").sortWithinPartitions("anchor")), 1
+        new, size = _sorted(suffix_array(rows)), 1
         keys = stash(new.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")))
         self.matched.append(keys.filter("n > 1").select("anchor"))
         self.matched += [keys.select("anchor").join(level, "anchor", "left_semi") for _, level in self.levels]
         while self.levels and self.levels[-1][0] == size:
-            size, new = 2 * size, self.levels.pop()[1].union(new)
-            new = stash(new.repartition("anchor").sortWithinPartitions("anchor"))
+            size, new = 2 * size, _sorted(self.levels.pop()[1].union(new))
         self.levels.append((size, new))
 
     def matches(self) -> DataFrame:
@@ -106,7 +110,7 @@ class SuffixIndex:
             entries = entries.union(level)
         for more in self.matched[1:]:
             matched = matched.union(more)
-        return entries.join(matched.distinct(), "anchor", "left_semi")
+        return entries.join(stash(matched.distinct()), "anchor", "left_semi")
 
 
 def _repeated_windows(rows: DataFrame) -> DataFrame:
