@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the vocabulary in TOKENIZER_DIR."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
-    return bpe.encode_documents(docs, path, with_tokens=True).drop("decoded")
+    return bpe.encode_documents(docs, path, outputs=("token_ids",))
 
 
 STAGES = [

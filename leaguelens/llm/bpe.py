@@ -20,6 +20,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"\s+")
 #: Distinct words that a task remembers before it starts afresh.
 MAX_WORDS = 400_000
+#: Rows that a task returns at a time.
+ROWS_OUT = 500
 
 
 def _byte_letters() -> list[str]:
@@ -45,6 +48,10 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in own else next(free)) for b in range(256)]
 
 
+def _words(text: str) -> list[str]:
+    return [w for w in _WHITE_SPACE.split(text) if w] if _SEPARATORS.search(text) else text.split()
+
+
 class Encoder:
     """Encodes words with one vocabulary, remembering each distinct word."""
 
@@ -151,10 +158,13 @@ class Encoder:
         """For each text its ids and its decoded text, each joined by spaces."""
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        split = [[w for w in _WHITE_SPACE.split(t) if w] if _SEPARATORS.search(t) else t.split() for t in texts]
-        self.learn(list({w for words in split for w in words if w not in self.known}))
-        for words in split:
-            found = [self.known[w] for w in words]
+        # all new words are learned together, since each round of merges costs the same for few
+        new: set[str] = set()
+        for text in texts:
+            new.update(_words(text))
+        self.learn(list(new.difference(self.known)))
+        for text in texts:
+            found = [self.known[w] for w in _words(text)]
             yield " ".join([f[0] for f in found if f[0]]), " ".join([f[1] for f in found if f[0]])
 
 
@@ -164,36 +174,37 @@ def _encoder(spec: str) -> Encoder:
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id",
-                     text_column: str = "text", with_tokens: bool = False) -> DataFrame:
+                     text_column: str = "text", outputs: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: id, n_tokens, and the SHA-256 of its ids and of its decoded text.
 
-    With ``with_tokens``, ``token_ids`` and ``decoded`` hold the ids and the decoded text. The
-    vocabulary file is read once here and travels with the tasks.
+    ``outputs`` may name ``token_ids`` and ``decoded`` for the ids and the decoded text
+    themselves. The vocabulary file is read once here and travels with the tasks.
     """
     with open(vocabulary_path, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
     rows = docs.select(F.col(id_column), text_of(text_column).alias("_text"))
-    digests = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    tokens = ", token_ids array<int>, decoded string" if with_tokens else ""
+    fields = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
+    fields |= {name: {"token_ids": "array<int>", "decoded": "string"}[name] for name in outputs}
     kind = rows.schema[0].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec.value)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 2_000):
-                batch = whole.slice(start, 2_000)
-                out = list(encoder.encode(batch.column(1).to_pylist()))
-                columns = [batch.column(0),
-                           pa.array([ids.count(" ") + 1 if ids else 0 for ids, _ in out], pa.int64()),
-                           pa.array([hashlib.sha256(ids.encode()).hexdigest() for ids, _ in out]),
-                           pa.array([hashlib.sha256(text.encode()).hexdigest() for _, text in out])]
-                if with_tokens:
-                    columns += [pa.array([list(map(int, ids.split())) for ids, _ in out], pa.list_(pa.int32())),
-                                pa.array([text for _, text in out], pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    names = [id_column, *(c.split()[0] for c in (digests + tokens).split(", "))]
-    return rows.mapInArrow(encode, f"`{id_column}` {kind}, {digests}{tokens}")
+        for batch in batches:
+            encoded = encoder.encode(batch.column(1).to_pylist())
+            for start in range(0, batch.num_rows, ROWS_OUT):
+                out = list(islice(encoded, ROWS_OUT))
+                columns = {
+                    "n_tokens": pa.array([ids.count(" ") + 1 if ids else 0 for ids, _ in out], pa.int64()),
+                    "ids_sha256": pa.array([hashlib.sha256(ids.encode()).hexdigest() for ids, _ in out]),
+                    "decoded_sha256": pa.array([hashlib.sha256(text.encode()).hexdigest() for _, text in out])}
+                if "token_ids" in outputs:
+                    columns["token_ids"] = pa.array([np.array(ids.split(), np.int32) for ids, _ in out], pa.list_(pa.int32()))
+                if "decoded" in outputs:
+                    columns["decoded"] = pa.array([text for _, text in out], pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, ROWS_OUT), *(columns[f] for f in fields)],
+                                                 [id_column, *fields])
+
+    return rows.mapInArrow(encode, f"`{id_column}` {kind}, " + ", ".join(f"{f} {t}" for f, t in fields.items()))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
