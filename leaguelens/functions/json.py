@@ -12,16 +12,35 @@ from pyspark.sql import functions as F
 
 _INTEGRAL_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _INTEGER_TEXT = r"^-?[0-9]+$"
-_ISO_DATETIME = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
+_ISO_EXTENDED = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?=" + _ZONE + r"$))?)"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+_ISO_BASIC = r"^([0-9]{4})([0-9]{2})([0-9]{2})(?:(T[0-9]{2})([0-9]{2})(?:([0-9]{2}(?:\.[0-9]+)?))?" + _ZONE + r")?$"
+_END = "end of text"
+#: Text beyond this many characters may exceed what the parser takes, so that a failure to
+#: parse it doesn't show that it is malformed.
+MAX_PARSED = 16_000_000
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; unparseable text gives null."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; unparseable text gives null.
+
+    The text is parsed as the first element of an array with a known second one, because Spark's
+    parser ignores whatever follows a complete value. Text too long for the parser raises an
+    error instead of passing for malformed.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    closed = (F.try_variant_get(both, "$[1]", "string") == F.lit(_END)) & (
+        F.size(F.try_variant_get(both, "$", "array<variant>")) == 2
+    )
+    too_long = F.raise_error(F.concat(
+        F.lit("JSON text too long to parse: "), F.length(text).cast("string"), F.lit(" characters starting "),
+        F.substring(text, 1, 100),
+    )).cast("variant")
+    return F.when(closed, F.variant_get(both, "$[0]", "variant")).when(
+        both.isNull() & (F.length(text) > MAX_PARSED), too_long
+    )
 
 
 def is_object_text(text: Column) -> Column:
@@ -74,14 +93,21 @@ def value_ok(n: Column, check: Column) -> Column:
 
 
 def iso_wall_clock(text: Column) -> Column:
-    """Kick-off wall-clock time of an ISO 8601 date-time, any UTC offset dropped.
+    """Kick-off wall-clock time of an ISO 8601 date or date-time, any UTC offset dropped.
 
-    Null when the text is not ISO 8601 or names an impossible date or time.
+    Takes the extended form (``2024-09-20T19:00:00+01:00``) and the basic one
+    (``20240920T190000Z``); a date alone is midnight. Null when the text is neither or names an
+    impossible date or time.
     """
-    stripped = F.regexp_replace(text, _ZONE_SUFFIX, "")
-    return F.when(
-        F.regexp_like(text, F.lit(_ISO_DATETIME)), stripped.try_cast("timestamp_ntz")
+    basic = F.regexp_replace(text, _ISO_BASIC, "$1-$2-$3$4:$5:$6")
+    # absent parts leave their separators behind
+    extended = F.when(
+        F.regexp_like(text, F.lit(_ISO_BASIC)), F.regexp_replace(basic, ":+$", "")
+    ).otherwise(text)
+    whole = F.regexp_like(extended, F.lit(_ISO_EXTENDED + _ZONE + "$")) & (
+        F.contains(extended, F.lit("T")) | (F.length(extended) == 10)
     )
+    return F.when(whole, F.regexp_extract(extended, _ISO_EXTENDED, 1).try_cast("timestamp_ntz"))
 
 
 def name_ok(n: Column, max_len: int = 255) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.operators import feeds
-from leaguelens.sources.responses import utc_date
 
 
 def _changes(versions: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
@@ -60,9 +59,12 @@ def scorer_transfers(versions: DataFrame) -> DataFrame:
 
 
 def snapshot_files(snapshots: DataFrame, feed: str) -> DataFrame:
-    """One row per file: its snapshot date and the earliest landing time of its rows."""
+    """One row per file: its snapshot date (the one in its name, else the latest of its rows)
+    and the earliest landing time of its rows."""
+    named = F.regexp_extract("source_file", r"_([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
     return snapshots.groupBy("source_file").agg(
-        F.max("snapshot_date").alias("snapshot_date"), F.min("landed_at").alias("landed_at")
+        F.coalesce(F.first(named), F.max("snapshot_date")).alias("snapshot_date"),
+        F.min("landed_at").alias("landed_at"),
     ).withColumn("feed", F.lit(feed))
 
 
@@ -70,50 +72,24 @@ def late_files(files: DataFrame) -> DataFrame:
     """Files that landed after a file of the same feed with a later snapshot date, with the
     number of such files (``newer_before``).
 
-    A file is late exactly when its landing time exceeds the earliest landing among all later
-    snapshot dates; that suffix minimum runs over one row per (feed, date). The count for a
-    late file ``f`` splits by landing day (UTC): files landing on an earlier day are counted
-    on a grid of (snapshot date, landing day) cells, whose size the calendar bounds; files
-    landing on the same day are matched to ``f`` by an equi-join on (feed, landing day). No
-    join pairs a file with its whole feed.
+    No files are paired. Of two different dates, as day numbers, the later one has a 1 where
+    they first differ in binary. For every bit, files that agree on all higher bits are sorted by
+    landing time, and each file with a 0 takes the number of files with a 1 before it. Rows grow
+    with the files times the bits of a day number, also when one day brings a long backfill.
     """
-    files = files.withColumn("_lday", utc_date(F.col("landed_at")))
-    per_date = files.groupBy("feed", "snapshot_date").agg(F.min("landed_at").alias("_m"))
-    later = Window.partitionBy("feed").orderBy(F.col("snapshot_date").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    day = F.unix_date("snapshot_date")
+    bits = files.withColumn("_day", day).withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    earlier = (
+        Window.partitionBy("feed", "_bit", "_high").orderBy("_landed")
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
-    suffix = per_date.select(
-        "feed", "snapshot_date", F.min("_m").over(later).alias("_later_min")
-    )
-    late = files.join(suffix, ["feed", "snapshot_date"]).filter(
-        F.col("landed_at") > F.col("_later_min")
-    ).drop("_later_min")
-
-    cells = files.groupBy("feed", "snapshot_date", "_lday").agg(F.count(F.lit(1)).alias("_n"))
-    points = late.select("feed", "snapshot_date", "_lday").distinct()
-    p, c = points.alias("p"), cells.alias("c")
-    earlier_days = p.join(
-        c,
-        (F.col("p.feed") == F.col("c.feed"))
-        & (F.col("c.snapshot_date") > F.col("p.snapshot_date"))
-        & (F.col("c._lday") < F.col("p._lday")),
-    ).groupBy("p.feed", "p.snapshot_date", "p._lday").agg(F.sum("c._n").alias("_a"))
-
-    f, g = late.alias("f"), files.alias("g")
-    same_day = f.join(
-        g,
-        (F.col("f.feed") == F.col("g.feed"))
-        & (F.col("f._lday") == F.col("g._lday"))
-        & (F.col("g.snapshot_date") > F.col("f.snapshot_date"))
-        & (F.col("g.landed_at") < F.col("f.landed_at")),
-    ).groupBy("f.feed", "f.source_file").agg(F.count(F.lit(1)).alias("_b"))
-
-    out = (
-        late.join(earlier_days, ["feed", "snapshot_date", "_lday"], "left")
-        .join(same_day, ["feed", "source_file"], "left")
-    )
-    return out.select(
-        "feed", "source_file", "snapshot_date", "landed_at",
-        (F.coalesce(F.col("_a"), F.lit(0)) + F.coalesce(F.col("_b"), F.lit(0)))
-        .cast("long").alias("newer_before"),
+    counted = bits.select(
+        "*", F.expr("shiftright(_day, _bit + 1)").alias("_high"),
+        F.expr("shiftright(_day, _bit) & 1").alias("_later"), F.unix_micros("landed_at").alias("_landed"),
+    ).withColumn("_n", F.sum("_later").over(earlier))
+    return (
+        counted.filter("_later = 0")
+        .groupBy("feed", "source_file", "snapshot_date", "landed_at")
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("newer_before"))
+        .filter("newer_before > 0")
     )

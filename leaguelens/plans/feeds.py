@@ -452,7 +452,9 @@ WITH rows AS (
   UNION ALL SELECT 'standings', * FROM standing_snapshots
   UNION ALL SELECT 'topscorers', * FROM scorer_snapshots
 ), files AS (
-  SELECT feed, source_file, max(snapshot_date) AS snapshot_date,
+  SELECT feed, source_file,
+    coalesce(try_cast(nullif(regexp_extract(source_file, '_([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS date),
+             max(snapshot_date)) AS snapshot_date,
     timezone('UTC', min(landed_at)) AS landed_at
   FROM rows GROUP BY feed, source_file
 )

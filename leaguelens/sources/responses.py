@@ -8,10 +8,12 @@ variants; elements are re-serialised with ``to_json``, so records compare as JSO
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leaguelens import schemas
 from leaguelens.functions import json as J
 
 OK_STATUS = 200
@@ -20,6 +22,7 @@ SNAPSHOT_RECORD = StructType.fromJson({
     "fields": [
         {"name": "pos", "type": "long", "nullable": True, "metadata": {}},
         {"name": "record", "type": "string", "nullable": True, "metadata": {}},
+        {"name": "file_tag", "type": "string", "nullable": True, "metadata": {}},
     ],
 })
 
@@ -67,12 +70,12 @@ def feed_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def landed_records(responses: DataFrame) -> DataFrame:
-    """The records of usable responses numbered per feed and UTC receipt day.
+def _numbered_records(responses: DataFrame) -> DataFrame:
+    """Records with their ``pos`` in the feed's day and the ``file_tag`` of their response.
 
-    ``pos`` runs from 0 in order of receipt time, then response id, then array position. The
-    window runs over responses (one row each), not over records, and gives each response the
-    count of records before it; elements are exploded afterwards.
+    The window runs over ids and array sizes only; each response then finds the number of
+    records before it by its id, and its elements are exploded last. Tags sort by receipt time,
+    then response id.
     """
     r = with_records(responses).filter(F.col("_usable")).withColumn(
         "snapshot_date", utc_date(F.col("received_at"))
@@ -82,16 +85,30 @@ def landed_records(responses: DataFrame) -> DataFrame:
         .orderBy("received_at", "response_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    r = r.withColumn("_offset", F.coalesce(F.sum(F.size("_records")).over(w), F.lit(0)))
-    return r.select(
-        "feed", "snapshot_date", "_offset", F.posexplode("_records").alias("_i", "_e")
+    offsets = r.select(
+        "feed", "snapshot_date", "received_at", "response_id", F.size("_records").alias("_n")
+    ).select(
+        F.col("response_id").alias("_id"), F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
+    )
+    tag = F.format_string("%020d-%020d", F.unix_micros("received_at"), F.col("response_id"))
+    return r.join(offsets, F.col("response_id") == F.col("_id")).select(
+        "feed", "snapshot_date", "_offset", tag.alias("file_tag"),
+        F.posexplode("_records").alias("_i", "_e"),
     ).select(
         "feed", "snapshot_date",
         (F.col("_offset") + F.col("_i")).cast("long").alias("pos"),
-        F.to_json(F.col("_e")).alias("record"),
+        F.to_json(F.col("_e")).alias("record"), "file_tag",
     )
 
 
+def landed_records(responses: DataFrame) -> DataFrame:
+    """The records of usable responses numbered per feed and UTC receipt day.
+
+    ``pos`` runs from 0 in order of receipt time, then response id, then array position.
+    """
+    return _numbered_records(responses).drop("file_tag")
+
+
 def snapshot_days(responses: DataFrame) -> DataFrame:
     """Distinct (feed, UTC receipt day) of all responses, usable or not."""
     return responses.select(
@@ -107,7 +124,7 @@ def write_snapshots(responses: DataFrame, root: str) -> None:
     record is written as an empty snapshot folder.
     """
     spark = responses.sparkSession
-    records = landed_records(responses)
+    records = _numbered_records(responses)
     (
         records.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -140,22 +157,31 @@ def write_snapshot(records: DataFrame, root: str, feed: str, day) -> None:
 def read_landed_snapshots(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Read landed snapshots of one feed in the snapshot-table shape.
 
-    ``source_file`` is ``<feed>_<day>.json``, so file-name order is day order; ``landed_at``
-    is the file's modification time.
+    Each stored response is a snapshot file of its own, so that leagues which report on one day
+    stay apart: ``source_file`` is ``<feed>_<day>_<tag>.json``, and name order is the order of
+    receipt. Records landed without a tag belong to ``<feed>_<day>.json``. ``landed_at`` is the
+    modification time in storage. A feed that has never landed anything reads as empty.
     """
     schema = StructType.fromJson({
         "type": "struct",
         "fields": [
             {"name": "pos", "type": "long", "nullable": True, "metadata": {}},
             {"name": "record", "type": "string", "nullable": True, "metadata": {}},
+            {"name": "file_tag", "type": "string", "nullable": True, "metadata": {}},
             {"name": "snapshot_date", "type": "date", "nullable": True, "metadata": {}},
         ],
     })
     path = f"{root.rstrip('/')}/feed={feed}"
-    df = spark.read.schema(schema).option("basePath", path).json(path)
+    try:
+        df = spark.read.schema(schema).option("basePath", path).json(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schemas.SNAPSHOTS)
     return df.select(
         "snapshot_date",
-        F.concat(F.lit(f"{feed}_"), F.date_format("snapshot_date", "yyyy-MM-dd"), F.lit(".json"))
+        F.concat(F.lit(f"{feed}_"), F.date_format("snapshot_date", "yyyy-MM-dd"),
+                 F.coalesce(F.concat(F.lit("_"), "file_tag"), F.lit("")), F.lit(".json"))
         .alias("source_file"),
         "pos",
         "record",

@@ -259,9 +259,9 @@ def test_late_files_match_pairwise_count(spark, sf):
     for feed, table in feed_plans.FEED_TABLES.items():
         per = {}
         for r in read_table(spark, data_dir(sf), table).collect():
-            # a file's date is the latest date among its rows (copies can disagree)
-            d, landed = per.get(r.source_file, (r.snapshot_date, r.landed_at))
-            per[r.source_file] = (max(d, r.snapshot_date), min(landed, r.landed_at))
+            # a file's date is the one in its name, whatever its rows say
+            named = dt.date.fromisoformat(r.source_file.split("_")[1][:10])
+            per[r.source_file] = (named, min(per.get(r.source_file, (named, r.landed_at))[1], r.landed_at))
         files += [(feed, f, d, t) for f, (d, t) in per.items()]
     want = {}
     for feed, f, d, t in files:
