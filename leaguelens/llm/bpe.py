@@ -36,6 +36,8 @@ _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"\s+")
 #: Distinct words that a task remembers before it starts afresh.
 MAX_WORDS = 400_000
+#: Words whose symbols are merged together; bounds the arrays of the pair index.
+MERGED_WORDS = 200_000
 #: Rows that a task returns at a time.
 ROWS_OUT = 500
 
@@ -162,7 +164,9 @@ class Encoder:
         new: set[str] = set()
         for text in texts:
             new.update(_words(text))
-        self.learn(list(new.difference(self.known)))
+        unknown = list(new.difference(self.known))
+        for start in range(0, len(unknown), MERGED_WORDS):
+            self.learn(unknown[start:start + MERGED_WORDS])
         for text in texts:
             found = [self.known[w] for w in _words(text)]
             yield " ".join([f[0] for f in found if f[0]]), " ".join([f[1] for f in found if f[0]])
