@@ -1,18 +1,21 @@
 """Language-model scores by cross-entropy difference.
 
-Two n-gram models of the same order, smoothing and vocabulary are counted: one on target texts,
-one on the whole corpus as background. A document's score is the mean, over its tokens, of the
-background model's loss minus the target model's: high for texts that look more like the target
-than like the corpus at large.
-
-Tokens are UTF-8 bytes, so both models share one closed vocabulary in every language. The models
-condition each byte on the four before it and fall back on pairs of bytes. Counts cover all
-texts; n-grams share ``BUCKETS`` counters by hash, which bounds the models' size whatever the
-corpus. Each task sends the counters that it has touched, and tasks that own a range of
-counters add them up.
-
-Null and empty texts have no tokens and score null. If there are no target texts, the target model
-gives every byte the same chance.
+Two word-pair models of the same order, smoothing and vocabulary are counted: one on target
+texts, one on the whole corpus as background. A document's score is the mean, over its words, of
+the background model's loss minus the target model's: high for texts that look more like the
+target than like the corpus at large.
+
+The chance of a word after another is ``(pairs + ALPHA) / (contexts + ALPHA * VOCABULARY)``.
+Background counts are scaled to the size of the target texts, so that smoothing weighs the same
+in both models and a pair that hardly occurs anywhere speaks for neither.
+
+The counts cover every word of every text and grow with the corpus, so no task holds a whole
+model. Pairs and contexts are dealt out by hash. Each task counts its share of them and returns
+what they add to the losses of the documents that have them; the shares are summed by document.
+A pair travels once per slice of the input however often it occurs there.
+
+Null and empty texts have no words and score null. Without target texts both models give every
+word the same chance and scores are 0. Ids should be unique; rows without an id are never targets.
 """
 
 from __future__ import annotations
@@ -21,124 +24,161 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.llm.common import documents, text_of
-from leaguelens.llm.hashing import slices
-
-BUCKETS = 1 << 22
-#: Weight of the lower order against the counts of a context.
-SMOOTHING = 4.0
-_PAIRS = 1 << 16
-_RANGES = 64
-_COUNTS = "part int, at binary, counts binary"
-
-
-def _grams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte: the counter of its 5-gram, that of its 4-byte context, and its pair.
-    Positions before a text's start count as zero bytes."""
-    n = len(data)
-    place = np.arange(n) - np.repeat(starts[:-1], np.diff(starts))
-    context = np.zeros(n, np.uint64)
-    for back in range(1, 5):
-        earlier = np.zeros(n, np.uint64)
-        earlier[back:] = data[:n - back]
-        earlier[place < back] = 0
-        context |= earlier << np.uint64(8 * (back - 1))
-
-    def bucket(key: np.ndarray) -> np.ndarray:
-        return ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
-
-    gram = (context << np.uint64(8)) | data
-    return bucket(gram), bucket(context | np.uint64(1 << 62)), (gram & np.uint64(0xFFFF)).astype(np.int64)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count this task's n-grams for both models; columns are id, text and is-target."""
-    counts = np.zeros((2, BUCKETS + _PAIRS), np.uint32)
-    for batch, data, starts in slices(batches):
-        target = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), np.diff(starts))
-        gram, context, pair = _grams(data, starts)
-        for model, rows in enumerate((slice(None), target)):
-            for at in (gram[rows], context[rows], pair[rows] + BUCKETS):
-                found, times = np.unique(at, return_counts=True)
-                counts[model, found] += times.astype(np.uint32)
-    touched = np.flatnonzero(counts[0])
-    cut = np.searchsorted(touched, np.linspace(0, counts.shape[1], _RANGES + 1))
-    parts = [touched[a:b] for a, b in zip(cut[:-1], cut[1:])]
-    yield pa.RecordBatch.from_arrays([
-        pa.array(range(_RANGES), pa.int32()), pa.array([p.astype(np.int32).tobytes() for p in parts]),
-        pa.array([counts[:, p].tobytes() for p in parts])], ["part", "at", "counts"])
-
-
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counters of each range that this task owns."""
-    width = -(-(BUCKETS + _PAIRS) // _RANGES) + 1
-    total: dict[int, tuple[int, np.ndarray]] = {}
+from leaguelens.llm.hashing import mix, slices, words
+
+#: Count that every word has after every other one to begin with.
+ALPHA = 0.1
+#: Number of different words that the smoothing reckons with.
+VOCABULARY = 100_000
+_CONTEXT = np.uint64(1)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SENT = "part int, slice long, hashes binary, sharers binary, owners binary, times binary, targets binary"
+_NAMES = ["part", "slice", "hashes", "sharers", "owners", "times", "targets"]
+
+
+def _small(values: np.ndarray) -> bytes:
+    """The numbers in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def _numbers(blob: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(blob, f"u{len(blob) // n}").astype(np.int64)
+
+
+def _grams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and owner of each word pair and each context; the lowest bit tells contexts."""
+    found = words(data, starts)
+    before = np.append(np.uint64(0), found.hashes)[:len(found.hashes)]
+    before[found.first[found.counts > 0]] = 0
+    pairs = mix(before * _FACTOR + found.hashes) & ~_CONTEXT
+    return np.concatenate([pairs, mix(before + _FACTOR) | _CONTEXT]), np.tile(found.owner, 2)
+
+
+def _sender(parts: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch, data, starts in slices(batches):
+            hashes, owners = _grams(data, starts)
+            order = np.argsort(hashes, kind="stable")
+            hashes, owners = hashes[order], owners[order]
+            new_hash = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
+            entry = np.flatnonzero(new_hash | np.append(True, owners[1:] != owners[:-1])[:len(hashes)])
+            times, owners = np.diff(np.append(entry, len(hashes))), owners[entry]
+            first = np.flatnonzero(new_hash[entry])
+            hashes, sharers = hashes[entry][first], np.diff(np.append(first, len(entry)))
+            part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            cut = np.searchsorted(part, np.arange(parts + 1))
+            at = np.append(first, len(entry))[cut]
+            targets = np.packbits(batch.column(2).to_numpy(zero_copy_only=False).astype(bool)).tobytes()
+            rows = [(p, number, hashes[a:b].tobytes(), _small(sharers[a:b]), _small(owners[c:d]), _small(times[c:d]), targets)
+                    for p, (a, b, c, d) in enumerate(zip(cut[:-1], cut[1:], at[:-1], at[1:])) if b > a]
+            # the documents of the slice go along to where their losses are summed
+            facts = pa.RecordBatch.from_arrays([batch.column(0)], ["id"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, facts.schema) as writer:
+                writer.write_batch(facts)
+            rows.append((number % parts, number, None, None, None, None, sink.getvalue().to_pybytes()))
+            types = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], _NAMES)
+            number += 1
+
+    return send
+
+
+def _counter(scale: float):
+    """Count the pairs and contexts of a part in both models, and return their logarithms summed
+    by document: in ``hashes`` for the background, in ``sharers`` for the target."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, counts = [], []
+        for batch in batches:
+            facts = batch.filter(batch.column(2).is_null())
+            if facts.num_rows:
+                yield facts
+            for part, number, hashes, sharers, owners, times, targets in zip(*(c.to_pylist() for c in batch.columns)):
+                if hashes is None:
+                    continue
+                hashes = np.frombuffer(hashes, np.uint64)
+                entries = _numbers(sharers, len(hashes))
+                n = int(entries.sum())
+                start, each = np.cumsum(entries) - entries, _numbers(times, n)
+                good = np.unpackbits(np.frombuffer(targets, np.uint8))[_numbers(owners, n)]
+                counts.append((hashes, np.add.reduceat(each, start), np.add.reduceat(each * good, start)))
+                held.append((part, number, sharers, owners, times, len(hashes), n))
+        if not held:
+            return
+        hashes, place = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
+        logs = []
+        for model, factor in ((1, scale), (2, 1.0)):
+            total = np.bincount(place, np.concatenate([c[model] for c in counts])) * factor
+            context = (hashes & _CONTEXT).astype(bool)
+            logs.append(np.where(context, -np.log(total + ALPHA * VOCABULARY), np.log(total + ALPHA)))
+        at = 0
+        for part, number, sharers, owners, times, size, n in held:
+            mine, at = place[at:at + size], at + size
+            entries, owner, each = _numbers(sharers, size), _numbers(owners, n), _numbers(times, n)
+            there = np.flatnonzero(np.bincount(owner))
+            sums = [np.bincount(owner, np.repeat(log[mine], entries) * each)[there].astype(np.float32).tobytes() for log in logs]
+            counted = np.bincount(owner, np.repeat((hashes[mine] & _CONTEXT).astype(np.int64), entries) * each)[there]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([part], pa.int32()), pa.array([number], pa.int64()), *(pa.array([x], pa.binary()) for x in (
+                    *sums, there.astype(np.uint32).tobytes(), counted.astype(np.uint32).tobytes(), None))], _NAMES)
+
+    return count
+
+
+def _scores(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Sum the losses of each slice's documents; a slice's rows follow each other, its ids first."""
+    def done() -> pa.RecordBatch:
+        losses = [-total / np.maximum(n, 1) for total in sums]
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array(n, pa.int64()), *(pa.array(x, mask=n == 0) for x in (*losses, losses[0] - losses[1]))], names)
+
+    current = None
     for batch in batches:
-        for part, at, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            start = (BUCKETS + _PAIRS) * part // _RANGES
-            _, sums = total.setdefault(part, (start, np.zeros((2, width), np.int64)))
-            at = np.frombuffer(at, np.int32) - start
-            sums[:, at] += np.frombuffer(counts, np.uint32).reshape(2, len(at))
-    for part, (start, sums) in total.items():
-        at = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([(at + start).astype(np.int32).tobytes()]),
-                                          pa.array([sums[:, at].astype(np.float32).tobytes()])], ["part", "at", "counts"])
-
-
-def train_models(docs: DataFrame) -> np.ndarray:
-    """Counters of the background (row 0) and target (row 1) model, from ``_id, _text, _target``."""
-    summed = docs.mapInArrow(_count, _COUNTS).repartition(_RANGES, "part").mapInArrow(_add, _COUNTS)
-    model = np.zeros((2, BUCKETS + _PAIRS), np.float32)
-    for row in summed.toLocalIterator():  # BUCKETS counters in all
-        at = np.frombuffer(row.at, np.int32)
-        model[:, at] = np.frombuffer(row.counts, np.float32).reshape(2, len(at))
-    return model
-
-
-def _pair_chances(pairs: np.ndarray) -> np.ndarray:
-    """Chance of each byte after each other byte, smoothed by the chance of the byte alone."""
-    table = pairs.reshape(256, 256).astype(np.float64)
-    alone = (table.sum(0) + 1) / (table.sum() + 256)
-    return ((table + SMOOTHING * alone) / (table.sum(1, keepdims=True) + SMOOTHING)).astype(np.float32).ravel()
-
-
-def score_documents(docs: DataFrame, is_target: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: id, n_tokens, the loss per token under both models, and score.
-
-    ``is_target`` names a boolean column; null means false.
+        for _, number, background, target, owners, counted, facts in zip(*(c.to_pylist() for c in batch.columns)):
+            if number != current:
+                if current is not None:
+                    yield done()
+                current, ids = number, pa.ipc.open_stream(facts).read_next_batch().column(0)
+                n, sums = np.zeros(len(ids), np.int64), np.zeros((2, len(ids)))
+                continue
+            at = np.frombuffer(owners, np.uint32)
+            n[at] += np.frombuffer(counted, np.uint32)
+            sums[0, at] += np.frombuffer(background, np.float32)
+            sums[1, at] += np.frombuffer(target, np.float32)
+    if current is not None:
+        yield done()
+
+
+def score_documents(docs: DataFrame, targets: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: id, n_tokens, the loss per word under both models, and score.
+
+    ``targets`` has the ids of the target texts in its column ``id_column``.
     """
-    rows = docs.select(F.col(id_column).alias("_id"), text_of(text_column).alias("_text"),
-                       F.coalesce(F.col(is_target), F.lit(False)).alias("_target"))
-    shared = docs.sparkSession.sparkContext.broadcast(train_models(rows))
-    kind = rows.schema["_id"].dataType.simpleString()
+    rows = docs.select(F.col(id_column).alias("_id"), text_of(text_column).alias("_text"))
+    good = targets.select(F.col(id_column).alias("_good")).distinct()
+    # target ids grow with the corpus, so they are merged with the documents and never broadcast
+    size = F.octet_length("_text")
+    whole, part = (rows.select("_id", size.alias("size")).join(good.hint("merge"), F.col("_id") == F.col("_good"), "left")
+                   .agg(F.sum("size"), F.sum(F.when(F.col("_good").isNotNull(), F.col("size")))).first())
+    flagged = rows.join(good.hint("merge"), F.col("_id") == F.col("_good"), "left").select(
+        "_id", "_text", F.col("_good").isNotNull().alias("_target"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = [id_column, "n_tokens", "background_loss", "target_loss", "score"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
-        lower = [_pair_chances(c[BUCKETS:]) for c in counts]
-        for batch, data, starts in slices(batches):
-            gram, context, pair = _grams(data, starts)
-            n, losses = np.diff(starts), []
-            for model, chances in zip(counts, lower):
-                chance = (model[gram] + np.float32(SMOOTHING) * chances[pair]) / (model[context] + np.float32(SMOOTHING))
-                total = np.append(0, np.cumsum(-np.log(np.minimum(chance, 1)), dtype=np.float64))
-                losses.append((total[starts[1:]] - total[starts[:-1]]) / np.maximum(n, 1))
-            empty = n == 0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()),
-                 *(pa.array(x, mask=empty) for x in (*losses, losses[0] - losses[1]))], names)
-
-    return rows.select("_id", "_text").mapInArrow(
-        score, f"`{id_column}` {kind}, n_tokens long, background_loss double, target_loss double, score double")
+    kind = rows.schema["_id"].dataType.simpleString()
+    return (flagged.mapInArrow(_sender(parts), _SENT)
+            .repartitionById(parts, "part").mapInArrow(_counter((part or 0) / (whole or 1)), _SENT)
+            .repartition("slice").sortWithinPartitions("slice", F.col("targets").isNull(), "part")
+            .mapInArrow(lambda batches: _scores(batches, names),
+                        f"`{id_column}` {kind}, n_tokens long, background_loss double, target_loss double, score double"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents; the target are those labelled as good."""
-    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").filter("quality = 1")
-    good = labels.select(F.col("doc_id").alias("_good")).distinct()
-    docs = documents(spark, data_dir)
-    return score_documents(docs.join(good, docs.doc_id == good["_good"], "left")
-                           .withColumn("_is_good", F.col("_good").isNotNull()), "_is_good")
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    return score_documents(documents(spark, data_dir), labels.filter("quality = 1"))

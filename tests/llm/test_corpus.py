@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -188,12 +189,35 @@ def test_scores_separate_held_out_texts(spark):
         return " ".join(draw.choice(phrases[good]) for _ in range(30))
 
     data = [(i, kind(i % 2 == 0), i % 2 == 0 and i < 60) for i in range(120)] + [(120, None, None), (121, "", False)]
-    got = result(lm_score.score_documents(spark.createDataFrame(data, "doc_id long, text string, good boolean"), "good"))
+    df = spark.createDataFrame(data, "doc_id long, text string, good boolean")
+    got = result(lm_score.score_documents(df, df.filter("good")))
     held_out = range(60, 120)
     assert min(got[i].score for i in held_out if i % 2 == 0) > max(got[i].score for i in held_out if i % 2)
     assert got[120].score is None and got[121].n_tokens == 0
 
 
+def test_losses_equal_a_plain_model(spark, docs):
+    rows = [(r.doc_id, r.text or "", r.doc_id % 3 == 0) for r in docs.collect()]
+    scale = sum(len(t.encode()) for _, t, good in rows if good) / sum(len(t.encode()) for _, t, _ in rows)
+    pairs, contexts = [collections.Counter(), collections.Counter()], [collections.Counter(), collections.Counter()]
+    for _, text, good in rows:
+        found = words(text)
+        for model in (0, 1) if good else (0,):
+            pairs[model].update(zip([None, *found], found))
+            contexts[model].update([None, *found][:len(found)])
+    got = result(lm_score.score_documents(docs, docs.filter("doc_id % 3 = 0")))
+    assert len(got) == len(rows)
+    for i, text, _ in rows:
+        found = words(text)
+        assert got[i].n_tokens == len(found)
+        if not found:
+            assert got[i].score is None
+            continue
+        loss = [-sum(math.log((pairs[m][p] * f + lm_score.ALPHA) / (contexts[m][p[0]] * f + lm_score.ALPHA * lm_score.VOCABULARY))
+                     for p in zip([None, *found], found)) / len(found) for m, f in ((0, scale), (1, 1))]
+        assert [got[i].background_loss, got[i].target_loss] == pytest.approx(loss, rel=1e-5)
+
+
 def test_mix_meets_targets(spark, docs):
     data = [(i, prose(i, i % 30), f"s{i % 7}" if i % 3 else "hot", None, None) for i in range(2000)] + [(2000, None, None, None, None)]
     df = spark.createDataFrame(data, SCHEMA)
@@ -218,5 +242,5 @@ def test_empty_tables(spark):
                near_dedup.near_duplicate_groups(empty), licenses.find_licenses(empty, templates),
                line_dedup.drop_repeated_lines(empty), suffix_dedup.remove_repeated_passages(empty),
                quality.judge_documents(empty), bpe.encode_documents(empty, path), mixing.mix_documents(empty),
-               lm_score.score_documents(empty.selectExpr("*", "true AS good"), "good")):
+               lm_score.score_documents(empty, empty)):
         assert df.count() == 0
