@@ -35,28 +35,36 @@ from leaguelens.llm.hashing import mix, slices, words
 ALPHA = 0.1
 #: Number of different words that the smoothing reckons with.
 VOCABULARY = 100_000
-_CONTEXT = np.uint64(1)
+#: Bits of a hash that aren't sent. Of 10**12 different pairs, one in 70 would share its count.
+_SPARE = np.uint64(18)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SENT = "part int, slice long, hashes binary, sharers binary, owners binary, times binary, targets binary"
-_NAMES = ["part", "slice", "hashes", "sharers", "owners", "times", "targets"]
+_SENT = "part int, slice long, size int, hashes binary, sharers binary, owners binary, times binary, targets binary"
+_NAMES = ["part", "slice", "size", "hashes", "sharers", "owners", "times", "targets"]
 
 
 def _small(values: np.ndarray) -> bytes:
-    """The numbers in as few bytes each as the largest needs."""
-    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+    """Non-negative numbers in as few bytes each as the largest needs: first the lowest byte of
+    all, then the next one. High bytes are mostly zero and vanish when shuffle files are compressed."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _numbers(blob: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(blob, f"u{len(blob) // n}").astype(np.int64)
+    """The ``n`` numbers that ``_small`` packed."""
+    out = np.zeros((n, 8), np.uint8)
+    out[:, :len(blob) // n] = np.frombuffer(blob, np.uint8).reshape(-1, n).T
+    return out.view("<i8").ravel()
 
 
 def _grams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and owner of each word pair and each context; the lowest bit tells contexts."""
+    """Hash (47 bits) and owner of each word pair and each context; the lowest bit tells contexts."""
     found = words(data, starts)
     before = np.append(np.uint64(0), found.hashes)[:len(found.hashes)]
     before[found.first[found.counts > 0]] = 0
-    pairs = mix(before * _FACTOR + found.hashes) & ~_CONTEXT
-    return np.concatenate([pairs, mix(before + _FACTOR) | _CONTEXT]), np.tile(found.owner, 2)
+    pairs, contexts = mix(before * _FACTOR + found.hashes), mix(before + _FACTOR)
+    hashes = (np.concatenate([pairs, contexts]) >> _SPARE).astype(np.int64) * 2
+    hashes[len(pairs):] += 1
+    return hashes, np.tile(found.owner, 2)
 
 
 def _sender(parts: int):
@@ -71,19 +79,20 @@ def _sender(parts: int):
             times, owners = np.diff(np.append(entry, len(hashes))), owners[entry]
             first = np.flatnonzero(new_hash[entry])
             hashes, sharers = hashes[entry][first], np.diff(np.append(first, len(entry)))
-            part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            part = ((hashes >> 15) * parts) >> 32
             cut = np.searchsorted(part, np.arange(parts + 1))
             at = np.append(first, len(entry))[cut]
             targets = np.packbits(batch.column(2).to_numpy(zero_copy_only=False).astype(bool)).tobytes()
-            rows = [(p, number, hashes[a:b].tobytes(), _small(sharers[a:b]), _small(owners[c:d]), _small(times[c:d]), targets)
+            rows = [(p, number, b - a, _small(np.diff(hashes[a:b], prepend=0)), _small(sharers[a:b]),
+                     _small(owners[c:d]), _small(times[c:d]), targets)
                     for p, (a, b, c, d) in enumerate(zip(cut[:-1], cut[1:], at[:-1], at[1:])) if b > a]
             # the documents of the slice go along to where their losses are summed
             facts = pa.RecordBatch.from_arrays([batch.column(0)], ["id"])
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, facts.schema) as writer:
                 writer.write_batch(facts)
-            rows.append((number % parts, number, None, None, None, None, sink.getvalue().to_pybytes()))
-            types = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
+            rows.append((number % parts, number, None, None, None, None, None, sink.getvalue().to_pybytes()))
+            types = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 5]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], _NAMES)
             number += 1
 
@@ -99,23 +108,22 @@ def _counter(scale: float):
             facts = batch.filter(batch.column(2).is_null())
             if facts.num_rows:
                 yield facts
-            for part, number, hashes, sharers, owners, times, targets in zip(*(c.to_pylist() for c in batch.columns)):
-                if hashes is None:
+            for part, number, size, hashes, sharers, owners, times, targets in zip(*(c.to_pylist() for c in batch.columns)):
+                if size is None:
                     continue
-                hashes = np.frombuffer(hashes, np.uint64)
-                entries = _numbers(sharers, len(hashes))
+                hashes, entries = np.cumsum(_numbers(hashes, size)), _numbers(sharers, size)
                 n = int(entries.sum())
                 start, each = np.cumsum(entries) - entries, _numbers(times, n)
                 good = np.unpackbits(np.frombuffer(targets, np.uint8))[_numbers(owners, n)]
                 counts.append((hashes, np.add.reduceat(each, start), np.add.reduceat(each * good, start)))
-                held.append((part, number, sharers, owners, times, len(hashes), n))
+                held.append((part, number, sharers, owners, times, size, n))
         if not held:
             return
         hashes, place = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
         logs = []
         for model, factor in ((1, scale), (2, 1.0)):
             total = np.bincount(place, np.concatenate([c[model] for c in counts])) * factor
-            context = (hashes & _CONTEXT).astype(bool)
+            context = hashes % 2 == 1
             logs.append(np.where(context, -np.log(total + ALPHA * VOCABULARY), np.log(total + ALPHA)))
         at = 0
         for part, number, sharers, owners, times, size, n in held:
@@ -123,9 +131,9 @@ def _counter(scale: float):
             entries, owner, each = _numbers(sharers, size), _numbers(owners, n), _numbers(times, n)
             there = np.flatnonzero(np.bincount(owner))
             sums = [np.bincount(owner, np.repeat(log[mine], entries) * each)[there].astype(np.float32).tobytes() for log in logs]
-            counted = np.bincount(owner, np.repeat((hashes[mine] & _CONTEXT).astype(np.int64), entries) * each)[there]
+            counted = np.bincount(owner, np.repeat(hashes[mine] % 2, entries) * each)[there]
             yield pa.RecordBatch.from_arrays([
-                pa.array([part], pa.int32()), pa.array([number], pa.int64()), *(pa.array([x], pa.binary()) for x in (
+                pa.array([part], pa.int32()), pa.array([number], pa.int64()), pa.array([size], pa.int32()), *(pa.array([x], pa.binary()) for x in (
                     *sums, there.astype(np.uint32).tobytes(), counted.astype(np.uint32).tobytes(), None))], _NAMES)
 
     return count
@@ -140,7 +148,7 @@ def _scores(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.
 
     current = None
     for batch in batches:
-        for _, number, background, target, owners, counted, facts in zip(*(c.to_pylist() for c in batch.columns)):
+        for _, number, _, background, target, owners, counted, facts in zip(*(c.to_pylist() for c in batch.columns)):
             if number != current:
                 if current is not None:
                     yield done()
