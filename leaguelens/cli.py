@@ -18,7 +18,8 @@ from leaguelens.plans import analytics, feeds, form, jobs, matches, responses, s
 
 def registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every batch query by name; each takes ``(spark, data_dir)``."""
-    modules = [matches, star, feeds, standings, form, responses, analytics]
+    # queries that write their tables come last and take the place of the plain ones
+    modules = [matches, star, feeds, standings, form, responses, analytics, jobs]
     out = {}
     for module in modules:
         for name in dir(module):
@@ -26,7 +27,6 @@ def registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             if callable(fn) and not name.startswith("_") and fn.__doc__ and \
                     getattr(fn, "__module__", "") == module.__name__ and _takes_data_dir(fn):
                 out[name] = fn
-    out["daily_refresh"] = jobs.daily_refresh
     return dict(sorted(out.items()))
 
 

@@ -35,13 +35,11 @@ def distinct_elements(snapshots: DataFrame) -> DataFrame:
     aggregate then stands between the JSON parsing and any filter on the outcome, so each
     record is parsed once instead of once per reference to a parsed field.
     """
-    rest = [c for c in snapshots.columns if c not in ("source_file", "pos", "landed_at", "record")]
-    tie = ["snapshot_date"] if "snapshot_date" in rest else []
-    best = F.max_by(
-        F.struct("landed_at", "record", *rest), F.struct("landed_at", "record", *tie)
-    ).alias("m")
+    order = [c for c in ("landed_at", "record", "snapshot_date") if c in snapshots.columns]
+    rest = [c for c in snapshots.columns if c not in ("source_file", "pos", *order)]
+    best = F.max(F.struct(*order, *rest)).alias("m")
     return snapshots.groupBy("source_file", "pos").agg(best).select(
-        "source_file", "pos", "m.*"
+        "source_file", "pos", *[f"m.{c}" for c in snapshots.columns if c not in ("source_file", "pos")]
     )
 
 

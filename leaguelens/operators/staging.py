@@ -123,69 +123,68 @@ SCORERS_OUTPUT = [
 
 # ---------------------------------------------------------------- load report
 
-def stage_report(
-    fixture_snaps: DataFrame,
-    standing_snaps: DataFrame,
-    scorer_snaps: DataFrame,
-    staged: DataFrame,
-) -> DataFrame:
-    """Per feed and snapshot file: ``accepted``, ``rejected`` and ``loaded`` counts.
+REPORT_COLUMNS = ["feed", "source_file", "snapshot_date", "accepted", "rejected", "loaded"]
 
-    Fixtures load the new match ids whose earliest accepted version lies in the file; the two
-    upserts load every accepted record. Standings count the entries of each file's first
-    element, plus one rejection for a rejected file. Every file appears, with zero counts where
-    nothing applies. Each feed is parsed once; its per-file counts are one aggregate over the
-    classified elements.
-    """
-    fx = fixture_versions(fixture_snaps)
-    fx_counts = fx.groupBy("source_file").agg(
+
+def _file_report(feed: str, counts: DataFrame) -> DataFrame:
+    return counts.select(
+        F.lit(feed).alias("feed"), "source_file", "snapshot_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in REPORT_COLUMNS[3:]],
+    )
+
+
+def _element_counts(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("source_file").agg(
         F.max("snapshot_date").alias("snapshot_date"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
+
+
+def fixture_report(versions: DataFrame, staged: DataFrame) -> DataFrame:
+    """Counts per fixture file; ``loaded`` are the new match ids whose earliest accepted version
+    lies in the file."""
     new_ids = merge.earliest_versions(
-        feeds.flatten_fixtures(fx), "match_id", FIXTURE_ORDER, ["match_id"]
+        feeds.flatten_fixtures(versions), "match_id", FIXTURE_ORDER, ["match_id"]
     ).join(staged.select("match_id"), "match_id", "left_anti")
-    fx_loaded = new_ids.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded"))
-    fixtures = fx_counts.join(fx_loaded, "source_file", "left").withColumn(
-        "feed", F.lit("fixtures")
-    )
+    loaded = new_ids.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded"))
+    return _file_report("fixtures", _element_counts(versions).join(loaded, "source_file", "left"))
 
-    files = standing_files(standing_snaps)
-    entries = standing_entries(files)
-    st_counts = entries.groupBy("source_file").agg(
+
+def standing_report(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """Counts per standings file over the entries of its first element, plus one rejection for a
+    rejected file; every accepted entry loads."""
+    counts = entries.groupBy("source_file").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("entry_rejected"),
     )
-    standings = (
-        files.select(
-            "source_file", "snapshot_date",
-            F.col("file_reason").isNotNull().cast("long").alias("file_rejected"),
-        )
-        .join(st_counts, "source_file", "left")
-        .select(
-            F.lit("standings").alias("feed"), "source_file", "snapshot_date", "accepted",
-            (F.coalesce(F.col("entry_rejected"), F.lit(0)) + F.col("file_rejected"))
-            .alias("rejected"),
-            F.col("accepted").alias("loaded"),
-        )
-    )
+    refused = F.col("file_reason").isNotNull().cast("long")
+    return _file_report("standings", files.join(counts, "source_file", "left").select(
+        "source_file", "snapshot_date", "accepted", F.col("accepted").alias("loaded"),
+        (F.coalesce(F.col("entry_rejected"), F.lit(0)) + refused).alias("rejected"),
+    ))
 
-    sc = scorer_versions(scorer_snaps)
-    scorers = sc.groupBy("source_file").agg(
-        F.max("snapshot_date").alias("snapshot_date"),
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    ).select(
-        F.lit("topscorers").alias("feed"), "source_file", "snapshot_date", "accepted",
-        "rejected", F.col("accepted").alias("loaded"),
-    )
-    cols = ["feed", "source_file", "snapshot_date", "accepted", "rejected", "loaded"]
-    out = fixtures.select(*cols).unionByName(standings.select(*cols)).unionByName(
-        scorers.select(*cols)
+
+def scorer_report(versions: DataFrame) -> DataFrame:
+    """Counts per top-scorer file; every accepted record loads."""
+    return _file_report(
+        "topscorers", _element_counts(versions).withColumn("loaded", F.col("accepted"))
     )
-    return out.select(
-        "feed", "source_file", "snapshot_date",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ["accepted", "rejected", "loaded"]],
+
+
+def stage_report(
+    fixture_snaps: DataFrame,
+    standing_snaps: DataFrame,
+    scorer_snaps: DataFrame,
+    staged: DataFrame,
+) -> DataFrame:
+    """Per feed and snapshot file: ``accepted``, ``rejected`` and ``loaded`` counts.
+
+    Every file appears, with zero counts where nothing applies.
+    """
+    files = standing_files(standing_snaps)
+    return (
+        fixture_report(fixture_versions(fixture_snaps), staged)
+        .unionByName(standing_report(files, standing_entries(files)))
+        .unionByName(scorer_report(scorer_versions(scorer_snaps)))
     )

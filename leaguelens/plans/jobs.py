@@ -3,8 +3,9 @@
 A warehouse folder holds::
 
     staging/matches/v=N, staging/standings/v=N, staging/scorers/v=N   versioned staging
+    checked/<feed>/run=<id>                                            parsed, checked records
     quarantine/<feed>/run=<id>                                         rejected records
-    reports/run=<id>                                                   per-file load report
+    reports/<feed>/run=<id>                                            per-file load report
     star/dim_teams, star/dim_leagues, star/dim_dates                  overwritten dimensions
     star/fact_matches                                                  append-only facts
     snapshots/feed=<feed>/snapshot_date=<day>                          landed JSON Lines
@@ -44,7 +45,9 @@ def _paths(warehouse: str) -> dict[str, str]:
         "matches": f"{w}/staging/matches",
         "standings": f"{w}/staging/standings",
         "scorers": f"{w}/staging/scorers",
+        "checked": f"{w}/checked",
         "quarantine": f"{w}/quarantine",
+        "reports": f"{w}/reports",
         "dim_teams": f"{w}/star/dim_teams",
         "dim_leagues": f"{w}/star/dim_leagues",
         "dim_dates": f"{w}/star/dim_dates",
@@ -81,6 +84,79 @@ def seed_matches(spark: SparkSession, warehouse: str, matches: DataFrame) -> Non
         T.write_version(matches.select(*schemas.MATCH_COLUMNS), path, 1)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table of this run and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _rejected_text_only(versions: DataFrame) -> DataFrame:
+    """Keep the JSON text of rejected records, for the quarantine; accepted ones are parsed."""
+    return versions.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+
+
+def stage_fixtures_job(
+    spark: SparkSession, snapshots: DataFrame, warehouse: str, run_id: str | None = None,
+    follow_corrections: bool = False,
+) -> DataFrame:
+    """Stage fixture snapshots and return the per-file report.
+
+    Each record is parsed once: the checked elements are written to ``checked/`` and the report,
+    the quarantine and the next staging version are read from there. Stored matches never
+    change, unless ``follow_corrections`` lets the latest version replace them.
+    """
+    p, run = _paths(warehouse), f"run={run_id or uuid.uuid4().hex}"
+    matches = current_matches(spark, warehouse)
+    checked = _written(
+        _rejected_text_only(staging.fixture_versions(snapshots)), f"{p['checked']}/fixtures/{run}"
+    )
+    report = _written(staging.fixture_report(checked, matches), f"{p['reports']}/fixtures/{run}")
+    _written(feeds.fixture_rejects(checked), f"{p['quarantine']}/fixtures/{run}")
+    merge = staging.upsert_fixtures_latest if follow_corrections else staging.stage_fixtures
+    T.write_next_version(merge(matches, checked), p["matches"])
+    return report
+
+
+def stage_standings_job(
+    spark: SparkSession, snapshots: DataFrame, warehouse: str,
+    loaded_at: str | dt.datetime | None = None, run_id: str | None = None,
+) -> DataFrame:
+    """Stage standings snapshots and return the per-file report. Staging keeps its version
+    columns, so a late older file never replaces newer values."""
+    p, run = _paths(warehouse), f"run={run_id or uuid.uuid4().hex}"
+    parsed = staging.standing_files(snapshots)
+    entries = _written(staging.standing_entries(parsed), f"{p['checked']}/standing_entries/{run}")
+    files = _written(
+        parsed.select("source_file", "snapshot_date", "file_reason"),
+        f"{p['checked']}/standing_files/{run}",
+    )
+    report = _written(staging.standing_report(files, entries), f"{p['reports']}/standings/{run}")
+    _written(feeds.standing_rejects(files, entries), f"{p['quarantine']}/standings/{run}")
+    existing = _current_or_none(spark, p["standings"])
+    T.write_next_version(
+        staging.standings_staging(entries, existing=existing, loaded_at=loaded_at), p["standings"]
+    )
+    return report
+
+
+def stage_scorers_job(
+    spark: SparkSession, snapshots: DataFrame, warehouse: str,
+    loaded_at: str | dt.datetime | None = None, run_id: str | None = None,
+) -> DataFrame:
+    """Stage top-scorer snapshots and return the per-file report."""
+    p, run = _paths(warehouse), f"run={run_id or uuid.uuid4().hex}"
+    checked = _written(
+        _rejected_text_only(staging.scorer_versions(snapshots)), f"{p['checked']}/topscorers/{run}"
+    )
+    report = _written(staging.scorer_report(checked), f"{p['reports']}/topscorers/{run}")
+    _written(feeds.scorer_rejects(checked), f"{p['quarantine']}/topscorers/{run}")
+    existing = _current_or_none(spark, p["scorers"])
+    T.write_next_version(
+        staging.scorer_staging(checked, existing=existing, loaded_at=loaded_at), p["scorers"]
+    )
+    return report
+
+
 def stage_snapshots_job(
     spark: SparkSession,
     fixture_snaps: DataFrame,
@@ -92,43 +168,15 @@ def stage_snapshots_job(
 ) -> DataFrame:
     """Stage the three feeds' snapshots into the warehouse and return the per-file report.
 
-    Rejected records go to the quarantine folders of this run. Standings and scorer staging
-    keep their version columns, so a later run with late older files cannot overwrite newer
-    values; a rerun over the same snapshots changes only ``fetched_at``.
+    Rejected records go to the quarantine folders of this run. A rerun over the same snapshots
+    changes only ``fetched_at``.
     """
-    p = _paths(warehouse)
     run_id = run_id or uuid.uuid4().hex
-    matches = current_matches(spark, warehouse)
-    report_path = f"{warehouse.rstrip('/')}/reports/run={run_id}"
-    staging.stage_report(fixture_snaps, standing_snaps, scorer_snaps, matches).write.mode(
-        "overwrite"
-    ).parquet(report_path)
-
-    fx = staging.fixture_versions(fixture_snaps)
-    feeds.fixture_rejects(fx).write.mode("overwrite").parquet(
-        f"{p['quarantine']}/fixtures/run={run_id}"
+    return (
+        stage_fixtures_job(spark, fixture_snaps, warehouse, run_id)
+        .unionByName(stage_standings_job(spark, standing_snaps, warehouse, loaded_at, run_id))
+        .unionByName(stage_scorers_job(spark, scorer_snaps, warehouse, loaded_at, run_id))
     )
-    T.write_next_version(staging.stage_fixtures(matches, fx), p["matches"])
-
-    files = staging.standing_files(standing_snaps)
-    entries = staging.standing_entries(files)
-    feeds.standing_rejects(files, entries).write.mode("overwrite").parquet(
-        f"{p['quarantine']}/standings/run={run_id}"
-    )
-    st = staging.standings_staging(
-        entries, existing=_current_or_none(spark, p["standings"]), loaded_at=loaded_at
-    )
-    T.write_next_version(st, p["standings"])
-
-    sc = staging.scorer_versions(scorer_snaps)
-    feeds.scorer_rejects(sc).write.mode("overwrite").parquet(
-        f"{p['quarantine']}/topscorers/run={run_id}"
-    )
-    scorers = staging.scorer_staging(
-        sc, existing=_current_or_none(spark, p["scorers"]), loaded_at=loaded_at
-    )
-    T.write_next_version(scorers, p["scorers"])
-    return spark.read.parquet(report_path)
 
 
 def build_star_schema_job(spark: SparkSession, warehouse: str, run_id: str | None = None) -> dict:
@@ -213,12 +261,93 @@ def warehouse_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     })
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily refresh over the stored responses of a data folder, starting from its
-    match staging and fact table, in a new warehouse under the cluster's checkpoint folder;
-    return the warehouse summary after the run."""
-    warehouse = f"{T.checkpoint_root(spark)}/daily_refresh/{uuid.uuid4().hex}"
+def _new_warehouse(spark: SparkSession, data_dir: str, facts: bool = False) -> str:
+    """A warehouse under the cluster's checkpoint folder that starts from the match staging (and
+    with ``facts`` the fact table) of a data folder."""
+    warehouse = f"{T.checkpoint_root(spark)}/warehouses/{uuid.uuid4().hex}"
     seed_matches(spark, warehouse, T.read_table(spark, data_dir, "staged_matches"))
-    seed_facts(spark, warehouse, T.read_table(spark, data_dir, "match_facts", missing_ok=True))
+    if facts:
+        seed_facts(spark, warehouse, T.read_table(spark, data_dir, "match_facts", missing_ok=True))
+    return warehouse
+
+
+def stage_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the fixture snapshots in a new warehouse; returns the match staging it wrote."""
+    warehouse = _new_warehouse(spark, data_dir)
+    stage_fixtures_job(spark, T.read_table(spark, data_dir, "fixture_snapshots"), warehouse)
+    return current_matches(spark, warehouse)
+
+
+def upsert_fixtures_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the fixture snapshots in a new warehouse, following score corrections; returns the
+    match staging it wrote."""
+    warehouse = _new_warehouse(spark, data_dir)
+    snapshots = T.read_table(spark, data_dir, "fixture_snapshots")
+    stage_fixtures_job(spark, snapshots, warehouse, follow_corrections=True)
+    return current_matches(spark, warehouse)
+
+
+def stage_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the standings snapshots in a new warehouse; returns the standings it wrote."""
+    warehouse = _new_warehouse(spark, data_dir)
+    stage_standings_job(spark, T.read_table(spark, data_dir, "standing_snapshots"), warehouse)
+    return _current_or_none(spark, _paths(warehouse)["standings"]).select(*staging.STANDINGS_OUTPUT)
+
+
+def stage_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the top-scorer snapshots in a new warehouse; returns the scorers it wrote."""
+    warehouse = _new_warehouse(spark, data_dir)
+    stage_scorers_job(spark, T.read_table(spark, data_dir, "scorer_snapshots"), warehouse)
+    return _current_or_none(spark, _paths(warehouse)["scorers"]).select(*staging.SCORERS_OUTPUT)
+
+
+def stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all three feeds in a new warehouse; returns the per-file load report."""
+    names = ("fixture_snapshots", "standing_snapshots", "scorer_snapshots")
+    snapshots = [T.read_table(spark, data_dir, name) for name in names]
+    return stage_snapshots_job(spark, *snapshots, _new_warehouse(spark, data_dir))
+
+
+def _dimension(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    path = _paths(f"{T.checkpoint_root(spark)}/warehouses/{uuid.uuid4().hex}")[name]
+    dimension = build(quality_gates(T.read_table(spark, data_dir, "staged_matches")))
+    T.overwrite_table(dimension, path)
+    return spark.read.schema(dimension.schema).parquet(path)
+
+
+def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the team dimension of all clean matches; returns the table."""
+    return _dimension(spark, data_dir, "dim_teams", star.dim_teams)
+
+
+def dim_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the league dimension of all clean matches; returns the table."""
+    return _dimension(spark, data_dir, "dim_leagues", star.dim_leagues)
+
+
+def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the date dimension of all clean matches; returns the table."""
+    return _dimension(spark, data_dir, "dim_dates", star.dim_dates)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write dimensions and append unseen facts in a new warehouse; returns the fact table."""
+    warehouse = _new_warehouse(spark, data_dir, facts=True)
+    build_star_schema_job(spark, warehouse)
+    return T.read_parquet(spark, _paths(warehouse)["facts"], schemas.FACTS)
+
+
+def land_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the stored responses as JSON Lines folders; returns the records in them."""
+    root = f"{T.checkpoint_root(spark)}/warehouses/{uuid.uuid4().hex}/snapshots"
+    R.write_snapshots(T.read_table(spark, data_dir, "feed_responses"), root)
+    landed = spark.read.schema("feed string, snapshot_date date, pos long, record string").json(root)
+    return landed.select("feed", "snapshot_date", "pos", "record")
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily refresh over the stored responses of a data folder in a new warehouse;
+    returns the warehouse summary after the run."""
+    warehouse = _new_warehouse(spark, data_dir, facts=True)
     daily_refresh_job(spark, T.read_table(spark, data_dir, "feed_responses"), warehouse)
     return warehouse_counts(spark, warehouse)

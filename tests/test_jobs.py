@@ -3,9 +3,12 @@ refresh lands, stages and builds in one run."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from leaguelens.plans import feeds as feed_plans
 from leaguelens.plans import jobs
+from leaguelens.plans import responses as response_plans
 from leaguelens.plans import star as star_plans
 from leaguelens.sources import responses as R
 from leaguelens.sources.tables import read_table
@@ -66,3 +69,29 @@ def test_daily_refresh_runs(spark):
     summary = jobs.daily_refresh(spark, data_dir("sf0.01")).first()
     assert summary.gold_layer_built
     assert summary.raw_matches >= read_table(spark, data_dir("sf0.01"), "staged_matches").count()
+
+
+@pytest.mark.parametrize("module, name", [
+    (feed_plans, "stage_fixtures"), (feed_plans, "upsert_fixtures_latest"),
+    (feed_plans, "stage_standings"), (feed_plans, "stage_scorers"), (feed_plans, "stage_snapshots"),
+    (star_plans, "dim_teams"), (star_plans, "dim_leagues"), (star_plans, "dim_dates"),
+    (star_plans, "build_star_schema"), (response_plans, "land_feed_responses"),
+])
+def test_written_table_holds_the_planned_rows(spark, module, name):
+    d = data_dir("odd")
+    written, planned = getattr(jobs, name)(spark, d), getattr(module, name)(spark, d)
+    assert written.dtypes == planned.dtypes
+    assert sorted(map(str, written.collect())) == sorted(map(str, planned.collect()))
+
+
+def test_staging_quarantines_and_follows_corrections_once(spark, scratch):
+    d = data_dir("odd")
+    wh = os.path.join(scratch, "wh")
+    jobs.seed_matches(spark, wh, read_table(spark, d, "staged_matches"))
+    snapshots = read_table(spark, d, "fixture_snapshots")
+    jobs.stage_fixtures_job(spark, snapshots, wh, "a", follow_corrections=True)
+    first = jobs.current_matches(spark, wh).collect()
+    jobs.stage_fixtures_job(spark, snapshots, wh, "b", follow_corrections=True)
+    assert sorted(map(str, first)) == sorted(map(str, jobs.current_matches(spark, wh).collect()))
+    rejects = spark.read.parquet(os.path.join(wh, "quarantine/fixtures/run=a"))
+    assert sorted(map(str, rejects.collect())) == sorted(map(str, feed_plans.fixture_rejects(spark, d).collect()))
