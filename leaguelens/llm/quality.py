@@ -1,7 +1,7 @@
 """Quality rules: compression bands over whole texts and fixed chunks.
 
-Natural prose compresses by a ratio that depends mostly on its length. Repeated text lies above
-that band; random strings, keys and encoded data lie below it. Each text is compressed whole
+Natural text compresses by a ratio that depends mostly on its length. Text made from a pattern lies
+above that band; random strings, keys and encoded data lie below it. Each text is compressed whole
 with zstandard and judged by the limits for its length. Each full chunk of ``CHUNK_BYTES`` is
 compressed too, which finds bad stretches that a long text would hide. A text is rejected when
 its own ratio, or those of over ``MAX_BAD_CHUNKS`` of its chunks, leave their band.
@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from leaguelens.llm.common import documents, text_of
 from leaguelens.llm.hashing import slices, words
 
-#: UTF-8 bytes, and the lowest and highest ratio of prose of that length at level 3. Limits
-#: between two lengths follow the logarithm of the length.
+#: UTF-8 bytes, and the lowest and highest ratio of natural text of that length at level 3: articles,
+#: manuals and release notes in over 30 languages, with a margin. Scripts of three bytes a letter
+#: reach the highest ratios. Limits between two lengths follow the logarithm of the length.
 BANDS = [
-    (128, 0.90, 1.80), (256, 1.00, 1.95), (512, 1.15, 2.10), (1024, 1.30, 2.20), (2048, 1.45, 2.32),
-    (4096, 1.60, 2.42), (8192, 1.65, 2.52), (16384, 1.70, 2.62), (65536, 1.75, 2.80), (1 << 20, 1.80, 3.40),
+    (128, 0.90, 2.00), (256, 1.00, 2.70), (512, 1.05, 3.50), (1024, 1.27, 4.00), (2048, 1.36, 4.40),
+    (4096, 1.60, 4.80), (8192, 1.65, 5.20), (16384, 1.70, 5.60), (65536, 1.75, 6.20), (1 << 20, 1.80, 7.00),
 ]
 CHUNK_BYTES = 4096
 MAX_BAD_CHUNKS = 0.25

@@ -169,6 +169,25 @@ def test_quality_rules(spark, docs, rows):
     assert not any(r.kept for r in quality.judge_documents(spark.createDataFrame(junk, SCHEMA)).collect())
 
 
+def test_quality_rules_keep_articles_and_manuals(spark):
+    from pydoc_data.topics import topics
+
+    # short articles written for this test
+    articles = [
+        "नदी के किनारे बसा यह छोटा शहर अपने पुराने बाज़ार के लिए जाना जाता है। सुबह होते ही किसान अपनी सब्ज़ियाँ लेकर आते हैं और दोपहर तक "
+        "सारी दुकानें खुल जाती हैं। बरसात के मौसम में पुल पर पानी चढ़ जाता है, इसलिए लोग नाव से आते जाते हैं। पिछले साल यहाँ एक नया पुस्तकालय "
+        "बना, जिसमें बच्चों के लिए अलग कमरा है। शाम को बुज़ुर्ग लोग पेड़ के नीचे बैठकर अख़बार पढ़ते हैं और मौसम की बातें करते हैं।",
+        "Старый маяк стоит на скале уже больше ста лет. Зимой дорогу к нему заносит снегом, и смотритель неделями живёт один. "
+        "Он ведёт дневник погоды, чинит лампу и кормит чаек. Летом сюда приезжают школьники, чтобы узнать, как моряки находили "
+        "путь до появления спутников. Каждый гость поднимается по винтовой лестнице и видит весь залив.",
+        "Der Gemüsegarten braucht im Frühjahr am meisten Arbeit. Zuerst wird der Boden gelockert, dann kommt Kompost darauf. "
+        "Bohnen und Kürbisse vertragen keinen Frost und dürfen erst nach Mitte Mai ins Freie. Wer abends gießt, spart Wasser."]
+    texts = [*articles, *topics.values()]
+    judged = quality.judge_documents(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    good = judged.filter("NOT base_failed").collect()
+    assert len(good) > 50 and [r.doc_id for r in good if not r.kept] == []
+
+
 def test_bpe_equals_the_library(docs, rows):
     from tokenizers import Tokenizer
 
