@@ -118,6 +118,36 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in got} == {(1, "Apache-2.0"), (2, "All-Rights-Reserved"), (5, "MPL-2.0")}
 
 
+def found_licenses(spark, notices):
+    templates = spark.createDataFrame(licenses.TEMPLATES, "license string, template string")
+    df = spark.createDataFrame(list(enumerate(notices)), "doc_id int, text string")
+    got = collections.defaultdict(set)
+    for r in licenses.find_licenses(df, templates).collect():
+        got[r.doc_id].add(r.license)
+    return [got[i] for i in range(len(notices))]
+
+
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+ * copies of the Software, and to permit persons to whom the Software is
+ * furnished to do so, subject to the following conditions:
+ *
+ * The above copyright notice and this permission notice shall be included in all
+ * copies or substantial portions of the Software."""
+
+
+def test_license_notices_among_other_words(spark):
+    notices = {"© 2024 Acme Ltd. All rights reserved.": {"All-Rights-Reserved"},
+               "This project is released under the MIT License.": {"MIT"},
+               "/* Copyright 2020 A. Author\n * " + MIT_TEXT + "\n */\nint main() { return 0; }": {"MIT"},
+               prose(1) + " Licensed under the Apache License, Version 2.0. " + prose(2): {"Apache-2.0"},
+               "Licensed under the terms of the Apache License, Version 2.0": {"Apache-2.0"},
+               "She reserved all rights to the licence of the Apache museum.": set()}
+    assert found_licenses(spark, notices) == list(notices.values())
+
+
 def test_repeated_lines(docs, rows):
     holders = collections.defaultdict(set)
 
