@@ -7,6 +7,9 @@ have all of them, and the first ones say where to look: around each place where
 passage with the template's number of words is compared, whatever stands before and after it. Lines
 and paragraphs with these words are compared as a whole too, for notices with words put in between.
 
+Of passages that overlap by more than half, only the one that shares most with its template counts,
+so each passage speaks for one licence.
+
 Null and empty texts match nothing. Rows that repeat an id add up to one result for that id.
 """
 
@@ -23,6 +26,12 @@ MIN_DICE = 0.8
 
 _BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met: ")
+_BSD_CLAUSES = _BSD + (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided ")
+_ENDORSE = ("the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+            "this software without specific prior written permission.")
 
 
 def _gnu(name: str, version: str) -> list[str]:
@@ -43,7 +52,8 @@ def _creative(name: str, code: str, version: str) -> list[str]:
             f"This work is licensed under a Creative Commons {{{name} {version}}} {region} License."]
 
 
-#: SPDX identifiers with the usual wordings of each licence's notice.
+#: SPDX identifiers with the usual wordings of each licence's notice. ``BSD`` stands for a notice that
+#: doesn't say which of the BSD licences it opens.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
     ("Apache-2.0", "Licensed under the {Apache License 2.0}."),
@@ -60,11 +70,28 @@ TEMPLATES = [
             "the following conditions:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "{hereby granted, provided that} the above copyright notice and this permission notice appear in all copies."),
-    ("BSD-3-Clause", _BSD.replace("source and binary forms", "{source and binary forms}")),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "{hereby granted. THE SOFTWARE IS PROVIDED} AS IS"),
+    ("BSD", _BSD.replace("source and binary forms", "{source and binary forms}")),
+    ("BSD-2-Clause", _BSD_CLAUSES + "{with the distribution. THIS SOFTWARE IS PROVIDED} BY THE COPYRIGHT HOLDERS"),
+    ("BSD-3-Clause", _BSD_CLAUSES + "{with the distribution. Neither the name} of " + _ENDORSE),
+    ("BSD-3-Clause", _BSD_CLAUSES + "{with the distribution. 3. Neither the name} of " + _ENDORSE),
+    *(("GPL-2.0", t) for t in _gnu("GNU General Public License", "2")),
     *(("GPL-3.0", t) for t in _gnu("GNU General Public License", "3")),
+    *(("LGPL-2.1", t) for t in _gnu("GNU Lesser General Public License", "2.1")),
+    *(("LGPL-3.0", t) for t in _gnu("GNU Lesser General Public License", "3")),
+    *(("AGPL-3.0", t) for t in _gnu("GNU Affero General Public License", "3")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
-    *((f"CC-{code}-{version}", t) for version in ("4.0",) for name, code in (
-        ("Attribution", "BY"), ("Attribution-ShareAlike", "BY-SA"), ("Attribution-NonCommercial", "BY-NC")) for t in _creative(name, code, version)),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the "
+                "{Eclipse Public License 2.0}"),
+    ("BSL-1.0", "Distributed under the {Boost Software License, Version 1.0}."),
+    ("Unlicense", "This is free and unencumbered software {released into the public domain}."),
+    ("CC0-1.0", "Licensed under {CC0 1.0}."),
+    ("CC0-1.0", "This work is licensed under a Creative Commons {CC0 1.0 Universal} License."),
+    *((f"CC-{code}-{version}", t) for version in ("3.0", "4.0") for name, code in (
+        ("Attribution", "BY"), ("Attribution-ShareAlike", "BY-SA"), ("Attribution-NonCommercial", "BY-NC"),
+        ("Attribution-NoDerivatives", "BY-ND"), ("Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
+        ("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND")) for t in _creative(name, code, version)),
     ("All-Rights-Reserved", "All {rights reserved}."),
 ]
 _LISTED = "array<struct<license string, wanted array<string>, marks array<string>, before int, after int>>"
@@ -124,6 +151,17 @@ def _matches(text: Column, passages: Column, template: Column, min_dice: float)
         p["passage"].alias("passage"), F.instr(text, p["passage"]).alias("start"), F.length(p["passage"]).alias("length")))
 
 
+def _best(matches: Column) -> Column:
+    """Take matches from the best on, and leave out those that overlap a taken one by more than half."""
+    def overlap(one: Column, other: Column) -> Column:
+        both = (F.least(one["start"] + one["length"], other["start"] + other["length"])
+                - F.greatest(one["start"], other["start"]))
+        return 2 * both > F.least(one["length"], other["length"])
+
+    return F.aggregate(F.sort_array(matches, asc=False), F.slice(matches, 1, 0), lambda taken, match: F.when(
+        F.exists(taken, lambda other: overlap(other, match)), taken).otherwise(F.concat(taken, F.array(match))))
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, min_dice: float = MIN_DICE, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """One row per document and licence found: id, license, the best ``dice``, the normalised passage
@@ -138,7 +176,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, min_dice: float = MIN_D
     found = rows.withColumn("_passages", passages).withColumn("_matches", F.flatten(F.transform(
         "_near", lambda t: _matches(F.col("_normal"), F.col("_passages"), t, min_dice))))
     # a plain explode would add a filter that works out all matches a second time
-    best = found.select("_id", F.explode_outer("_matches").alias("m")).filter("m IS NOT NULL").select("_id", "m.license", "m.dice", "m.passage")
+    best = found.select("_id", F.explode_outer(_best(F.col("_matches"))).alias("m")).filter("m IS NOT NULL").select("_id", "m.license", "m.dice", "m.passage")
     return best.groupBy("_id", "license").agg(
         F.max("dice").alias("dice"), F.max_by("passage", F.struct("dice", "passage")).alias("passage"),
         F.count_distinct("passage").alias("n_passages")).withColumnRenamed("_id", id_column)

@@ -148,6 +148,26 @@ def test_license_notices_among_other_words(spark):
     assert found_licenses(spark, notices) == list(notices.values())
 
 
+def test_one_license_for_each_passage(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {}General Public "
+           "License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    creative = "This work is licensed under a Creative Commons {} International License."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:")
+    clauses = ("\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+               "following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+               "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n\n")
+    disclaimer = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    endorse = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+               "products derived from this software without specific prior written permission.\n\n")
+    notices = {creative.format("Attribution-NonCommercial 4.0"): {"CC-BY-NC-4.0"}, creative.format("Attribution 4.0"): {"CC-BY-4.0"},
+               gpl.format("", 2): {"GPL-2.0"}, gpl.format("", 3): {"GPL-3.0"}, gpl.format("Lesser ", 2.1): {"LGPL-2.1"},
+               "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+               bsd: {"BSD"}, bsd + clauses + disclaimer: {"BSD-2-Clause"}, bsd + clauses + endorse + disclaimer: {"BSD-3-Clause"},
+               "Licensed under the MIT License. Licensed under the Apache License, Version 2.0.": {"MIT", "Apache-2.0"}}
+    assert found_licenses(spark, notices) == list(notices.values())
+
+
 def test_repeated_lines(docs, rows):
     holders = collections.defaultdict(set)
 
