@@ -2,8 +2,8 @@
 
 Natural text compresses by a ratio that depends mostly on its length. Text made from a pattern lies
 above that band; random strings, keys and encoded data lie below it. Each text is compressed whole
-with zstandard and judged by the limits for its length. Each full chunk of ``CHUNK_BYTES`` is
-compressed too, which finds bad stretches that a long text would hide. A text is rejected when
+with zstandard and judged by the limits for its length. Each chunk of ``CHUNK_BYTES`` is
+compressed too, which finds bad stretches that a long text would hide; the last chunk ends with the text. A text is rejected when
 its own ratio, or those of over ``MAX_BAD_CHUNKS`` of its chunks, leave their band.
 
 A base rule comes first: texts under 20 words fail, and so do texts with over 30% of their words
@@ -72,11 +72,12 @@ def _repeated_lines(text: str) -> int:
 
 
 def _ratios(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """The ratio of the whole text, and the share of its full chunks outside their band."""
+    """The ratio of the whole text, and the share of its chunks outside their band."""
     whole = len(text) / len(compressor.compress(text))
-    chunks = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    if not chunks:
+    if len(text) < CHUNK_BYTES:
         return whole, 0.0
+    last = len(text) - CHUNK_BYTES
+    chunks = [*range(0, last, CHUNK_BYTES), last]
     each = np.array([CHUNK_BYTES / len(compressor.compress(text[i:i + CHUNK_BYTES])) for i in chunks])
     return whole, 1 - _in_band(each, np.full(len(each), CHUNK_BYTES)).mean()
 

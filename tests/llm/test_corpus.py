@@ -238,6 +238,17 @@ def test_quality_rules_keep_articles_and_manuals(spark):
     assert len(good) > 50 and [r.doc_id for r in good if not r.kept] == []
 
 
+def test_quality_rules_judge_the_end_of_a_text(spark):
+    from pydoc_data.topics import topics
+
+    # random bytes made up for this test, in base64
+    junk = base64.b64encode(random.Random(3).randbytes(2700)).decode()
+    good = topics["import"].encode("ascii", "replace")[:4096].decode()
+    data = [(0, good), (1, good + " " + junk), (2, junk + " " + good)]
+    got = result(quality.judge_documents(spark.createDataFrame(data, "doc_id int, text string")))
+    assert [got[i].kept for i in range(3)] == [True, False, False]
+
+
 def test_bpe_equals_the_library(docs, rows):
     from tokenizers import Tokenizer
 
