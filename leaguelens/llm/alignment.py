@@ -43,6 +43,9 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: How byte-level vocabularies of this kind split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_SPACE = re.compile(r"\s{5000}")
+_SPACED_WORD = re.compile(r" +[^ ]*")
+#: Distinct words that a task remembers before it starts afresh.
+MAX_WORDS = 400_000
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -68,11 +71,11 @@ class ByteTokens:
         self.steady.no_truncation()
         self.steady.no_padding()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of a space and each text. Both libraries give the same ids; the faster one fails
-        on very long white space."""
-        return [self.steady.encode(" " + t, add_special_tokens=False).ids if _LONG_SPACE.search(t)
-                else self.fast.encode_ordinary(" " + t) for t in texts]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of a space and each text, which such tokens always spell exactly. Both libraries give
+        the same ids; the faster one fails on very long white space."""
+        return [np.array(self.steady.encode(" " + t, add_special_tokens=False).ids) if _LONG_SPACE.search(t)
+                else self.fast.encode_to_numpy(" " + t, disallowed_special=()) for t in texts]
 
 
 class PieceTokens:
@@ -84,9 +87,26 @@ class PieceTokens:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.spelled = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+        if any(b" " in piece.lstrip(b" ") for piece in self.spelled):
+            raise ValueError("pieces that reach over a space between words are not supported")
+        self.known: dict[str, bytes | None] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text; none where the model changes the text and so can't spell it.
+
+        No piece goes on after a word, so each distinct word with the spaces before it is encoded
+        once. The model itself adds the first of these spaces.
+        """
+        if len(self.known) > MAX_WORDS:
+            self.known = {}
+        split = [_SPACED_WORD.findall(" " + text) for text in texts]
+        new = list(set().union(*split).difference(self.known))
+        for word, ids in zip(new, self.model.encode([word[1:] for word in new], num_threads=1)):
+            ids = ids or [self.model.piece_to_id("▁")]
+            exact = b"".join(map(self.spelled.__getitem__, ids)) == word.encode()
+            self.known[word] = np.array(ids, np.int32).tobytes() if exact else None
+        found = [list(map(self.known.__getitem__, words)) for words in split]
+        return [np.frombuffer(b"" if None in ids else b"".join(ids), np.int32) for ids in found]
 
 
 @lru_cache(maxsize=4)
@@ -97,10 +117,10 @@ def _loaded(kind: type, content: bytes):
 class _Side:
     """The tokens of a slice of texts in one vocabulary, at their places in the joined bytes."""
 
-    def __init__(self, spelled: list[bytes], ids: list[list[int]]):
+    def __init__(self, spelled: list[bytes], ids: list[np.ndarray]):
         lengths = np.array([len(s) for s in spelled], np.int64)
         self.text = np.repeat(np.arange(len(ids)), [len(i) for i in ids])
-        self.ids = np.fromiter((i for each in ids for i in each), np.int64, len(self.text))
+        self.ids = np.concatenate(ids).astype(np.int64)
         self.end = np.cumsum(lengths[self.ids])
         self.start = self.end - lengths[self.ids]
 
@@ -131,10 +151,8 @@ def _align(texts: list[str], one, other) -> tuple[dict[str, list], np.ndarray, n
     """Facts by text, and each link's text and pair of ids (the second vocabulary's id first)."""
     ids_a, ids_b = one.encode(texts), other.encode(texts)
     for i, text in enumerate(texts):
-        whole = b" " + text.encode()
-        if not text or any(b"".join(map(side.spelled.__getitem__, ids[i])) != whole
-                           for side, ids in ((one, ids_a), (other, ids_b))):
-            ids_a[i] = ids_b[i] = []
+        if not text or not len(ids_a[i]) or not len(ids_b[i]):
+            ids_a[i] = ids_b[i] = np.zeros(0, np.int64)
     a, b = _Side(one.spelled, ids_a), _Side(other.spelled, ids_b)
     n = len(texts)
     forth, back = a.covering(b), b.covering(a)
