@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguelens.operators import form, predict
+from leaguelens.operators import form, predict, ratings
 from leaguelens.operators.league import team_results
+from leaguelens.operators.seasons import distinct_matches
 
 COUNT_COLUMNS = [
     "home_played", "home_wins", "home_sum_gf", "home_n_gf",
@@ -118,3 +119,35 @@ def predictor_backtest(matches: DataFrame) -> DataFrame:
         "confidence", actual.alias("actual"),
         F.when(ok, F.col("outcome") == actual).alias("correct"),
     )
+
+
+def compare_predictors(matches: DataFrame) -> DataFrame:
+    """Measure the form model and the Elo model on the same past matches, each predicted only from
+    what was known before kick-off: ``model, matches, accuracy, brier, log_loss``.
+
+    Only matches that the form model can predict count. Without any, there are still two rows.
+    """
+    scored = distinct_matches(matches)
+    leads = ratings.elo_history(scored).leads
+    key = ["match_id", "home_team", "away_team", "match_date"]
+    formed = predict.predict_form(with_point_in_time_profiles(matches), rounded=False).filter(F.col("status") == predict.OK)
+    chances = ["p_home", "p_draw", "p_away"]
+    # staging may hold one match with several scores; only one of them counts
+    both = scored.join(formed.select(*key, *chances).dropDuplicates(key), key).join(leads, "match_id")
+    elo = F.struct(*(p.alias(c) for c, p in ratings.outcome_probabilities(F.col("lead")).items()))
+    rows = both.select(
+        actual_outcome(F.col("home_goals"), F.col("away_goals")).alias("actual"),
+        F.explode(F.create_map(F.lit("form"), F.struct(*chances), F.lit("elo"), elo)).alias("model", "p"),
+    ).select("model", "actual", "p.*")
+    outcome, _ = predict.pick_outcome(*(F.col(c) for c in chances))
+    happened = {c: (F.col("actual") == name).cast("double") for c, name in zip(chances, ("home_win", "draw", "away_win"))}
+    given = sum((F.col(c) * hit for c, hit in happened.items()), F.lit(0.0))
+    measures = rows.groupBy("model").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg((outcome == F.col("actual")).cast("double")).alias("accuracy"),
+        F.avg(sum(((F.col(c) - hit) ** 2 for c, hit in happened.items()), F.lit(0.0))).alias("brier"),
+        F.avg(-F.log(given)).alias("log_loss"),
+    )
+    models = matches.sparkSession.createDataFrame([("form",), ("elo",)], "model string")
+    return models.join(measures, "model", "left").select(
+        "model", F.coalesce("matches", F.lit(0)).cast("long").alias("matches"), "accuracy", "brier", "log_loss")

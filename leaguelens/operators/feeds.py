@@ -185,8 +185,8 @@ def classify_standing_files(firsts: DataFrame) -> DataFrame:
 
 def classify_standing_entries(files: DataFrame) -> DataFrame:
     """One row per entry of every group of every accepted file, with ``reason``:
-    ``missing_field``, ``null_key`` (null team name), ``bad_value`` (a non-integer number or
-    a name over 255 characters) or null."""
+    ``missing_field``, ``null_key`` (null team name), ``bad_value`` (a value that is neither an
+    integer nor integer text, or a name over 255 characters) or null."""
     ok = files.filter(F.col("file_reason").isNull())
     groups = ok.select(
         "*", F.posexplode("groups").alias("group_index", "_group")
@@ -206,7 +206,7 @@ def classify_standing_entries(files: DataFrame) -> DataFrame:
     for k in _ENTRY_INTS:
         c = F.col(f"n_{k}")
         missing = missing | ~J.present(c)
-        bad = bad | _bad(J.value_ok(c, J.integer_ok(c, "int")))
+        bad = bad | _bad(J.value_ok(c, J.integer_ok(c, "int", allow_text=True)))
     reason = _first_reason(
         (missing, MISSING),
         (J.is_json_null(team), NULL_KEY),
@@ -262,8 +262,8 @@ def classify_scorers(elements: DataFrame) -> DataFrame:
 
     Reasons, first that applies: ``unparseable``, ``missing_field`` (player id or name or
     statistics absent, or the first statistics element lacks its team name or a count),
-    ``empty_statistics``, ``null_key`` (null player id), ``bad_value`` (a non-integer id or
-    count, a name over 255 characters). Only the first statistics element is read; null counts
+    ``empty_statistics``, ``null_key`` (null player id), ``bad_value`` (an id that is neither an
+    integer nor integer text, a non-integer count, a name over 255 characters). Only the first statistics element is read; null counts
     become 0. ``league_id`` is that element's ``league.id`` when an integer.
     """
     parsed = elements.withColumn("_v", J.parse(F.col("record")))
@@ -295,7 +295,7 @@ def classify_scorers(elements: DataFrame) -> DataFrame:
         F.col("n_stats_size").isNull() & J.present(F.col("n_stats"))
     )
     bad = (
-        _bad(J.integer_ok(pid, "bigint"))
+        _bad(J.integer_ok(pid, "bigint", allow_text=True))
         | _bad(J.value_ok(name, J.name_ok(name, MAX_NAME)))
         | _bad(J.value_ok(team, J.name_ok(team, MAX_NAME)))
     )

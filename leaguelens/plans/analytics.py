@@ -5,8 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelens.operators import backtest, learn, ratings, sketches
-from leaguelens.operators.quality import quality_gates
+from leaguelens.operators import backtest, form, learn, names, predict, ratings, seasons, simulate, sketches
 from leaguelens.sources.tables import read_table
 
 
@@ -32,8 +31,36 @@ def approx_distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elo ratings of every team over clean matches in kick-off order, ranked."""
-    return ratings.elo_ratings(quality_gates(_staged(spark, data_dir)))
+    """Elo ratings of every team over all scored matches in kick-off order, ranked."""
+    return ratings.elo_ratings(seasons.distinct_matches(_staged(spark, data_dir)))
+
+
+def elo_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome chances from Elo ratings for every staged fixture that has no score yet."""
+    staged = _staged(spark, data_dir)
+    return ratings.elo_predictions(predict.unplayed_fixtures(staged), ratings.elo_history(seasons.distinct_matches(staged)).ratings)
+
+
+def compare_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form model against the Elo model on past matches."""
+    return backtest.compare_predictors(_staged(spark, data_dir))
+
+
+def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's league position after every matchday of every season."""
+    return seasons.standings_history(_staged(spark, data_dir))
+
+
+def simulate_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected final points and the chance of finishing first, from the form model's chances."""
+    staged = _staged(spark, data_dir)
+    profiles = form.team_profiles(staged)
+    return simulate.simulate_season(staged, lambda matches: predict.predict_form(predict.resolve_form(matches, profiles)))
+
+
+def suggest_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known team most likely meant by each unknown name in prediction requests."""
+    return names.suggest_teams(read_table(spark, data_dir, "prediction_requests"), form.eligible_teams(_staged(spark, data_dir)))
 
 
 def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:

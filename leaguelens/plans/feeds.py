@@ -214,6 +214,12 @@ FROM first WHERE match_id NOT IN (SELECT match_id FROM staged_matches)"""
 
 _INTEGRAL = "('UBIGINT', 'BIGINT')"
 
+
+def _integer_or_text(name: str, kind: str) -> str:
+    return (f"t_{name} IN ('UBIGINT', 'BIGINT', 'VARCHAR') AND regexp_matches(s_{name}, '^-?[0-9]+$') "
+            f"AND TRY_CAST(s_{name} AS {kind}) IS NOT NULL")
+
+
 _SCORER_ELEMENTS_SQL = """
 WITH el AS (
   SELECT * FROM scorer_snapshots
@@ -252,7 +258,7 @@ WITH el AS (
                                 OR t_apps IS NULL)) THEN 'missing_field'
       WHEN n_stats = 0 THEN 'empty_statistics'
       WHEN t_id = 'NULL' THEN 'null_key'
-      WHEN NOT (t_id IN """ + _INTEGRAL + """ AND TRY_CAST(s_id AS BIGINT) IS NOT NULL)
+      WHEN NOT (""" + _integer_or_text("id", "BIGINT") + """)
         OR (t_goals <> 'NULL' AND NOT (t_goals IN """ + _INTEGRAL + """
                                       AND TRY_CAST(s_goals AS INTEGER) IS NOT NULL))
         OR (t_assists <> 'NULL' AND NOT (t_assists IN """ + _INTEGRAL + """
@@ -327,7 +333,7 @@ def _entry_checks() -> tuple[str, str, str]:
     )
     missing = " OR ".join(f"t_{k} IS NULL" for k in _ENTRY_PATHS)
     bad = "\n        OR ".join(
-        f"(t_{k} <> 'NULL' AND NOT (t_{k} IN {_INTEGRAL} AND TRY_CAST(s_{k} AS INTEGER) IS NOT NULL))"
+        f"(t_{k} <> 'NULL' AND NOT ({_integer_or_text(k, 'INTEGER')}))"
         for k in _ENTRY_PATHS
     )
     return types, missing, bad

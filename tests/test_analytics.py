@@ -1,5 +1,5 @@
 """Analytics checked against brute-force Python versions over the test tables: the
-point-in-time backtest, quantile and distinct-count sketches, Elo periods, global numbering and
+point-in-time backtest, quantile and distinct-count sketches, global numbering and
 the learned model's held-out quality."""
 
 import math
@@ -10,8 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaguelens.functions.ranking import global_row_number
-from leaguelens.operators import backtest, learn, ratings, sketches
-from leaguelens.operators.quality import quality_gates
+from leaguelens.operators import backtest, learn, sketches
 from leaguelens.operators.predict import FORM
 from leaguelens.sources.tables import read_table
 from tests.conftest import data_dir
@@ -136,37 +135,6 @@ def test_global_row_number_matches_window(spark):
     assert got == {r.player_id: i + 1 for i, r in enumerate(rows)}
 
 
-def test_elo_matches_period_by_period_python(spark):
-    staged = read_table(spark, data_dir("sf0.001"), "staged_matches")
-    clean = quality_gates(staged)
-    got = {r.team: r for r in ratings.elo_ratings(clean).collect()}
-    by_month = defaultdict(list)
-    for r in clean.collect():
-        by_month[(r.match_date.year, r.match_date.month)].append(r)
-    rating, played = {}, defaultdict(int)
-    for month in sorted(by_month):
-        moves = defaultdict(float)
-        for r in by_month[month]:
-            rh = rating.get(r.home_team, 1500.0)
-            ra = rating.get(r.away_team, 1500.0)
-            actual = 1.0 if r.home_goals > r.away_goals else (
-                0.5 if r.home_goals == r.away_goals else 0.0)
-            exp = 1.0 / (1.0 + 10.0 ** ((ra - rh - 60.0) / 400.0))
-            delta = 20.0 * (actual - exp)
-            moves[r.home_team] += delta
-            moves[r.away_team] -= delta
-            played[r.home_team] += 1
-            played[r.away_team] += 1
-        for t, d in moves.items():
-            rating[t] = rating.get(t, 1500.0) + d
-    assert set(got) == set(rating)
-    for t, v in rating.items():
-        assert got[t].rating == pytest.approx(v, abs=1e-9)
-        assert got[t].matches == played[t]
-    order = sorted(rating, key=lambda t: (-rating[t], t))
-    assert [got[t].rank for t in order] == list(range(1, len(order) + 1))
-
-
 def test_outcome_model_beats_uniform_on_held_out(spark):
     staged = read_table(spark, data_dir("sf0.01"), "staged_matches")
     out = learn.outcome_model(staged).collect()

@@ -111,13 +111,13 @@ def py_scorer(record):
         return ("null_key", None)
     team, goals, assists, apps = firsts
     counts = [None if c is None else as_int(c, 32, False) for c in (goals, assists, apps)]
-    if as_int(pid, 64, False) is MISSING or MISSING in counts or not name_ok(name) \
+    if as_int(pid, 64, True) is MISSING or MISSING in counts or not name_ok(name) \
             or not name_ok(team):
         return ("bad_value", None)
     league = get(stats[0], "league", "id")
     lid = as_int(league, 64, False) if league not in (MISSING, None) else None
     return (None, {
-        "player_id": pid, "player_name": name, "team": team,
+        "player_id": as_int(pid, 64, True), "player_name": name, "team": team,
         "goals": counts[0] or 0, "assists": counts[1] or 0, "appearances": counts[2] or 0,
         "league_id": None if lid is MISSING else lid,
     })
@@ -184,8 +184,8 @@ def test_standings_use_latest_entry_of_first_elements(spark):
                 name = get(e, "team", "name")
                 if name is MISSING or MISSING in vals or name is None:
                     continue
-                if any(v is not None and as_int(v, 32, False) is MISSING for v in vals) \
-                        or not name_ok(name):
+                vals = [None if v is None else as_int(v, 32, True) for v in vals]
+                if MISSING in vals or not name_ok(name):
                     continue
                 latest[name] = ((f, gi, ei), vals)
     entries = staging.standing_entries(staging.standing_files(snaps))
@@ -329,3 +329,27 @@ def test_standing_queries_match_duckdb_json_reading(spark, sf):
         (standing_plans.official_standings, feed_plans.OFFICIAL_STANDINGS_SQL),
     ):
         assert_same_rows(query(spark, d), con, sql)
+
+
+def test_integer_text_counts_as_its_number(spark):
+    # made-up records: numbers as text in standings and player ids
+    day, landed = dt.date(2024, 9, 20), dt.datetime(2024, 9, 20)
+
+    def entry(team, rank):
+        return {"team": {"name": team}, "rank": rank, "points": "7", "goalsDiff": "-2",
+                "all": {"played": 3, "win": 2, "draw": 1, "lose": 0, "goals": {"for": "5", "against": None}}}
+
+    record = json.dumps({"league": {"id": 1, "standings": [[entry("A", "2"), entry("B", "2.0"), entry("C", "two")]]}})
+    entries = staging.standing_entries(staging.standing_files(_snap_rows(spark, [(day, "standings_a.json", 0, record, landed)])))
+    assert {r.team_name: (r.reason, r["rank"]) for r in entries.collect()}["A"] == (None, 2)
+    assert [tuple(r)[:10] for r in staging.standings_staging(entries).select(
+        "team_name", "rank", "points", "goal_diff", "goals_for", "goals_against").collect()] == [("A", 2, 7, -2, 5, None)]
+
+    def player(pid, team, goals=1):
+        return json.dumps({"player": {"id": pid, "name": "P"}, "statistics": [
+            {"team": {"name": team}, "goals": {"total": goals, "assists": 0}, "games": {"appearences": 1}}]})
+
+    rows = [(day, "topscorers_a.json", i, r, landed) for i, r in enumerate([player(7, "A"), player("7", "B"), player("7", "C", "1"), player("x", "C")])]
+    versions = staging.scorer_versions(_snap_rows(spark, rows))
+    assert {r.pos: r.reason for r in versions.collect()} == {0: None, 1: None, 2: "bad_value", 3: "bad_value"}
+    assert [tuple(r) for r in audit.scorer_transfers(versions).collect()] == [(7, "A", "B", 2)]
