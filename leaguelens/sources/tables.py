@@ -64,18 +64,23 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed versions under a versioned table folder, ascending."""
+def _committed(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the committed folders under ``root``."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[len(_VERSION_PREFIX):]))
-    return sorted(out)
+    folders = [s.getPath() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    return [f.getName()[len(prefix):] for f in folders if fs.exists(f.suffix("/_SUCCESS"))]
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed versions under a versioned table folder, ascending."""
+    return sorted(map(int, _committed(spark, root, _VERSION_PREFIX)))
+
+
+def committed_runs(spark: SparkSession, root: str) -> list[tuple[int, int]]:
+    """First and last batch of each committed ``run=<first>-<last>`` folder."""
+    return sorted((int(a), int(b)) for a, b in (name.split("-") for name in _committed(spark, root, "run=")))
 
 
 def read_current(

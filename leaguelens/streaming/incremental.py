@@ -5,22 +5,23 @@ order; each micro-batch is merged into state tables by ``foreachBatch``. No wate
 a late file is never dropped, and because versions are ordered by ``(source_file, pos)`` rather
 than by arrival, a late older file still wins where the batch rules say it should.
 
-State is a set of versioned Parquet tables under a warehouse folder. Batch ``n`` reads the
-newest state at or below version ``n`` and writes version ``n + 1``; per-batch outputs (facts,
-quarantine) go to folders named after the batch. A replayed batch therefore rewrites exactly
-what it wrote before, and a stop at any point loses and repeats nothing.
+State grows by what each batch brings (``sources.changes``): a batch writes its own checked
+elements and never rewrites the others. Staging is read from these tables by the same rules as a batch
+load, so it ends at the same rows however the files arrived. A copy of an element that lands later
+replaces the earlier one even if it is rejected. A replayed batch rewrites exactly what it wrote
+before, and a stop at any point loses and repeats nothing.
 
 Layout under ``warehouse``::
 
-    base_matches/            match staging before the first batch (never rewritten)
-    new_versions/v=N         every accepted version of each new match id seen so far
-    new_matches/v=N          one row per new match id: its earliest accepted version so far
-    league_totals/v=N        per league and team running totals (with goal sums and counts)
-    standings/v=N            standings staging with version columns
-    scorers/v=N              scorer staging with version columns
-    facts/batch=N            facts appended by batch N (and ``facts/batch=-1`` for the seed)
-    dims/<name>/v=N          dimensions rebuilt from all clean staging
-    quarantine/<feed>/batch=N  rejected records of batch N
+    base_matches/v=0               match staging before the first batch (never rewritten)
+    base_totals/v=0                its totals by league and team
+    elements/<feed>/run=A-B        checked elements of the batches A to B
+    match_changes/batch=N          rows that batch N added to match staging or took from it
+    league_totals/run=A-B          what the batches changed in the totals
+    facts/batch=N                  facts appended by batch N; -2 and -1 hold the stored facts and those
+                                   of the starting staging
+    dims/<name>/v=N                dimensions rebuilt from all clean staging
+    quarantine/<feed>/batch=N      rejected records of batch N
 """
 
 from __future__ import annotations
@@ -28,38 +29,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    ArrayType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from leaguelens import schemas
 from leaguelens.operators import feeds, league, merge, staging, star
 from leaguelens.operators.quality import quality_gates
 from leaguelens.sources import tables as T
-
-NEW_MATCH_COLUMNS = [*schemas.MATCH_COLUMNS, "source_file", "pos", "landed_at", "record"]
+from leaguelens.sources.changes import ChangeLog
 
 _TOTAL_COLUMNS = ["p", "w", "d", "l", "sum_gf", "n_gf", "sum_ga", "n_ga", "pts"]
-
-
-def _new_matches_schema():
-    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-
-    return StructType(
-        list(schemas.MATCHES.fields)
-        + [
-            StructField("source_file", StringType()),
-            StructField("pos", LongType()),
-            StructField("landed_at", TimestampType()),
-            StructField("record", StringType()),
-        ]
-    )
-
-
-def _totals_schema():
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-    return StructType(
-        [StructField("league_id", LongType()), StructField("team", StringType())]
-        + [StructField(c, LongType()) for c in _TOTAL_COLUMNS]
-    )
+_TOTALS = StructType([StructField("league_id", LongType()), StructField("team", StringType()),
+                      *(StructField(c, LongType()) for c in _TOTAL_COLUMNS)])
+_REASON = StructField("reason", StringType())
+_FIXTURES = StructType([*schemas.SNAPSHOTS.fields, _REASON, *schemas.MATCHES.fields])
+_SCORERS = StructType([*schemas.SNAPSHOTS.fields, _REASON, StructField("player_id", LongType()), StructField("player_name", StringType()),
+                       StructField("team", StringType()), *(StructField(c, IntegerType()) for c in ("goals", "assists", "appearances")),
+                       StructField("league_id", LongType())])
+_ENTRY = StructType([StructField("group_index", IntegerType()), StructField("entry_index", IntegerType()), StructField("league_id", LongType()),
+                     StructField("team_name", StringType()), *(StructField(c, IntegerType()) for c in feeds.STANDING_ENTRY_COLUMNS[1:])])
+_STANDINGS = StructType([StructField("source_file", StringType()), StructField("pos", LongType()), StructField("landed_at", TimestampType()),
+                         StructField("record", StringType()), StructField("snapshot_date", DateType()), StructField("entries", ArrayType(_ENTRY))])
 
 
 def snapshot_stream(
@@ -92,14 +83,13 @@ def _totals_of(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _add_totals(parts: list[DataFrame]) -> DataFrame:
-    unioned = parts[0]
-    for p in parts[1:]:
-        unioned = unioned.unionByName(p)
-    keys = ["league_id", "team"]
+def _sum_totals(rows: DataFrame) -> DataFrame:
     # null league ids and team names are groups of their own, as in the batch table
-    summed = unioned.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in _TOTAL_COLUMNS])
-    return summed.filter(F.col("p") > 0)
+    return rows.groupBy("league_id", "team").agg(*[F.sum(c).cast("long").alias(c) for c in _TOTAL_COLUMNS])
+
+
+def _add_totals(before: DataFrame, changes: DataFrame) -> DataFrame:
+    return _sum_totals(before.unionByName(changes)).filter(F.col("p") > 0)
 
 
 def league_table_from_totals(totals: DataFrame) -> DataFrame:
@@ -111,6 +101,13 @@ def league_table_from_totals(totals: DataFrame) -> DataFrame:
     return league.number_table(t, ("league_id",))
 
 
+def _earliest(elements: DataFrame, base: DataFrame) -> DataFrame:
+    """The match rows that elements add to the starting staging."""
+    accepted = feeds.flatten_fixtures(feeds.distinct_elements(elements))
+    first = merge.earliest_versions(accepted, "match_id", staging.FIXTURE_ORDER, schemas.MATCH_COLUMNS)
+    return first.join(base.select("match_id"), "match_id", "left_anti").select(*schemas.MATCH_COLUMNS)
+
+
 class FixtureState:
     """Match staging and league totals kept current batch by batch."""
 
@@ -118,132 +115,94 @@ class FixtureState:
         self.spark = spark
         self.root = warehouse.rstrip("/")
         self.track_totals = track_totals
-
-    @property
-    def base_path(self) -> str:
-        return f"{self.root}/base_matches"
+        self.elements = ChangeLog(spark, f"{self.root}/elements/fixtures", _FIXTURES, feeds.distinct_elements)
+        self.total_changes = ChangeLog(spark, f"{self.root}/league_totals", _TOTALS, _sum_totals)
 
     def seed(self, base: DataFrame) -> None:
         """Store the starting match staging once (a restart keeps the first one)."""
-        if not T.committed_versions(self.spark, self.base_path):
-            T.write_version(base.select(*schemas.MATCH_COLUMNS), self.base_path, 0)
+        if not T.committed_versions(self.spark, f"{self.root}/base_matches"):
+            T.write_version(base.select(*schemas.MATCH_COLUMNS), f"{self.root}/base_matches", 0)
+        if self.track_totals and not T.committed_versions(self.spark, f"{self.root}/base_totals"):
+            T.write_version(_totals_of(self.base(), 1), f"{self.root}/base_totals", 0)
 
     def base(self) -> DataFrame:
-        return T.read_version(self.spark, self.base_path, schemas.MATCHES)
-
-    def new_matches(self, at_most: int | None = None) -> DataFrame:
-        return T.read_version(
-            self.spark, f"{self.root}/new_matches", _new_matches_schema(), at_most
-        )
-
-    def totals(self, at_most: int | None = None) -> DataFrame:
-        return T.read_version(self.spark, f"{self.root}/league_totals", _totals_schema(), at_most)
+        return T.read_version(self.spark, f"{self.root}/base_matches", schemas.MATCHES)
 
     def staging(self) -> DataFrame:
         """Current match staging: the starting rows plus the new matches."""
-        return self.base().unionByName(self.new_matches().select(*schemas.MATCH_COLUMNS))
+        return self.base().unionByName(_earliest(self.elements.read(), self.base()))
 
     def league_table(self) -> DataFrame:
-        return league_table_from_totals(self.totals())
-
-    def versions(self, at_most: int | None = None) -> DataFrame:
-        return T.read_version(
-            self.spark, f"{self.root}/new_versions", _new_matches_schema(), at_most
-        )
+        before = T.read_version(self.spark, f"{self.root}/base_totals", _TOTALS)
+        return league_table_from_totals(_add_totals(before, self.total_changes.read()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one micro-batch of fixture snapshot rows; return the rows of match staging
         that this batch inserted or replaced.
 
-        State keeps every accepted version of each new match. Each element of the batch, kept
-        or rejected, competes with the stored copy of the same element, so a later copy that
-        is rejected or names another match removes the earlier one, and the match falls back
-        to its next-earliest version.
+        Only matches named by an element of the batch, or by an earlier copy of one, can change.
+        Their rows are worked out from the elements before and after the batch.
         """
-        classified = staging.fixture_versions(batch)
-        feeds.fixture_rejects(classified).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/fixtures/batch={batch_id}"
-        )
-        incoming = classified.select(
-            *NEW_MATCH_COLUMNS, F.col("reason").isNull().alias("_ok")
-        )
-        prev_versions = self.versions(at_most=batch_id).withColumn("_ok", F.lit(True))
-        both = prev_versions.unionByName(incoming)
-        # copies of one element: the last landed, then the larger text
-        winners = both.groupBy("source_file", "pos").agg(
-            F.max_by(
-                F.struct(*[c for c in NEW_MATCH_COLUMNS if c not in ("source_file", "pos")],
-                         "_ok"),
-                F.struct("landed_at", "record"),
-            ).alias("_e")
-        ).select("source_file", "pos", "_e.*")
-        kept = winners.filter(F.col("_ok")).join(
-            self.base().select("match_id"), "match_id", "left_anti"
-        ).select(*NEW_MATCH_COLUMNS)
-        T.write_version(kept, f"{self.root}/new_versions", batch_id + 1)
-        merged = merge.earliest_versions(
-            self.versions(at_most=batch_id + 1), "match_id", staging.FIXTURE_ORDER,
-            [*schemas.MATCH_COLUMNS, "landed_at", "record"],
-        ).select(*NEW_MATCH_COLUMNS)
-        prev = self.new_matches(at_most=batch_id)
-        T.write_version(merged, f"{self.root}/new_matches", batch_id + 1)
-        current = self.new_matches(at_most=batch_id + 1)
-        key = ["match_id", "source_file", "pos", "landed_at", "record"]
-        added = current.join(prev.select(*key), key, "left_anti").select(*schemas.MATCH_COLUMNS)
+        before = self.elements.read(batch_id)
+        new = self.elements.append(staging.fixture_versions(batch), batch_id)
+        feeds.fixture_rejects(new).write.mode("overwrite").parquet(f"{self.root}/quarantine/fixtures/batch={batch_id}")
+        element = ["source_file", "pos"]
+        copies = before.select("match_id", *element).join(new.select(*element), element, "left_semi")
+        touched = new.select("match_id").union(copies.select("match_id")).filter("match_id IS NOT NULL").distinct()
+        naming = before.select("match_id", *element).join(touched, "match_id", "left_semi").select(*element).distinct()
+        old = before.join(naming.union(new.select(*element)).distinct(), element, "left_semi")
+        signed = [_earliest(rows, self.base()).join(touched, "match_id", "left_semi").withColumn("change", F.lit(sign))
+                  for rows, sign in ((old.unionByName(new), 1), (old, -1))]
+        changes = signed[0].unionByName(signed[1]).groupBy(*schemas.MATCH_COLUMNS).agg(F.sum("change").alias("change")).filter("change <> 0")
+        path = f"{self.root}/match_changes/batch={batch_id}"
+        changes.write.mode("overwrite").parquet(path)
+        changes = self.spark.read.schema(changes.schema).parquet(path)
+        added = changes.filter("change > 0").drop("change")
         if self.track_totals:
-            removed = prev.join(current.select(*key), key, "left_anti").select(
-                *schemas.MATCH_COLUMNS
-            )
-            before = self.totals(at_most=batch_id)
-            if T.latest_version_at_most(self.spark, f"{self.root}/league_totals", batch_id) is None:
-                before = _totals_of(self.base(), 1)
-            totals = _add_totals([before, _totals_of(added, 1), _totals_of(removed, -1)])
-            T.write_version(totals, f"{self.root}/league_totals", batch_id + 1)
+            self.total_changes.append(_sum_totals(_totals_of(added, 1).unionByName(_totals_of(changes.filter("change < 0"), -1))), batch_id)
         return added
 
+    def first_staged(self, batch_id: int) -> DataFrame:
+        """The rows of matches that batch ``batch_id`` brought into match staging."""
+        changes = self.spark.read.parquet(f"{self.root}/match_changes/batch={batch_id}")
+        replaced = changes.filter("change < 0").select("match_id")
+        return changes.filter("change > 0").join(replaced, "match_id", "left_anti").select(*schemas.MATCH_COLUMNS)
+
 
 class FeedState:
-    """Standings and scorer staging kept current batch by batch, with version columns."""
+    """Standings and scorer staging kept current batch by batch."""
 
     def __init__(self, spark: SparkSession, warehouse: str):
         self.spark = spark
         self.root = warehouse.rstrip("/")
+        self.files = ChangeLog(spark, f"{self.root}/elements/standings", _STANDINGS, feeds.first_elements)
+        self.players = ChangeLog(spark, f"{self.root}/elements/topscorers", _SCORERS, feeds.distinct_elements)
+
+    def standings(self, loaded_at=None) -> DataFrame:
+        """Standings staging from the latest accepted entry of each team."""
+        entries = feeds.first_elements(self.files.read()).select(
+            "source_file", "landed_at", "snapshot_date", F.inline("entries")).withColumn("reason", F.lit(None).cast("string"))
+        return staging.standings_staging(entries, loaded_at=loaded_at)
+
+    def scorers(self, loaded_at=None) -> DataFrame:
+        """Scorer staging: names and clubs from first versions, counts from the latest."""
+        return staging.scorer_staging(feeds.distinct_elements(self.players.read()), loaded_at=loaded_at)
+
+    def apply_standings(self, batch: DataFrame, batch_id: int) -> None:
+        files = staging.standing_files(batch).persist()
+        try:
+            entries = staging.standing_entries(files).persist()
+            feeds.standing_rejects(files, entries).write.mode("overwrite").parquet(f"{self.root}/quarantine/standings/batch={batch_id}")
+            accepted = feeds.flatten_standings(entries).groupBy("source_file").agg(
+                F.collect_list(F.struct(*_ENTRY.names)).alias("entries"))
+            self.files.append(files.join(accepted, "source_file", "left"), batch_id)
+            entries.unpersist()
+        finally:
+            files.unpersist()
 
-    def _read(self, name: str, at_most: int | None = None) -> DataFrame | None:
-        path = f"{self.root}/{name}"
-        v = (
-            T.committed_versions(self.spark, path)
-            if at_most is None
-            else [x for x in T.committed_versions(self.spark, path) if x <= at_most]
-        )
-        if not v:
-            return None
-        return self.spark.read.parquet(f"{path}/v={v[-1]}")
-
-    def standings(self) -> DataFrame | None:
-        return self._read("standings")
-
-    def scorers(self) -> DataFrame | None:
-        return self._read("scorers")
-
-    def apply_standings(self, batch: DataFrame, batch_id: int, loaded_at=None) -> None:
-        files = staging.standing_files(batch)
-        entries = staging.standing_entries(files)
-        feeds.standing_rejects(files, entries).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/standings/batch={batch_id}"
-        )
-        prev = self._read("standings", at_most=batch_id)
-        nxt = staging.standings_staging(entries, existing=prev, loaded_at=loaded_at)
-        T.write_version(nxt, f"{self.root}/standings", batch_id + 1)
-
-    def apply_scorers(self, batch: DataFrame, batch_id: int, loaded_at=None) -> None:
-        versions = staging.scorer_versions(batch)
-        feeds.scorer_rejects(versions).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/topscorers/batch={batch_id}"
-        )
-        prev = self._read("scorers", at_most=batch_id)
-        nxt = staging.scorer_staging(versions, existing=prev, loaded_at=loaded_at)
-        T.write_version(nxt, f"{self.root}/scorers", batch_id + 1)
+    def apply_scorers(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.players.append(staging.scorer_versions(batch), batch_id)
+        feeds.scorer_rejects(new).write.mode("overwrite").parquet(f"{self.root}/quarantine/topscorers/batch={batch_id}")
 
 
 class StarState:
@@ -253,15 +212,16 @@ class StarState:
         self.spark = spark
         self.root = warehouse.rstrip("/")
 
-    def seed(self, facts: DataFrame | None) -> None:
-        path = f"{self.root}/facts/batch=-1"
-        if facts is not None and not T.committed_versions(self.spark, f"{self.root}/facts_seed"):
-            facts.select(*schemas.FACT_COLUMNS).write.mode("overwrite").parquet(path)
-            T.write_version(self.spark.createDataFrame([], "x int"), f"{self.root}/facts_seed", 0)
+    def seed(self, facts: DataFrame | None, base: DataFrame) -> None:
+        """Start from stored facts and those of the starting match staging, once."""
+        if T.committed_versions(self.spark, f"{self.root}/facts_seed"):
+            return
+        stored = facts if facts is not None else self.spark.createDataFrame([], schemas.FACTS)
+        stored.select(*schemas.FACT_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/facts/batch=-2")
+        self.apply(base, base, -1)
+        T.write_version(self.spark.createDataFrame([], "x int"), f"{self.root}/facts_seed", 0)
 
     def facts(self, before_batch: int | None = None) -> DataFrame:
-        from pyspark.sql.types import IntegerType, StructField, StructType
-
         schema = StructType([*schemas.FACTS.fields, StructField("batch", IntegerType())])
         df = T.read_parquet(self.spark, f"{self.root}/facts", schema, missing_ok=True)
         if before_batch is not None:
@@ -269,10 +229,12 @@ class StarState:
         return df.select(*schemas.FACT_COLUMNS)
 
     def apply(self, rows: DataFrame, all_staging: DataFrame, batch_id: int) -> None:
-        """Append facts of clean ``rows`` not stored yet; rebuild the dimensions."""
+        """Append facts of clean ``rows`` not stored yet; rebuild the dimensions if there are any rows."""
         candidates = star.fact_matches(quality_gates(rows))
         delta = star.new_facts(candidates, self.facts(before_batch=batch_id))
         delta.write.mode("overwrite").parquet(f"{self.root}/facts/batch={batch_id}")
+        if rows.isEmpty():
+            return
         clean = quality_gates(all_staging)
         for name, build in (
             ("dim_teams", star.dim_teams),
@@ -282,6 +244,27 @@ class StarState:
             T.write_version(build(clean), f"{self.root}/dims/{name}", batch_id + 1)
 
 
+class Warehouse:
+    """All staging and star tables of one folder, brought forward by numbered batches."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.fixtures = FixtureState(spark, root, track_totals=False)
+        self.feeds = FeedState(spark, root)
+        self.star = StarState(spark, root)
+
+    def seed(self, matches: DataFrame, facts: DataFrame | None) -> None:
+        self.fixtures.seed(matches)
+        self.star.seed(facts, self.fixtures.base())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Stage a batch of snapshot rows of all feeds (column ``feed``), then append its new facts."""
+        part = {feed: batch.filter(F.col("feed") == feed).drop("feed") for feed in ("fixtures", "standings", "topscorers")}
+        added = self.fixtures.apply(part["fixtures"], batch_id)
+        self.feeds.apply_standings(part["standings"], batch_id)
+        self.feeds.apply_scorers(part["topscorers"], batch_id)
+        self.star.apply(added, self.fixtures.staging(), batch_id)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -322,16 +305,12 @@ def refresh_stream(
     stored_facts: DataFrame | None,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
-    loaded_at=None,
 ) -> StreamingQuery:
     """Start the full incremental refresh over the three feeds' landing folders (keys
     ``fixtures``, ``standings``, ``topscorers``): all three staging tables, appended facts and
     rebuilt dimensions, per micro-batch."""
-    fixtures = FixtureState(spark, warehouse, track_totals=False)
-    feeds_state = FeedState(spark, warehouse)
-    star_state = StarState(spark, warehouse)
-    fixtures.seed(base_matches)
-    star_state.seed(stored_facts)
+    tables = Warehouse(spark, warehouse)
+    tables.seed(base_matches, stored_facts)
 
     streams = None
     for feed, path in landing.items():
@@ -341,17 +320,7 @@ def refresh_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            changed = fixtures.apply(batch.filter(F.col("feed") == "fixtures").drop("feed"),
-                                     batch_id)
-            feeds_state.apply_standings(
-                batch.filter(F.col("feed") == "standings").drop("feed"), batch_id, loaded_at
-            )
-            feeds_state.apply_scorers(
-                batch.filter(F.col("feed") == "topscorers").drop("feed"), batch_id, loaded_at
-            )
-            # the first batch also brings the starting staging's facts up to date
-            rows = changed.unionByName(fixtures.base()) if batch_id == 0 else changed
-            star_state.apply(rows, fixtures.staging(), batch_id)
+            tables.apply(batch, batch_id)
         finally:
             batch.unpersist()
 

@@ -133,3 +133,46 @@ def test_later_rejected_copy_removes_earlier_version(spark, scratch):
     snaps = first.unionByName(again)
     want = staging.stage_fixtures(base, staging.fixture_versions(snaps))
     assert _sorted(state.staging().collect()) == _sorted(want.collect())
+
+
+def test_later_copies_drop_standings_and_scorers(spark, scratch):
+    """A later copy of an element replaces it in every feed, whatever it now holds."""
+    schema = "snapshot_date date, source_file string, pos bigint, record string, landed_at timestamp"
+    day, t = dt.date(2024, 9, 21), dt.datetime
+
+    def table(*teams):
+        numbers = {"played": 1, "win": 1, "draw": 0, "lose": 0, "goals": {"for": 1, "against": 0}}
+        return json.dumps({"league": {"id": 7, "standings": [[
+            {"team": {"name": n}, "rank": i, "points": 3, "goalsDiff": 1, "all": numbers} for i, n in enumerate(teams, 1)]]}})
+
+    def scorer(pid, goals):
+        return json.dumps({"player": {"id": pid, "name": f"P{pid}"}, "statistics": [
+            {"team": {"name": "A"}, "goals": {"total": goals, "assists": 0}, "games": {"appearences": 1}}]})
+
+    # the second batch drops team B and, with a made-up bad count, rejects player 2
+    standings = [[(day, "s_a.json", 0, table("A", "B"), t(2024, 9, 21, 6))], [(day, "s_a.json", 0, table("A"), t(2024, 9, 22, 6))]]
+    scorers = [[(day, "p_a.json", i, scorer(i, 5), t(2024, 9, 21, 6)) for i in (1, 2)], [(day, "p_a.json", 2, scorer(2, "?"), t(2024, 9, 22, 6))]]
+    state = incremental.FeedState(spark, os.path.join(scratch, "wh"))
+    for n in (0, 1, 1):
+        state.apply_standings(spark.createDataFrame(standings[n], schema), n)
+        state.apply_scorers(spark.createDataFrame(scorers[n], schema), n)
+    assert [r.team_name for r in state.standings().collect()] == ["A"]
+    assert [r.player_id for r in state.scorers().collect()] == [1]
+
+
+def test_batches_write_their_own_rows_and_merge(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from leaguelens.sources.changes import ChangeLog
+
+    newest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    schema = spark.createDataFrame([], "k long, v long").schema
+    log = ChangeLog(spark, os.path.join(scratch, "log"), schema, newest)
+    assert log.read().collect() == []
+    for n in range(17):
+        for _ in range(1 + (n in (7, 12))):  # some batches are written twice
+            assert log.append(spark.createDataFrame([(n % 3, n), (100 + n, n)], schema), n).count() == 2
+    rows = {r.k: r.v for r in newest(log.read()).collect()}
+    assert rows == {0: 15, 1: 16, 2: 14} | {100 + n: n for n in range(17)}
+    assert {r.k: r.v for r in newest(log.read(8)).collect()} == {0: 6, 1: 7, 2: 5} | {100 + n: n for n in range(8)}
+    assert log.read().count() == 2 * 11 + 2  # two merged runs and one batch
