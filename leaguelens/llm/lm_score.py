@@ -5,8 +5,10 @@ texts, one on the whole corpus as background. A document's score is the mean, ov
 the background model's loss minus the target model's: high for texts that look more like the
 target than like the corpus at large.
 
-The chance of a word after another is ``(pairs + ALPHA) / (contexts + ALPHA * VOCABULARY)``.
-Background counts are scaled to the size of the target texts, so that smoothing weighs the same
+The chance of a word after another is ``(pairs + ALPHA) / (contexts + ALPHA * vocabulary)``, where the
+vocabulary is the number of different words in the corpus. Each document is scored without its own
+counts: otherwise a target text would look good to the very model that it helped to build. Background
+counts are scaled to the size of the target texts, so that smoothing weighs the same
 in both models and a pair that hardly occurs anywhere speaks for neither.
 
 The counts cover every word of every text and grow with the corpus, so no task holds a whole
@@ -33,8 +35,6 @@ from leaguelens.llm.hashing import mix, slices, words
 
 #: Count that every word has after every other one to begin with.
 ALPHA = 0.1
-#: Number of different words that the smoothing reckons with.
-VOCABULARY = 100_000
 #: Bits of a hash that aren't sent. Of 10**12 different pairs, one in 70 would share its count.
 _SPARE = np.uint64(18)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -99,9 +99,21 @@ def _sender(parts: int):
     return send
 
 
-def _counter(scale: float):
+def _vocabulary(rows: DataFrame) -> int:
+    """The number of different words in all texts, from a sketch that is right within a few percent."""
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, starts in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(words(data, starts).hashes).view(np.int64))], ["word"])
+
+    return rows.mapInArrow(distinct, "word long").agg(F.approx_count_distinct("word", 0.02)).first()[0]
+
+
+def _counter(scale: float, vocabulary: int):
     """Count the pairs and contexts of a part in both models, and return their logarithms summed
-    by document: in ``hashes`` for the background, in ``sharers`` for the target."""
+    by document, without the document's own counts: in ``hashes`` for the background, in ``sharers``
+    for the target."""
+    smoothing = np.array([ALPHA, ALPHA * vocabulary])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, counts = [], []
         for batch in batches:
@@ -116,22 +128,23 @@ def _counter(scale: float):
                 start, each = np.cumsum(entries) - entries, _numbers(times, n)
                 good = np.unpackbits(np.frombuffer(targets, np.uint8))[_numbers(owners, n)]
                 counts.append((hashes, np.add.reduceat(each, start), np.add.reduceat(each * good, start)))
-                held.append((part, number, sharers, owners, times, size, n))
+                held.append((part, number, sharers, owners, times, size, n, targets))
         if not held:
             return
         hashes, place = np.unique(np.concatenate([c[0] for c in counts]), return_inverse=True)
-        logs = []
-        for model, factor in ((1, scale), (2, 1.0)):
-            total = np.bincount(place, np.concatenate([c[model] for c in counts])) * factor
-            context = hashes % 2 == 1
-            logs.append(np.where(context, -np.log(total + ALPHA * VOCABULARY), np.log(total + ALPHA)))
+        totals = [np.bincount(place, np.concatenate([c[model] for c in counts])) for model in (1, 2)]
         at = 0
-        for part, number, sharers, owners, times, size, n in held:
-            mine, at = place[at:at + size], at + size
-            entries, owner, each = _numbers(sharers, size), _numbers(owners, n), _numbers(times, n)
+        for part, number, sharers, owners, times, size, n, targets in held:
+            mine, at = np.repeat(place[at:at + size], _numbers(sharers, size)), at + size
+            owner, each = _numbers(owners, n), _numbers(times, n)
+            good = np.unpackbits(np.frombuffer(targets, np.uint8))[owner]
+            context = hashes[mine] % 2
+            # a context's logarithm is taken off
+            weight = np.where(context, -each, each)
             there = np.flatnonzero(np.bincount(owner))
-            sums = [np.bincount(owner, np.repeat(log[mine], entries) * each)[there].astype(np.float32).tobytes() for log in logs]
-            counted = np.bincount(owner, np.repeat(hashes[mine] % 2, entries) * each)[there]
+            sums = [np.bincount(owner, weight * np.log((total[mine] - own) * factor + smoothing[context]))[there].astype(np.float32).tobytes()
+                    for total, own, factor in ((totals[0], each, scale), (totals[1], each * good, 1.0))]
+            counted = np.bincount(owner, context * each)[there]
             yield pa.RecordBatch.from_arrays([
                 pa.array([part], pa.int32()), pa.array([number], pa.int64()), pa.array([size], pa.int32()), *(pa.array([x], pa.binary()) for x in (
                     *sums, there.astype(np.uint32).tobytes(), counted.astype(np.uint32).tobytes(), None))], _NAMES)
@@ -180,7 +193,7 @@ def score_documents(docs: DataFrame, targets: DataFrame, id_column: str = "doc_i
     names = [id_column, "n_tokens", "background_loss", "target_loss", "score"]
     kind = rows.schema["_id"].dataType.simpleString()
     return (flagged.mapInArrow(_sender(parts), _SENT)
-            .repartitionById(parts, "part").mapInArrow(_counter((part or 0) / (whole or 1)), _SENT)
+            .repartitionById(parts, "part").mapInArrow(_counter((part or 0) / (whole or 1), _vocabulary(rows)), _SENT)
             .repartition("slice").sortWithinPartitions("slice", F.col("targets").isNull(), "part")
             .mapInArrow(lambda batches: _scores(batches, names),
                         f"`{id_column}` {kind}, n_tokens long, background_loss double, target_loss double, score double"))

@@ -34,6 +34,8 @@ from leaguelens.llm.hashing import RollingHash, slices
 LENGTH = 400
 ANCHOR = 64
 BATCHES = 4
+#: Tasks that entries with the same string are dealt to, as one common passage may fill most of them.
+SALTS = 32
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -148,8 +150,9 @@ def _repeated_windows(rows: DataFrame) -> DataFrame:
 
 
 def _with_runs(rows: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """Join each document with the list of its runs."""
-    listed = runs.groupBy(F.col("_id").alias("_of")).agg(F.collect_list(F.struct("start", "windows")).alias("_runs"))
+    """Join each document with the list of its runs, in order: windows are numbered by it, so the
+    list must come out the same when a lost task runs again."""
+    listed = runs.groupBy(F.col("_id").alias("_of")).agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("_runs"))
     return rows.join(listed, F.col("_id") == F.col("_of"), how).select("_id", "_text", "_runs")
 
 
@@ -161,7 +164,9 @@ def repeated_runs(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
     found = stash(index.matches())
     strings = ["anchor", "content", "windows"]
     distinct = stash(found.groupBy(*strings).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_id", "start")).alias("at")))
-    equal = found.join(distinct.filter("n > 1").select(*strings), strings, "left_semi").select("_id", "start", "windows")
+    salt = F.pmod(F.xxhash64("_id", "start"), F.lit(SALTS)).cast("int").alias("salt")
+    repeated = distinct.filter("n > 1").select(*strings, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    equal = found.select("*", salt).join(repeated, [*strings, "salt"], "left_semi").select("_id", "start", "windows")
     several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     unsettled = distinct.join(several, "anchor", "left_semi").select("at._id", "at.start", "windows")
     return equal.union(_repeated_windows(_with_runs(rows, unsettled, "inner")))

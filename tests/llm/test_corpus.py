@@ -274,9 +274,13 @@ def test_scores_separate_held_out_texts(spark):
     held_out = range(60, 120)
     assert min(got[i].score for i in held_out if i % 2 == 0) > max(got[i].score for i in held_out if i % 2)
     assert got[120].score is None and got[121].n_tokens == 0
+    # texts that the target model was built from get no better scores than equally good ones
+    mean = lambda ids: sum(got[i].score for i in ids) / len(ids)
+    gap = mean(range(0, 60, 2)) - mean(range(60, 120, 2))
+    assert abs(gap) < 0.1 * (mean(range(60, 120, 2)) - mean(range(61, 120, 2)))
 
 
-def test_losses_equal_a_plain_model(spark, docs):
+def test_losses_equal_a_plain_model(spark, docs, monkeypatch):
     rows = [(r.doc_id, r.text or "", r.doc_id % 3 == 0) for r in docs.collect()]
     scale = sum(len(t.encode()) for _, t, good in rows if good) / sum(len(t.encode()) for _, t, _ in rows)
     pairs, contexts = [collections.Counter(), collections.Counter()], [collections.Counter(), collections.Counter()]
@@ -285,16 +289,21 @@ def test_losses_equal_a_plain_model(spark, docs):
         for model in (0, 1) if good else (0,):
             pairs[model].update(zip([None, *found], found))
             contexts[model].update([None, *found][:len(found)])
+    vocabulary = len({w for _, text, _ in rows for w in words(text)})
+    assert abs(lm_score._vocabulary(docs.selectExpr("doc_id", "coalesce(text, '')")) - vocabulary) < 0.06 * vocabulary
+    monkeypatch.setattr(lm_score, "_vocabulary", lambda rows: vocabulary)
     got = result(lm_score.score_documents(docs, docs.filter("doc_id % 3 = 0")))
     assert len(got) == len(rows)
-    for i, text, _ in rows:
+    for i, text, good in rows:
         found = words(text)
+        own = [collections.Counter(zip([None, *found], found)), collections.Counter([None, *found][:len(found)])]
         assert got[i].n_tokens == len(found)
         if not found:
             assert got[i].score is None
             continue
-        loss = [-sum(math.log((pairs[m][p] * f + lm_score.ALPHA) / (contexts[m][p[0]] * f + lm_score.ALPHA * lm_score.VOCABULARY))
-                     for p in zip([None, *found], found)) / len(found) for m, f in ((0, scale), (1, 1))]
+        loss = [-sum(math.log(((pairs[m][p] - mine * own[0][p]) * f + lm_score.ALPHA)
+                              / ((contexts[m][p[0]] - mine * own[1][p[0]]) * f + lm_score.ALPHA * vocabulary))
+                     for p in zip([None, *found], found)) / len(found) for m, f, mine in ((0, scale, 1), (1, 1, good))]
         assert [got[i].background_loss, got[i].target_loss] == pytest.approx(loss, rel=1e-5)
 
 
