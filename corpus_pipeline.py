@@ -15,10 +15,23 @@ from leaguelens.llm import bpe, exact_dedup, mixing, near_dedup, quality
 from leaguelens.llm.common import documents, stash
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key made from their text, and the key's name.
+
+    What a stage decides depends on the text alone, so decisions find their documents by it, and ids
+    may be null or repeated. Keys have 64 bits.
+    """
+    name = "_key"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.xxhash64(F.coalesce("text", F.lit("")))), name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    bad = quality.judge_documents(docs).filter("NOT kept").select(F.col("doc_id").alias("_bad"))
-    return docs.join(stash(bad), F.col("doc_id") == F.col("_bad"), "left_anti")
+    keyed, key = _keyed(docs)
+    bad = quality.judge_documents(keyed.select(key, "text"), id_column=key).filter("NOT kept").select(key)
+    return keyed.join(stash(bad), key, "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,14 +41,18 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies (five-word runs, similarity of 0.8 or more)."""
-    groups = near_dedup.near_duplicate_groups(docs, words=5, percent=80)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_copy"))
-    return docs.join(stash(dropped), F.col("doc_id") == F.col("_copy"), "left_anti")
+    keyed, key = _keyed(docs)
+    groups = near_dedup.near_duplicate_groups(keyed.select(key, "text"), words=5, percent=80, id_column=key)
+    dropped = groups.filter(F.col(key) != F.col("component_id")).select(key)
+    return keyed.join(stash(dropped), key, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    return mixing.repeat_documents(docs, mixing.mix_documents(docs).select("doc_id", "copies"))
+    """Each document as often as the mix of sources takes it. Texts must differ, as they do after
+    the stages before."""
+    keyed, key = _keyed(docs)
+    mix = mixing.mix_documents(keyed.select(key, "text", "source"), id_column=key).select(key, "copies")
+    return mixing.repeat_documents(keyed, mix, id_column=key).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
