@@ -1,4 +1,5 @@
-"""Jobs on a lasting warehouse: the daily run for every day not done yet, and score corrections.
+"""Jobs on a lasting warehouse: the daily run for every day not done yet, landing fixtures with a
+fallback, and score corrections.
 
 ``catch_up`` keeps all tables of ``streaming.incremental`` between calls, and a ledger of finished
 runs. A run is entered there last of all. A call after a failed one repeats that run, which replaces
@@ -76,6 +77,46 @@ def catch_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(spark, T.read_table(spark, data_dir, "feed_responses"), warehouse)
 
 
+def land_fixtures(spark: SparkSession, responses: DataFrame, fallback: DataFrame, root: str) -> int:
+    """Land the fixtures of each run, a league and UTC day of receipt, under ``<root>/fixtures``.
+
+    A run whose usable responses hold any record lands the accepted ones (``source`` is ``feed``).
+    Any other run lands its league's rows of ``fallback``, in the shape of match staging, unchanged.
+    Landing a run again replaces it. Returns the number of runs that used the fallback.
+    """
+    run = ["run_date", "requested_league"]
+    each = R.with_records(responses.filter("feed = 'fixtures'")).select(
+        R.utc_date(F.col("received_at")).alias(run[0]), F.col("league_id").alias(run[1]), F.explode_outer("_records").alias("_e"))
+    path = f"{root.rstrip('/')}/checked/run={uuid.uuid4().hex}"
+    checked = feeds.classify_fixtures(each.select(*run, F.to_json("_e").alias("record")))
+    checked.write.parquet(path)
+    checked = spark.read.schema(checked.schema).parquet(path)
+
+    failed = checked.groupBy(*run).agg(F.count("record").alias("records")).filter("records = 0").select(*run)
+    from_feed = checked.filter("record IS NOT NULL AND reason IS NULL").select(*run, F.lit("feed").alias("source"), *schemas.MATCH_COLUMNS)
+    instead = failed.join(fallback.select(*schemas.MATCH_COLUMNS), F.col("requested_league") == F.col("league_id")).select(
+        *run, F.lit("fallback").alias("source"), *schemas.MATCH_COLUMNS)
+    # a row without a source stands for each run, so that one which lands nothing is replaced too
+    marks = checked.select(*run).distinct()
+    from_feed.unionByName(instead).unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(*run).parquet(f"{root.rstrip('/')}/fixtures")
+    return failed.count()
+
+
+def landed_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """The fixtures of all landed runs."""
+    columns = ["run_date date", "requested_league long", "source string", *(f"{f.name} {f.dataType.simpleString()}" for f in schemas.MATCHES.fields)]
+    landed = spark.read.schema(", ".join(columns)).parquet(f"{root.rstrip('/')}/fixtures")
+    return landed.filter("source IS NOT NULL").select(*(c.split()[0] for c in columns))
+
+
+def land_fixtures_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the stored fixture responses of a data folder, with match staging as the fallback."""
+    root = f"{T.checkpoint_root(spark)}/warehouses/{uuid.uuid4().hex}"
+    land_fixtures(spark, T.read_table(spark, data_dir, "feed_responses"), T.read_table(spark, data_dir, "staged_matches"), root)
+    return landed_fixtures(spark, root)
+
+
 def corrected_facts(facts: DataFrame, versions: DataFrame) -> DataFrame:
     """Every fact with its match's final score, and whether that changed it (``corrected``).
 

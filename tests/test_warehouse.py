@@ -76,3 +76,27 @@ def test_corrected_facts_equal_plain_python(spark):
     want = [(*tuple(f)[:5], *final.get(f.match_id, f[5:]), final.get(f.match_id, tuple(f)[5:]) != tuple(f)[5:])
             for f in read_table(spark, d, "match_facts").collect()]
     assert _sorted(W.correct_fact_scores(spark, d).collect()) == _sorted(want)
+
+
+def test_fallback_replaces_only_runs_without_records(spark, scratch):
+    at = lambda day, hour=6: dt.datetime(2024, 9, day, hour)
+    body = lambda *records: '{"response": [%s]}' % ", ".join(records)
+    one, other = _fx(1, 2, 1, "A", "B", 20), _fx(None, 2, 1, "A", "B", 20)
+    # made-up responses: a failed and a good one on one day, one with a rejected record only, an empty and an unusable one
+    answers = [(1, "fixtures", 7, 500, "<html>", at(20)), (2, "fixtures", 7, 200, body(one, one), at(20, 9)), (3, "fixtures", 8, 200, body(other), at(20)),
+               (4, "fixtures", 7, 200, body(), at(21)), (5, "fixtures", 9, 403, None, at(20)), (6, "standings", 7, 200, body(one), at(22))]
+    schema = "response_id long, feed string, league_id long, status int, body string, received_at timestamp"
+    stored = [(5, 7, "C", None, None, -1, None), (5, 7, "C", None, None, -1, None), (6, None, "D", "E", 0, 0, None), (7, 8, "F", "G", 1, 1, None)]
+    fallback = spark.createDataFrame(stored, "match_id long, league_id long, home_team string, away_team string, home_goals int, away_goals int, "
+                                             "match_date timestamp_ntz")
+    day = lambda n: dt.date(2024, 9, n)
+    kick_off = dt.datetime(2024, 9, 20, 19)
+    feed = (day(20), 7, "feed", 1, 7, "A", "B", 2, 1, kick_off)
+    want = [feed, feed, *((day(21), 7, "fallback", *row) for row in stored[:2])]
+    for _ in range(2):
+        assert W.land_fixtures(spark, spark.createDataFrame(answers, schema), fallback, scratch) == 2
+        assert _sorted(W.landed_fixtures(spark, scratch).collect()) == _sorted(want)
+    # the day is asked for again and now holds a rejected record only
+    again = spark.createDataFrame([(7, "fixtures", 7, 200, body(other), at(20))], schema)
+    assert W.land_fixtures(spark, again, fallback, scratch) == 0
+    assert _sorted(W.landed_fixtures(spark, scratch).collect()) == _sorted(want[2:])
