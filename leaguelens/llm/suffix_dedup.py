@@ -35,7 +35,7 @@ LENGTH = 400
 ANCHOR = 64
 BATCHES = 4
 #: Tasks that entries with the same string are dealt to, as one common passage may fill most of them.
-SALTS = 32
+SALTS = 8
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
