@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelens.operators import backtest, form, learn, names, predict, ratings, seasons, simulate, sketches
+from leaguelens.operators import backtest, clubs, form, learn, names, predict, ratings, seasons, simulate, sketches
 from leaguelens.sources.tables import read_table
 
 
@@ -63,6 +63,15 @@ def suggest_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.suggest_teams(read_table(spark, data_dir, "prediction_requests"), form.eligible_teams(_staged(spark, data_dir)))
 
 
+def unify_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team name in the feeds and tables with the club it means."""
+    staged = _staged(spark, data_dir)
+    snapshots = (read_table(spark, data_dir, f"{feed}_snapshots") for feed in ("fixture", "standing", "scorer"))
+    return clubs.unify_names(clubs.team_mentions(
+        *snapshots, staged.selectExpr("explode(array(home_team, away_team)) AS name"),
+        read_table(spark, data_dir, "team_ratings").selectExpr("team AS name")))
+
+
 def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned outcome probabilities for every profiled match, with a held-out split."""
     return learn.outcome_model(_staged(spark, data_dir))

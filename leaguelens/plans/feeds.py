@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelens.operators import audit, feeds, staging
+from leaguelens.operators import audit, feeds, staging, trace
 from leaguelens.schemas import MATCH_COLUMNS
 from leaguelens.sources.tables import read_table
 
@@ -127,6 +127,12 @@ FEED_TABLES = {
 }
 
 
+def trace_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every known match got from snapshot to fact table."""
+    return trace.trace_matches(flatten_fixtures(spark, data_dir), read_table(spark, data_dir, "staged_matches"),
+                               read_table(spark, data_dir, "match_facts"))
+
+
 def late_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot files that landed after a newer snapshot of the same feed."""
     files = None
@@ -200,6 +206,25 @@ WITH el AS (
 FLATTEN_FIXTURES_SQL = _FIXTURE_ELEMENTS_SQL + """
 SELECT * FROM accepted"""
 
+TRACE_MATCHES_SQL = _FIXTURE_ELEMENTS_SQL + """, versions AS (
+  SELECT match_id, count(*) AS versions, coalesce(bool_or(home_goals >= 0 AND away_goals >= 0), FALSE) AS known
+  FROM accepted GROUP BY match_id
+), stage AS (
+  SELECT match_id, count(*) AS staged_rows,
+    count(*) FILTER (WHERE home_team IS NOT NULL AND away_team IS NOT NULL AND match_date IS NOT NULL
+                     AND home_goals >= 0 AND away_goals >= 0) AS loadable,
+    count(*) FILTER (WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL) AS scored
+  FROM staged_matches GROUP BY match_id
+), stored AS (
+  SELECT match_id, count(*) AS fact_rows FROM match_facts GROUP BY match_id
+)
+SELECT match_id, coalesce(versions, 0) AS versions, coalesce(staged_rows, 0) AS staged_rows, coalesce(fact_rows, 0) AS fact_rows,
+  CASE WHEN fact_rows > 0 THEN CASE WHEN staged_rows > 0 THEN 'stored' ELSE 'orphan' END
+       WHEN staged_rows IS NULL THEN 'not_staged'
+       WHEN loadable = staged_rows THEN 'ready' WHEN loadable > 0 THEN 'mixed'
+       WHEN scored > 0 THEN 'invalid' WHEN known THEN 'stuck' ELSE 'unplayed' END AS status
+FROM versions FULL JOIN stage USING (match_id) FULL JOIN stored USING (match_id)"""
+
 FIXTURE_REJECTS_SQL = _FIXTURE_ELEMENTS_SQL + """
 SELECT source_file, pos, reason, record FROM r WHERE reason IS NOT NULL"""
 

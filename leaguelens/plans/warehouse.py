@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens import schemas
-from leaguelens.operators import feeds, merge, staging
+from leaguelens.operators import feeds, merge, players, staging
 from leaguelens.sources import responses as R
 from leaguelens.sources import tables as T
 from leaguelens.streaming.incremental import Warehouse
@@ -149,3 +149,9 @@ def correct_fact_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     T.write_next_version(T.read_table(spark, data_dir, "match_facts"), table)
     correct_facts_job(spark, T.read_table(spark, data_dir, "fixture_snapshots"), table)
     return spark.read.parquet(f"{table}/v={T.committed_versions(spark, table)[-1]}")
+
+
+def fact_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the players' fact table of a data folder in a new warehouse; returns it as written."""
+    table = f"{T.checkpoint_root(spark)}/warehouses/{uuid.uuid4().hex}/player_seasons"
+    return spark.read.parquet(T.write_next_version(players.player_seasons(T.read_table(spark, data_dir, "scorer_snapshots")), table))
