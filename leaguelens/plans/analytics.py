@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguelens.operators import backtest, clubs, form, learn, names, predict, ratings, seasons, simulate, sketches
+from leaguelens.operators import backtest, clubs, form, learn, names, predict, ratings, seasons, simulate, sketches, strengths
 from leaguelens.sources.tables import read_table
 
 
@@ -63,6 +63,11 @@ def suggest_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.suggest_teams(read_table(spark, data_dir, "prediction_requests"), form.eligible_teams(_staged(spark, data_dir)))
 
 
+def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack and defence of every team from all scored matches."""
+    return strengths.team_strengths(seasons.distinct_matches(_staged(spark, data_dir)))
+
+
 def unify_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team name in the feeds and tables with the club it means."""
     staged = _staged(spark, data_dir)
