@@ -8,7 +8,7 @@ Two Bloom filters find the few lines worth comparing. Hashes stream through task
 one segment of both filters: a hash that the once-seen filter already has enters the twice-seen
 filter. The twice-seen filter has a fixed size (``FILTER_BITS``) and goes to every task. Only
 lines that it suspects are shuffled, to count their documents exactly and to choose the one that
-keeps them. A third filter of fixed size (``ID_BITS``) marks the documents that lose lines: only
+keeps them. A third filter of fixed size marks the documents that lose lines: only
 their texts are joined with their lines, all others are finished where they are read. A filter that
 fills up lets more through and changes no result.
 
@@ -26,13 +26,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelens.llm.common import documents, stash, text_of
+from leaguelens.llm.common import documents, mark_ids, stash, text_of
 from leaguelens.llm.hashing import slices
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 FILTER_BITS = 1 << 27
-ID_BITS = 1 << 25
 SEGMENTS = 64
 _CELLS = FILTER_BITS // SEGMENTS
 _WHITE = b" \t\n\v\f\r"
@@ -115,16 +114,6 @@ def _suspects(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(suspect, f"_id {kind}, key binary")
 
 
-def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add ``_hit``: false only for rows whose ``_id`` isn't among ``ids``."""
-    cell = F.pmod(F.xxhash64("_id"), F.lit(ID_BITS))
-    # at most ID_BITS / 64 rows
-    words = stash(ids.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("_word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(cell & 63 AS int)))").alias("_bits")))
-    found = rows.withColumn("_cell", cell).join(F.broadcast(words), F.shiftright("_cell", 6) == F.col("_word"), "left")
-    return found.select("_id", "_text", F.expr("coalesce(getbit(_bits, cast(_cell & 63 AS int)), 0) = 1").alias("_hit"))
-
-
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, n_lines before, n_dropped, and ``kept_text``."""
     rows = docs.select(F.col(id_column).alias("_id"), text_of(text_column).alias("_text"))
@@ -133,7 +122,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
                    .filter(F.col("n") >= MIN_DOCUMENTS).select("key", "last"))
     drops = stash(suspects.join(common, "key").filter(F.col("_id") < F.col("last"))
                   .groupBy(F.col("_id").alias("_drop_id")).agg(F.collect_set("key").alias("_keys")))
-    marked = _marked(rows, drops.select(F.col("_drop_id").alias("_id")))
+    marked = mark_ids(rows, drops.select(F.col("_drop_id").alias("_id")))
     joined = marked.filter("_hit").join(drops, F.col("_id") == F.col("_drop_id"), "left").select("_id", "_text", "_keys").unionByName(
         marked.filter("NOT _hit").select("_id", "_text", F.lit(None).cast("array<binary>").alias("_keys")))
     kind = rows.schema["_id"].dataType.simpleString()

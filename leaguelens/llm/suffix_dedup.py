@@ -27,7 +27,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelens.llm.common import documents, stash, text_of
+from leaguelens.llm.common import documents, mark_ids, stash, text_of
 from leaguelens.llm.fragments import repeated_hashes
 from leaguelens.llm.hashing import RollingHash, slices
 
@@ -151,9 +151,13 @@ def _repeated_windows(rows: DataFrame) -> DataFrame:
 
 def _with_runs(rows: DataFrame, runs: DataFrame, how: str) -> DataFrame:
     """Join each document with the list of its runs, in order: windows are numbered by it, so the
-    list must come out the same when a lost task runs again."""
-    listed = runs.groupBy(F.col("_id").alias("_of")).agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("_runs"))
-    return rows.join(listed, F.col("_id") == F.col("_of"), how).select("_id", "_text", "_runs")
+    list must come out the same when a lost task runs again. Texts without runs aren't shuffled."""
+    listed = stash(runs.groupBy(F.col("_id").alias("_of")).agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("_runs")))
+    marked = mark_ids(rows, listed.select(F.col("_of").alias("_id")))
+    joined = marked.filter("_hit").join(listed, F.col("_id") == F.col("_of"), how).select("_id", "_text", "_runs")
+    if how == "inner":
+        return joined
+    return joined.unionByName(marked.filter("NOT _hit").select("_id", "_text", F.lit(None).cast(listed.schema["_runs"].dataType).alias("_runs")))
 
 
 def repeated_runs(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -190,7 +194,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     """One row per document: id, n_bytes before, n_removed, n_spans (removed stretches), and the
     bytes that stay as ``kept``."""
     rows = docs.select(F.col(id_column).alias("_id"), text_of(text_column).alias("_text"))
-    joined = _with_runs(rows, stash(repeated_runs(rows, batches)), "left")
+    joined = _with_runs(rows, repeated_runs(rows, batches), "left")
     kind = rows.schema["_id"].dataType.simpleString()
     names = [id_column, "n_bytes", "n_removed", "n_spans", "kept"]
 
