@@ -46,6 +46,8 @@ _LONG_SPACE = re.compile(r"\s{5000}")
 _SPACED_WORD = re.compile(r" +[^ ]*")
 #: Distinct words that a task remembers before it starts afresh.
 MAX_WORDS = 400_000
+#: Text bytes that are aligned at a time; a longer text is a slice of its own.
+SLICE_BYTES = 1_000_000
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -119,6 +121,7 @@ class _Side:
 
     def __init__(self, spelled: list[bytes], ids: list[np.ndarray]):
         lengths = np.array([len(s) for s in spelled], np.int64)
+        self.vocabulary = len(spelled)
         self.text = np.repeat(np.arange(len(ids)), [len(i) for i in ids])
         self.ids = np.concatenate(ids).astype(np.int64)
         self.end = np.cumsum(lengths[self.ids])
@@ -135,10 +138,16 @@ def _last(group: np.ndarray) -> np.ndarray:
     return np.append(group[1:] != group[:-1], True)[:len(group)]
 
 
+@lru_cache(maxsize=4)
+def _marked(most: int) -> np.ndarray:
+    """Each id below ``most`` with a comma, then each with a bar, then each with a semicolon."""
+    return np.array([f"{i}{mark}" for mark in ",|;" for i in range(most)], object)
+
+
 def _spell_groups(a: _Side, b: _Side, group_a: np.ndarray, group_b: np.ndarray, n_texts: int) -> list[str]:
     """Per text its groups as ``a1,a2|b1;a3|b2,b3``."""
-    most = int(max(a.ids.max(initial=0), b.ids.max(initial=0))) + 1
-    marked = np.array([f"{i}{mark}" for mark in ",|;" for i in range(most)], object)
+    most = max(a.vocabulary, b.vocabulary)
+    marked = _marked(most)
     parts = np.concatenate([a.ids + _last(group_a) * most, b.ids + _last(group_b) * 2 * most])
     order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
     texts = np.concatenate([a.text, b.text])[order]
@@ -167,43 +176,51 @@ def _align(texts: list[str], one, other) -> tuple[dict[str, list], np.ndarray, n
     return facts | {"groups": _spell_groups(a, b, group_a, group_b, n)}, text, pair
 
 
-def _listed(values, kind: pa.DataType) -> pa.Array:
-    """One row with a list of values."""
-    values = values if isinstance(values, pa.Array) else pa.array(values, kind)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Rows of values, cut at ``ends``; the first row starts at ``ends[0]``."""
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
 
 
 def _aligned_slices(rows: DataFrame, vocabularies: tuple, with_groups: bool) -> DataFrame:
-    """One row per slice of the input: facts about its texts, its pairs of ids with their links,
-    and which text has which pair how often (``text``, ``place`` among the pairs, ``times``)."""
+    """Rows of two kinds for each slice of the input. One holds the slice's pairs of ids with their
+    links. The others are its texts, each with its facts and which pairs it has how often (``place``
+    among the slice's pairs, ``times``), so that no row outgrows its text."""
     from pyspark.sql.pandas.types import to_arrow_type
 
     kind = to_arrow_type(rows.schema["_id"].dataType)
-    columns = {"slice": pa.int64(), "ids": kind, **dict.fromkeys(_COUNTS, pa.int64()), "groups_sha256": pa.string(),
-               "groups": pa.string(), "pairs": pa.int64(), "links": pa.int64(), "text": pa.int32(), "place": pa.int32(),
-               "times": pa.int32()}
+    schema = pa.schema([("slice", pa.int64()), ("pairs", pa.list_(pa.int64())), ("links", pa.list_(pa.int64())), ("id", kind),
+                        *((c, pa.int64()) for c in _COUNTS), ("groups_sha256", pa.string()), ("groups", pa.string()),
+                        ("place", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))])
     sent = [rows.sparkSession.sparkContext.broadcast(content) for _, content in vocabularies]
     kinds = [k for k, _ in vocabularies]
 
+    def rows_of(n: int, values: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(values[f.name], f.type) if f.name in values else pa.nulls(n, f.type) for f in schema],
+                                          schema=schema)
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, other = (_loaded(k, s.value) for k, s in zip(kinds, sent))
         number = TaskContext.get().partitionId() << 32
-        for batch, _, _ in slices(batches):
+        for batch, _, _ in slices(batches, size=SLICE_BYTES):
+            n = batch.num_rows
             facts, text, pair = _align(batch.column(1).to_pylist(), one, other)
             pairs, place, links = np.unique(pair, return_inverse=True, return_counts=True)
             held, times = np.unique(text * len(pairs) + place, return_counts=True)
+            ends = np.searchsorted(held, np.arange(n + 1) * len(pairs))
             groups = facts.pop("groups")
             facts["groups_sha256"] = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-            values = {"ids": batch.column(0), **facts, "groups": groups if with_groups else [], "pairs": pairs, "links": links,
-                      "text": held // max(len(pairs), 1), "place": held % max(len(pairs), 1), "times": times}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number], pa.int64()), *(_listed(values[c], t) for c, t in columns.items() if c != "slice")], list(columns))
+            if with_groups:
+                facts["groups"] = groups
+            yield rows_of(1, {"slice": [number], "pairs": _lists(pairs, [0, len(pairs)], pa.int64()),
+                              "links": _lists(links, [0, len(pairs)], pa.int64())})
+            yield rows_of(n, {"slice": np.full(n, number), "id": batch.column(0), **facts,
+                              "place": _lists(held % max(len(pairs), 1), ends, pa.int32()), "times": _lists(times, ends, pa.int32())})
             number += 1
 
     id_type = rows.schema["_id"].dataType.simpleString()
-    listed = ", ".join([f"{c} array<long>" for c in _COUNTS] + ["groups_sha256 array<string>, groups array<string>"])
-    return rows.mapInArrow(align, f"slice long, ids array<{id_type}>, {listed}, pairs array<long>, links array<long>, "
-                                  "text array<int>, place array<int>, times array<int>")
+    counts = ", ".join(f"{c} long" for c in _COUNTS)
+    return rows.mapInArrow(align, f"slice long, pairs array<long>, links array<long>, id {id_type}, {counts}, "
+                                  "groups_sha256 string, groups string, place array<int>, times array<int>")
 
 
 def _pair_counts(packs: DataFrame) -> DataFrame:
@@ -228,32 +245,30 @@ def align_documents(docs: DataFrame, one: tuple[type, str], other: tuple[type, s
         with open(path, "rb") as f:
             vocabularies.append((kind, f.read()))
     rows = docs.select(F.col(id_column).alias("_id"), text_of(text_column).alias("_text"))
-    packs = stash(_aligned_slices(rows, tuple(vocabularies), with_groups))
-    # a slice's pairs are bounded by its text, and so is the list of their counts
+    found = stash(_aligned_slices(rows, tuple(vocabularies), with_groups))
+    packs, texts = found.filter("pairs IS NOT NULL"), found.filter("pairs IS NULL").drop("pairs", "links")
     wanted = packs.select("slice", F.posexplode("pairs").alias("at", "pair"))
-    known = wanted.join(_pair_counts(packs), "pair").groupBy(F.col("slice").alias("_slice")).agg(
-        F.sort_array(F.collect_list(F.struct("at", "n", "best"))).alias("found"))
-    joined = packs.join(known, F.col("slice") == F.col("_slice"), "left").select(
-        "ids", *_COUNTS, "groups_sha256", "groups", "text", "place", "times", "found.n", "found.best")
+    known = wanted.join(_pair_counts(packs), "pair").select(F.col("slice").alias("_slice"), "at", "n", "best")
     names = [id_column, *_COUNTS, "n_best", "count_sum", "groups_sha256", *(["groups"] if with_groups else [])]
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = dict(zip(batch.schema.names, (c.slice(i, 1).flatten() for c in batch.columns)))
-                text, place, times = (row[c].to_numpy() for c in ("text", "place", "times"))
-                sums = np.zeros((2, len(row["ids"])), np.int64)
-                if len(text):
-                    values = row["n"].to_numpy(), row["best"].to_numpy(zero_copy_only=False)
-                    first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
-                    for k, value in enumerate(reversed(values)):
-                        sums[k, text[first]] = np.add.reduceat(value[place].astype(np.int64) * times, first)
-                yield pa.RecordBatch.from_arrays([row["ids"], *(row[c] for c in _COUNTS), *map(pa.array, sums),
-                                                  row["groups_sha256"], *([row["groups"]] if with_groups else [])], names)
+    def add_up(texts: pa.Table, known: pa.Table) -> pa.Table:
+        """The texts of one slice with the sums over their links."""
+        place, times = (texts[c].combine_chunks() for c in ("place", "times"))
+        ends = np.append(0, np.cumsum(place.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64))
+        place, times = (c.flatten().to_numpy() for c in (place, times))
+        sums = []
+        for name in ("best", "n"):
+            value = np.zeros(known.num_rows, np.int64)
+            value[known["at"].to_numpy()] = known[name].to_numpy()
+            total = np.append(0, np.cumsum(value[place] * times))
+            sums.append(pa.array(total[ends[1:]] - total[ends[:-1]]))
+        return pa.Table.from_arrays([texts["id"], *(texts[c] for c in _COUNTS), *sums, texts["groups_sha256"],
+                                     *([texts["groups"]] if with_groups else [])], names)
 
     kind = rows.schema["_id"].dataType.simpleString()
     counts = ", ".join(f"{c} long" for c in (*_COUNTS, "n_best", "count_sum"))
-    return joined.mapInArrow(add_up, f"`{id_column}` {kind}, {counts}, groups_sha256 string" + ", groups string" * with_groups)
+    return texts.groupBy("slice").cogroup(known.groupBy("_slice")).applyInArrow(
+        add_up, f"`{id_column}` {kind}, {counts}, groups_sha256 string" + ", groups string" * with_groups)
 
 
 def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

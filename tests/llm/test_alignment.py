@@ -80,3 +80,12 @@ def test_words_are_encoded_as_the_model_encodes_texts(vocabularies):
 
 def test_no_rows(spark, vocabularies):
     assert alignment.align_documents(spark.createDataFrame([], SCHEMA), *vocabularies).collect() == []
+
+
+def test_rows_between_steps_stay_as_small_as_their_texts(spark, vocabularies):
+    texts = [" ".join(f"word{i * j}" for j in range(30)) for i in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "_id long, _text string").coalesce(1)
+    contents = tuple((kind, open(path, "rb").read()) for kind, path in vocabularies)
+    found = alignment._aligned_slices(rows, contents, False).selectExpr("size(place) AS n").filter("n > 0").collect()
+    # a text of 30 words has at most one link for each of its bytes
+    assert len(found) == len(texts) and max(r.n for r in found) <= max(map(len, texts))
