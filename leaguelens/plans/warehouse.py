@@ -2,8 +2,8 @@
 fallback, and score corrections.
 
 ``catch_up`` keeps all tables of ``streaming.incremental`` between calls, and a ledger of finished
-runs. A run is entered there last of all. A call after a failed one repeats that run, which replaces
-what it had written, and a call after a finished one goes on with the next day.
+runs. A batch of runs is entered there last of all. A call after a failed one repeats that batch, which
+replaces what it had written, and a call after a finished one goes on with the next day.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from leaguelens.sources import tables as T
 from leaguelens.streaming.incremental import Warehouse
 
 FEEDS = ("fixtures", "standings", "topscorers")
+GROWTH = 16
 RUNS = "run_date date, records long, new_matches long, new_facts long, total_matches long, total_teams long, total_players long"
 
 
@@ -32,40 +33,66 @@ def finished_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.schema(RUNS).parquet(*paths) if paths else spark.createDataFrame([], RUNS)
 
 
-def _run_day(spark: SparkSession, responses: DataFrame, warehouse: str, day: dt.date, number: int, matches: int) -> tuple:
-    """One daily run; returns its row for the ledger."""
+def _run_days(spark: SparkSession, responses: DataFrame, warehouse: str, days: list[dt.date], number: int, totals: list[int]) -> list[tuple]:
+    """The daily runs of ``days`` as one batch; returns their rows for the ledger.
+
+    ``totals`` are the matches, teams and players before. Each response is a snapshot file of its own
+    and files are named by day, so what a day adds depends on earlier days only, and shows in the
+    batch's rows by their first day.
+    """
     tables, landing = Warehouse(spark, warehouse), f"{warehouse.rstrip('/')}/snapshots"
-    R.write_snapshots(responses.filter(R.utc_date(F.col("received_at")) == F.lit(day)), landing)
-    landed = [R.read_landed_snapshots(spark, landing, feed).filter(F.col("snapshot_date") == F.lit(day)).withColumn("feed", F.lit(feed))
+    R.write_snapshots(responses.filter(R.utc_date(F.col("received_at")).isin(days)), landing)
+    landed = [R.read_landed_snapshots(spark, landing, feed).filter(F.col("snapshot_date").isin(days)).withColumn("feed", F.lit(feed))
               for feed in FEEDS]
     batch = functools.reduce(DataFrame.unionByName, landed).persist()
     try:
-        records = batch.count()
         tables.apply(batch, number)
+        first_day = F.min("snapshot_date").alias("snapshot_date")
+        versions = feeds.flatten_fixtures(tables.fixtures.elements.read_batch(number)).groupBy("match_id").agg(first_day)
+        facts = spark.read.schema(schemas.FACTS).parquet(f"{warehouse.rstrip('/')}/facts/batch={number}")
+        added = [batch, versions.join(tables.fixtures.first_staged(number), "match_id", "left_semi"), versions.join(facts, "match_id", "left_semi")]
+        for log, names in ((tables.feeds.files, lambda rows: rows.select("snapshot_date", F.explode("entries.team_name").alias("name"))),
+                           (tables.feeds.players, lambda rows: rows.filter("reason IS NULL").selectExpr("snapshot_date", "player_id AS name"))):
+            firsts = names(log.read_batch(number)).groupBy("name").agg(first_day)
+            added.append(firsts.join(names(log.read(number)).select("name"), "name", "left_anti"))
+        counts = [rows.groupBy("snapshot_date").count().withColumn("kind", F.lit(kind)) for kind, rows in enumerate(added)]
+        # a few counts per day: bounded by the calendar
+        found = {(r.kind, r.snapshot_date): r["count"] for r in functools.reduce(DataFrame.unionByName, counts).collect()}
     finally:
         batch.unpersist()
-    new = tables.fixtures.first_staged(number).count()
-    appended = spark.read.schema(schemas.FACTS).parquet(f"{warehouse.rstrip('/')}/facts/batch={number}").count()
-    return day, records, new, appended, matches + new, tables.feeds.standings().count(), tables.feeds.scorers().count()
+    rows = []
+    for day in days:
+        records, matches, appended, teams, players_ = (found.get((kind, day), 0) for kind in range(5))
+        totals = [total + new for total, new in zip(totals, (matches, teams, players_))]
+        rows.append((day, records, matches, appended, *totals))
+    return rows
 
 
 def catch_up(spark: SparkSession, responses: DataFrame, warehouse: str) -> DataFrame:
     """Run the daily job for every UTC day with stored responses that isn't in the ledger yet, in
     order of date, and return the ledger.
 
+    The first day runs alone, so that a fault shows early. Each further batch takes ``GROWTH`` times
+    as many days, so their number hardly grows with the days.
+
     The warehouse must have been seeded (``Warehouse.seed``). Each stored response counts as a
     snapshot file of its own, so leagues that report on one day are both staged.
     """
     done = finished_runs(spark, warehouse).collect()
     # one value per day: bounded by the calendar
     days = {r.day for r in responses.select(R.utc_date(F.col("received_at")).alias("day")).distinct().collect()}
-    matches = max((r.total_matches for r in done), default=None)
-    if matches is None:
-        matches = Warehouse(spark, warehouse).fixtures.base().select("match_id").distinct().count()
-    for number, day in enumerate(sorted(days - {r.run_date for r in done}), len(done)):
-        row = _run_day(spark, responses, warehouse, day, number, matches)
-        matches = row[4]
-        T.write_version(spark.createDataFrame([row], RUNS), f"{warehouse.rstrip('/')}/runs", number)
+    waiting = sorted(days - {r.run_date for r in done})
+    if done:
+        totals = [max(r[c] for r in done) for c in ("total_matches", "total_teams", "total_players")]
+    else:
+        totals = [Warehouse(spark, warehouse).fixtures.base().select("match_id").distinct().count(), 0, 0]
+    runs = f"{warehouse.rstrip('/')}/runs"
+    number, size = len(T.committed_versions(spark, runs)), 1
+    while waiting:
+        rows = _run_days(spark, responses, warehouse, waiting[:size], number, totals)
+        T.write_version(spark.createDataFrame(rows, RUNS).coalesce(1), runs, number)
+        totals, waiting = list(rows[-1][4:]), waiting[size:]
+        number, size = number + 1, size * GROWTH
     return finished_runs(spark, warehouse)
 
 

@@ -53,6 +53,10 @@ class ChangeLog:
         n = self.batches() if batches is None else batches
         return self._read(0, n - 1, n)
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._read(batch, batch, 1)
+
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Write a batch and return its rows as written."""
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch, batch))
@@ -62,4 +66,4 @@ class ChangeLog:
             merged = self.settle(self._read(first, batch, size // FAN)).select(*self.schema.names)
             merged.write.mode("overwrite").parquet(self._path(first, batch))
             size *= FAN
-        return self._read(batch, batch, 1)
+        return self.read_batch(batch)

@@ -36,6 +36,8 @@ def test_catch_up_loses_and_repeats_nothing(spark, scratch, monkeypatch):
     runs = sorted(W.catch_up(spark, responses, scratch).collect())
     assert [r.run_date for r in runs] == days
     assert sorted(W.catch_up(spark, responses, scratch).collect()) == runs
+    # days that wait together share batches
+    assert len(W.T.committed_versions(spark, f"{scratch}/runs")) < len(days)
 
     versions = {feed: R.read_landed_snapshots(spark, f"{scratch}/snapshots", feed) for feed in W.FEEDS}
     assert sum(r.records for r in runs) == sum(v.count() for v in versions.values()) > 0
