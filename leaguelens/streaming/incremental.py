@@ -39,6 +39,8 @@ from leaguelens.operators.quality import quality_gates
 from leaguelens.sources import tables as T
 from leaguelens.sources.changes import ChangeLog
 
+#: Bytes of landed files that a micro-batch takes.
+BATCH_SIZE = 4 << 30
 _TOTAL_COLUMNS = ["p", "w", "d", "l", "sum_gf", "n_gf", "sum_ga", "n_ga", "pts"]
 _TOTALS = StructType([StructField("league_id", LongType()), StructField("team", StringType()),
                       *(StructField(c, LongType()) for c in _TOTAL_COLUMNS)])
@@ -56,10 +58,16 @@ _STANDINGS = StructType([StructField("source_file", StringType()), StructField("
 def snapshot_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream of landed snapshot files (Parquet, snapshot-table schema), oldest first."""
+    """A file stream of landed snapshot files (Parquet, snapshot-table schema), oldest first.
+
+    A micro-batch takes files of up to ``BATCH_SIZE`` bytes in all, unless their number is given. Every
+    batch looks up earlier elements, so many small ones would read them over and over.
+    """
     reader = spark.readStream.schema(schemas.SNAPSHOTS).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_SIZE))
     return reader.parquet(landing_dir)
 
 
@@ -303,7 +311,7 @@ def refresh_stream(
     checkpoint: str,
     base_matches: DataFrame,
     stored_facts: DataFrame | None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the full incremental refresh over the three feeds' landing folders (keys
