@@ -83,6 +83,16 @@ def test_stream_ends_at_batch_result(spark, scratch):
     assert rejects.filter("reason = 'unparseable'").count() == 1
 
 
+def test_files_that_wait_together_are_one_batch(spark, scratch):
+    landing, wh = os.path.join(scratch, "landing"), os.path.join(scratch, "wh")
+    for i in range(3):
+        _land(spark, landing, [(dt.date(2024, 9, 21), f"f_{i}.json", 0, _fx(i, 1, 0, "A", "B", 20), dt.datetime(2024, 9, 21, 6))])
+    base = spark.createDataFrame([], incremental.schemas.MATCHES)
+    incremental.stage_fixtures_stream(spark, landing, wh, os.path.join(scratch, "ckpt"), base).awaitTermination()
+    state = incremental.FixtureState(spark, wh)
+    assert (state.elements.batches(), state.staging().count()) == (1, 3)
+
+
 def test_replayed_batch_is_idempotent(spark, scratch):
     wh = os.path.join(scratch, "wh")
     base = spark.createDataFrame(
