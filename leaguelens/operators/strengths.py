@@ -40,11 +40,14 @@ def _best_log(exposure: Column, goals: Column, penalty: float) -> Column:
 
 
 def _exposed(sides: DataFrame, teams: DataFrame, factor: str) -> DataFrame:
-    """Add ``at_home`` and ``away``: the opponents' factors summed over a team's matches there."""
-    met = sides.join(teams.select(F.col("team").alias("opponent"), F.exp(factor).alias("f")), "opponent")
+    """Add ``at_home`` and ``away``: the opponents' factors summed over a team's matches there.
+
+    A broadcast would collect the teams centrally in every round, so both joins are merge joins.
+    """
+    met = sides.join(teams.select(F.col("team").alias("opponent"), F.exp(factor).alias("f")).hint("merge"), "opponent")
     sums = met.groupBy("team").agg(*(F.sum(F.when(c, F.col("n") * F.col("f")).otherwise(0.0)).alias(name)
                                      for name, c in (("at_home", F.col("is_home")), ("away", ~F.col("is_home")))))
-    return teams.join(sums, "team")
+    return teams.join(sums.hint("merge"), "team")
 
 
 def _rates(exposed: DataFrame, total: Row) -> tuple[float, float]:

@@ -58,3 +58,10 @@ def test_no_goals_on_one_side_give_no_factors(spark):
     got = strengths.team_strengths(spark.createDataFrame([("A", "B", 1, 0), ("B", "A", 2, 0)], SCORES)).collect()
     assert sorted(map(tuple, got)) == [("A", 2, None, None, None, None), ("B", 2, None, None, None, None)]
     assert strengths.team_strengths(spark.createDataFrame([], SCORES)).count() == 0
+
+
+def test_teams_are_not_collected_for_joins(spark):
+    sides = spark.createDataFrame([("A", "B", True, 1), ("B", "A", False, 1)], "team string, opponent string, is_home boolean, n long")
+    exposed = strengths._exposed(sides, spark.createDataFrame([("A", 0.0), ("B", 0.0)], "team string, attack double"), "attack")
+    assert sorted(map(tuple, exposed.collect())) == [("A", 0.0, 1.0, 0.0), ("B", 0.0, 0.0, 1.0)]
+    assert "Broadcast" not in exposed._jdf.queryExecution().executedPlan().toString()
