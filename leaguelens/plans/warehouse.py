@@ -48,7 +48,7 @@ def _run_days(spark: SparkSession, responses: DataFrame, warehouse: str, days: l
     try:
         tables.apply(batch, number)
         first_day = F.min("snapshot_date").alias("snapshot_date")
-        versions = feeds.flatten_fixtures(tables.fixtures.elements.read_batch(number)).groupBy("match_id").agg(first_day)
+        versions = feeds.flatten_fixtures(tables.fixtures.versions(number)).groupBy("match_id").agg(first_day)
         facts = spark.read.schema(schemas.FACTS).parquet(f"{warehouse.rstrip('/')}/facts/batch={number}")
         added = [batch, versions.join(tables.fixtures.first_staged(number), "match_id", "left_semi"), versions.join(facts, "match_id", "left_semi")]
         for log, names in ((tables.feeds.files, lambda rows: rows.select("snapshot_date", F.explode("entries.team_name").alias("name"))),

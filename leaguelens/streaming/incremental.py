@@ -16,6 +16,7 @@ Layout under ``warehouse``::
     base_matches/v=0               match staging before the first batch (never rewritten)
     base_totals/v=0                its totals by league and team
     elements/<feed>/run=A-B        checked elements of the batches A to B
+    ties/fixtures/batch=N          elements of which batch N brought differing copies with one landing time
     match_changes/batch=N          rows that batch N added to match staging or took from it
     league_totals/run=A-B          what the batches changed in the totals
     facts/batch=N                  facts appended by batch N; -2 and -1 hold the stored facts and those
@@ -44,6 +45,8 @@ BATCH_SIZE = 4 << 30
 _TOTAL_COLUMNS = ["p", "w", "d", "l", "sum_gf", "n_gf", "sum_ga", "n_ga", "pts"]
 _TOTALS = StructType([StructField("league_id", LongType()), StructField("team", StringType()),
                       *(StructField(c, LongType()) for c in _TOTAL_COLUMNS)])
+_ELEMENT = ["source_file", "pos"]
+_TIES = StructType([StructField("source_file", StringType()), StructField("pos", LongType()), StructField("batch", IntegerType())])
 _REASON = StructField("reason", StringType())
 _FIXTURES = StructType([*schemas.SNAPSHOTS.fields, _REASON, *schemas.MATCHES.fields])
 _SCORERS = StructType([*schemas.SNAPSHOTS.fields, _REASON, StructField("player_id", LongType()), StructField("player_name", StringType()),
@@ -138,7 +141,31 @@ class FixtureState:
 
     def staging(self) -> DataFrame:
         """Current match staging: the starting rows plus the new matches."""
-        return self.base().unionByName(_earliest(self.elements.read(), self.base()))
+        return self.base().unionByName(_earliest(self._comparable(self.elements.read()), self.base()))
+
+    def versions(self, batch_id: int) -> DataFrame:
+        """The distinct elements of one batch; ``record`` holds the text of rejected ones."""
+        return feeds.distinct_elements(self._comparable(self.elements.read_batch(batch_id)))
+
+    def _comparable(self, elements: DataFrame) -> DataFrame:
+        """Elements without the texts that nothing needs, so that shuffles and sorts don't carry them.
+
+        A text is kept if the element was rejected, or if it decides between copies that landed at
+        the same time.
+        """
+        ties = T.read_parquet(self.spark, f"{self.root}/ties/fixtures", _TIES, missing_ok=True)
+        marked = elements.join(ties.select(*_ELEMENT, F.lit(True).alias("tied")).distinct(), _ELEMENT, "left")
+        needed = F.col("tied") | F.col("reason").isNotNull()
+        return marked.withColumn("record", F.when(needed, F.col("record"))).select(*elements.columns)
+
+    def _note_ties(self, before: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Store which elements have copies with one landing time but different texts."""
+        landed = [*_ELEMENT, "landed_at"]
+        text = F.xxhash64("record").alias("text")
+        earlier = before.select(*landed, text).join(new.select(*landed), landed, "left_semi")
+        copies = new.select(*landed, text).unionByName(earlier).groupBy(*landed).agg(
+            F.min("text").alias("low"), F.max("text").alias("high"))
+        copies.filter("low <> high").select(*_ELEMENT).write.mode("overwrite").parquet(f"{self.root}/ties/fixtures/batch={batch_id}")
 
     def league_table(self) -> DataFrame:
         before = T.read_version(self.spark, f"{self.root}/base_totals", _TOTALS)
@@ -152,13 +179,14 @@ class FixtureState:
         Their rows are worked out from the elements before and after the batch.
         """
         before = self.elements.read(batch_id)
-        new = self.elements.append(staging.fixture_versions(batch), batch_id)
-        feeds.fixture_rejects(new).write.mode("overwrite").parquet(f"{self.root}/quarantine/fixtures/batch={batch_id}")
-        element = ["source_file", "pos"]
-        copies = before.select("match_id", *element).join(new.select(*element), element, "left_semi")
+        new = self.elements.append(feeds.classify_fixtures(T.spread(batch)), batch_id)
+        self._note_ties(before, new, batch_id)
+        feeds.fixture_rejects(self.versions(batch_id)).write.mode("overwrite").parquet(f"{self.root}/quarantine/fixtures/batch={batch_id}")
+        before, new = self._comparable(before), self._comparable(new)
+        copies = before.select("match_id", *_ELEMENT).join(new.select(*_ELEMENT), _ELEMENT, "left_semi")
         touched = new.select("match_id").union(copies.select("match_id")).filter("match_id IS NOT NULL").distinct()
-        naming = before.select("match_id", *element).join(touched, "match_id", "left_semi").select(*element).distinct()
-        old = before.join(naming.union(new.select(*element)).distinct(), element, "left_semi")
+        naming = before.select("match_id", *_ELEMENT).join(touched, "match_id", "left_semi").select(*_ELEMENT).distinct()
+        old = before.join(naming.union(new.select(*_ELEMENT)).distinct(), _ELEMENT, "left_semi")
         signed = [_earliest(rows, self.base()).join(touched, "match_id", "left_semi").withColumn("change", F.lit(sign))
                   for rows, sign in ((old.unionByName(new), 1), (old, -1))]
         changes = signed[0].unionByName(signed[1]).groupBy(*schemas.MATCH_COLUMNS).agg(F.sum("change").alias("change")).filter("change <> 0")

@@ -145,6 +145,25 @@ def test_later_rejected_copy_removes_earlier_version(spark, scratch):
     assert _sorted(state.staging().collect()) == _sorted(want.collect())
 
 
+def test_texts_are_carried_only_where_they_decide(spark, scratch):
+    """Copies that landed at one time are told apart by their text, in one batch or over two."""
+    schema = "snapshot_date date, source_file string, pos bigint, record string, landed_at timestamp"
+    day, t = dt.date(2024, 9, 21), dt.datetime(2024, 9, 21, 6)
+    base = spark.createDataFrame([], incremental.schemas.MATCHES)
+    # match 3 has a made-up bad score
+    batches = [[(day, "f.json", i, _fx(i, g, 0, f"H{i}", "B", 20), t) for i, g in ((0, 2), (0, 1), (1, 2), (2, 1), (3, "?"), (4, 1), (4, 1))],
+               [(day, "f.json", i, _fx(i, g, 0, f"H{i}", "B", 20), t) for i, g in ((1, 1), (2, 2), (4, 1))]]
+    state = incremental.FixtureState(spark, os.path.join(scratch, "wh"))
+    state.seed(base)
+    for n, rows in enumerate(batches):
+        state.apply(spark.createDataFrame(rows, schema), n)
+        snaps = spark.createDataFrame(sum(batches[:n + 1], []), schema)
+        want = staging.stage_fixtures(base, staging.fixture_versions(snaps))
+        assert _sorted(state.staging().collect()) == _sorted(want.collect())
+        assert _sorted(state.league_table().collect()) == _sorted(league.league_table(want).collect())
+    assert {r.pos for r in state.versions(0).filter("record IS NOT NULL").collect()} == {0, 1, 2, 3}
+
+
 def test_later_copies_drop_standings_and_scorers(spark, scratch):
     """A later copy of an element replaces it in every feed, whatever it now holds."""
     schema = "snapshot_date date, source_file string, pos bigint, record string, landed_at timestamp"
